@@ -118,3 +118,17 @@ def unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str,
     projected = df.select(*[col(i) for i in (ids or [])],
                           *[col(c).cast(value_type).alias(c) for c in columns])
     return projected.unpivot(ids or [], columns, name_col, value_col)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table over the cluster's cores before CPU-heavy row work.
+
+    A scan of few large row groups yields few partitions; this hashes the
+    rows over ``defaultParallelism`` partitions only when the table has fewer
+    than that, so a table that is already well split is left as it is and
+    pays no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

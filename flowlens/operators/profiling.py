@@ -270,7 +270,9 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     for name, (lo, hi) in ranges.items():
         value = present(df.schema[name]).cast("double")
         width = (hi - lo) / bins
-        b = F.least(F.floor((value - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
+        # least() skips nulls, so a missing value is kept out explicitly.
+        b = F.when(value.isNotNull(), F.least(F.floor((value - F.lit(lo)) / F.lit(width)) + 1,
+                                              F.lit(bins))).cast("int")
         cells.append(F.struct(F.lit(name).alias("column_name"), b.alias("bin")))
     counted = (df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
                .where(F.col("bin").isNotNull())

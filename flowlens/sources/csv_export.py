@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.columns import spread
 from flowlens.functions.json import let
 from flowlens.schema import EXPORT_COLUMNS, flow_type
 
@@ -97,7 +98,7 @@ def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) ->
     """
     text = strip_cr(F.col("line"))
     is_data = F.col("file_name").startswith(DATA_FILE_PREFIX)
-    base = lines.select("file_name", "line_no", "line", text.alias("text"), is_data.alias("is_data"))
+    base = (lines if lines.isStreaming else spread(lines)).select("file_name", "line_no", "line", text.alias("text"), is_data.alias("is_data"))
     headers = (base.where(F.col("is_data") & (F.col("line_no") == 1))
                .select("file_name", split_fields(F.col("text")).alias("header_fields")))
     n_files = headers.count()
