@@ -9,7 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.columns import (col, fill_literal, missing, present,
+from pyspark import StorageLevel
+
+from flowlens.functions.columns import (col, fill_literal, missing, present, spread,
                                         strictly_between, tidy_text)
 
 DEFAULT_SIGMAS = 3.0
@@ -119,10 +121,13 @@ def filter_outliers_sequential(df: DataFrame, columns: list[str],
     """
     keep = F.lit(True)
     steps: list[OutlierStep] = []
+    # The statistics passes read only the filtered columns, kept once in
+    # memory (spilling to disk) for all of them.
+    narrow = spread(df.select(*[col(c) for c in columns])).persist(StorageLevel.MEMORY_AND_DISK)
     for position, name in enumerate(columns, start=1):
         field = df.schema[name]
         value = present(field)
-        row = (df.where(keep)
+        row = (narrow.where(keep)
                .agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
                     F.stddev_samp(value).alias("sd"))
                .first())
@@ -136,7 +141,8 @@ def filter_outliers_sequential(df: DataFrame, columns: list[str],
         else:
             steps.append(OutlierStep(name, position, rows_in, mean, sd, True, None, None))
     if report and steps:
-        steps[-1].rows_out = df.where(keep).count()
+        steps[-1].rows_out = narrow.where(keep).count()
+    narrow.unpersist()
     return df.where(keep), steps
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col
 from flowlens.operators.cleaning import DEFAULT_MAX_CATEGORIES
+from flowlens.functions.frames import small_frame
 
 # Stands in for a null category inside MLlib indexers, which cannot hold null
 # labels; a NUL character does not occur in real category text.
@@ -65,7 +66,7 @@ class Vocabulary:
         return out
 
     def to_dataframe(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
+        return small_frame(spark, 
             self.entries(), "position int, column_name string, category string, feature string")
 
     def to_json(self) -> str:

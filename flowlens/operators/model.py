@@ -27,6 +27,7 @@ from flowlens.functions.columns import col
 from flowlens.operators.cleaning import column_means, impute_mean
 from flowlens.operators.features import FEATURES_COL, Vocabulary
 from flowlens.session import mark_complete, write_tag
+from flowlens.functions.frames import small_frame
 
 DEFAULT_TREES = 100
 DEFAULT_SEED = 42
@@ -111,7 +112,7 @@ class Detector:
         ties ranked by feature name in code-point order."""
         values = self.forest_model.featureImportances.toArray().tolist()
         rows = sorted(zip(self.features, values), key=lambda r: (-r[1], r[0]))
-        return spark.createDataFrame(
+        return small_frame(spark, 
             [(name, float(v), rank) for rank, (name, v) in enumerate(rows, start=1)],
             "feature string, importance double, importance_rank int")
 
@@ -126,7 +127,7 @@ class Detector:
                            "features": self.features, "classes": self.classes,
                            "numeric_columns": self.numeric_columns,
                            "numeric_means": self.numeric_means})
-        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.text(f"{folder}/meta")
+        small_frame(spark, [(meta,)], "value string").coalesce(1).write.text(f"{folder}/meta")
         if tag is not None:
             write_tag(spark, folder, tag)
         mark_complete(spark, folder)

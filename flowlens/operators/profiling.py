@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
                                StructType)
 
-from flowlens.functions.columns import col, missing, present
+from pyspark import StorageLevel
+
+from flowlens.functions.columns import col, missing, present, spread
+from flowlens.functions.frames import small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_SCHEMA = StructType([
@@ -182,7 +185,16 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True,
     spark = df.sparkSession
     fields = [df.schema[c] for c in columns]
     if not fields:
-        return spark.createDataFrame([], DESCRIBE_SCHEMA)
+        return small_frame(spark, [], DESCRIBE_SCHEMA)
+    # Every pass reads only these columns; keep them once for all passes.
+    df = spread(df.select(*[col(c) for c in columns])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _describe(spark, df, fields, exact, accuracy)
+    finally:
+        df.unpersist()
+
+
+def _describe(spark, df, fields, exact, accuracy):
     aggs = _moment_aggs(fields)
     if not exact:
         for i, f in enumerate(fields):
@@ -229,7 +241,7 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True,
         q = s["quartiles"]
         rows.append((f.name, int(s["count"]), _f(s["mean"]), _f(s["std"]), _f(s["min"]),
                      _f(q[0]), _f(q[1]), _f(q[2]), _f(s["max"])))
-    return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
+    return small_frame(spark, rows, DESCRIBE_SCHEMA)
 
 
 def _f(value):
@@ -265,7 +277,7 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     spark = df.sparkSession
     schema = "column_name string, bin int, lower double, upper double, count bigint"
     if not ranges:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
     cells = []
     for name, (lo, hi) in ranges.items():
         value = present(df.schema[name]).cast("double")
@@ -282,7 +294,7 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
         width = (hi - lo) / bins
         for b in range(1, bins + 1):
             frame_rows.append((name, b, lo + (b - 1) * width, lo + b * width))
-    frame = spark.createDataFrame(frame_rows, "column_name string, bin int, lower double, upper double")
+    frame = small_frame(spark, frame_rows, "column_name string, bin int, lower double, upper double")
     return (frame.join(F.broadcast(counted), ["column_name", "bin"], "left")
             .select("column_name", "bin", "lower", "upper",
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))

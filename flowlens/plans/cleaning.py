@@ -12,6 +12,7 @@ from flowlens.plans.common import measurements, tables, write_table
 from flowlens.schema import CATEGORICAL, KEY, STALE_COLUMNS
 from flowlens.sources.flows import read_flows, require_flow_schema, schema_report
 from flowlens.tables import FlowTables
+from flowlens.functions.frames import small_frame
 
 
 def select_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def select_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     meas = set(measurements(df))
     rows = [(i, f.name, f.dataType.simpleString(), f.name in meas)
             for i, f in enumerate(df.schema.fields, start=1) if is_numeric(f.dataType)]
-    return spark.createDataFrame(
+    return small_frame(spark, 
         rows, "position int, column_name string, data_type string, measurement boolean")
 
 
@@ -74,7 +75,7 @@ def outlier_bounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
     _, steps = ops.filter_outliers_sequential(df, measurements(df), report=True)
     rows = [(s.column_name, s.position, s.rows_in, s.mean, s.sd, s.skipped, s.lower, s.upper,
              s.rows_out) for s in steps]
-    return spark.createDataFrame(
+    return small_frame(spark, 
         rows, "column_name string, position int, rows_in bigint, mean double, sd double, "
               "skipped boolean, lower double, upper double, rows_out bigint")
 

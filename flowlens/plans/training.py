@@ -18,6 +18,7 @@ from flowlens.plans.common import (DETECTOR, FOREST_AS_GIVEN, catalog_vocabulary
 from flowlens.plans.profiling import profile
 from flowlens.schema import CATEGORICAL, KEY, LABEL
 from flowlens.tables import FlowTables
+from flowlens.functions.frames import small_frame
 
 
 def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the forest; one row per tree with its size and depth."""
     fitted, folder, _ = fit_forest_as_given(tables(spark, data_dir))
     trees = fitted.forest_model.trees
-    return spark.createDataFrame(
+    return small_frame(spark, 
         [(i, tree.numNodes, tree.depth, folder) for i, tree in enumerate(trees)],
         "tree int, num_nodes int, depth int, model_path string")
 

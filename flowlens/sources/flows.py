@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.schema import FLOW_COLUMNS, OPTIONAL_COLUMNS, STALE_COLUMNS
+from flowlens.functions.frames import small_frame
 
 
 def read_flows(spark: SparkSession, path: str, drop_stale: bool = True) -> DataFrame:
@@ -39,7 +40,7 @@ def schema_report(tables: dict[str, DataFrame]) -> DataFrame:
                              got, status))
             else:
                 rows.append((table, name, None, got, "extra"))
-    return spark.createDataFrame(
+    return small_frame(spark, 
         rows, "table_name string, column_name string, expected_type string, "
               "found_type string, status string")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowlens.functions.columns import spread
 from flowlens.session import Workspace
 
 
@@ -24,7 +25,9 @@ class FlowTables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The stored table, spread over the cores when its scan has fewer
+        partitions than the cluster (see ``spread``)."""
+        return spread(self.spark.read.parquet(self.path(name)))
 
     @property
     def workspace(self) -> Workspace:
