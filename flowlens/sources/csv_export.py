@@ -110,34 +110,38 @@ def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) ->
             .when(F.col("text") == "", F.lit("empty"))
             .otherwise(F.lit("data")))
     # Raw text of every expected column, aligned by header name: null where
-    # the file lacks the column or the field is empty. The line is split once
-    # and the fields are bound for the per-column lookups.
+    # the file lacks the column or the field is empty. The line is split
+    # once, bound to a variable, and the whole result is one struct, so a
+    # filter on the status that the optimizer pushes down repeats the parse
+    # at most once instead of once per column.
     wanted = F.array(*[F.lit(c) for c in columns])
+    types = [flow_type(name) or "string" for name in columns]
 
-    def align(fields):
+    def from_fields(fields):
         def pick(name):
             position = F.array_position(F.col("header_fields"), name).cast("int")
             return F.nullif(F.when(position > 0, F.try_element_at(fields, position)), F.lit(""))
-        return F.struct(F.size(fields).alias("n_fields"), F.transform(wanted, pick).alias("raw"))
-
-    staged = joined.select("*", kind.alias("kind"),
-                           let(split_fields(F.col("text")), align).alias("parse"))
-    staged = staged.select("file_name", "line_no", "line", "is_data", "kind", "header_fields",
-                           (F.col("parse.n_fields") == F.size("header_fields")).alias("same_count"),
-                           F.col("parse.raw").alias("raw"))
-    typed = {}
-    bad = F.lit(False)
-    for i, name in enumerate(columns):
-        raw = F.col("raw").getItem(i)
-        value = _convert(raw, flow_type(name) or "string")
-        typed[name] = value
-        bad = bad | (raw.isNotNull() & value.isNull())
-    status = (F.when(F.col("kind") != "data", F.lit(None).cast("string"))
-              .when(~F.col("same_count"), F.lit(LINE_FIELD_COUNT))
-              .when(bad, F.lit(LINE_BAD_VALUE))
-              .otherwise(F.lit(LINE_OK)))
+
+        def from_raw(raw):
+            values = [_convert(raw.getItem(i), sql_type) for i, sql_type in enumerate(types)]
+            bad = F.lit(False)
+            for i, value in enumerate(values):
+                bad = bad | (raw.getItem(i).isNotNull() & value.isNull())
+            status = (F.when(F.col("kind") != "data", F.lit(None).cast("string"))
+                      .when(F.size(fields) != F.size(F.col("header_fields")), F.lit(LINE_FIELD_COUNT))
+                      .when(bad, F.lit(LINE_BAD_VALUE))
+                      .otherwise(F.lit(LINE_OK)))
+            return F.struct(status.alias("status"),
+                            *[v.alias(n) for n, v in zip(columns, values)])
+
+        return let(F.transform(wanted, pick), from_raw)
+
+    staged = joined.select("*", kind.alias("kind"))
+    result = let(split_fields(F.col("text")), from_fields).alias("__r")
     return staged.select("file_name", "line_no", "line", "is_data", "kind", "header_fields",
-                         status.alias("status"), *[v.alias(n) for n, v in typed.items()])
+                         result).select(
+        "file_name", "line_no", "line", "is_data", "kind", "header_fields",
+        F.col("__r.status").alias("status"), *[F.col(f"__r.{c}").alias(c) for c in columns])
 
 
 def parsed_rows(parsed: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
