@@ -137,6 +137,18 @@ def _bracket_long(df, fields, brackets):
     by_column: dict[str, list[int]] = {}
     for i, (c, _, _) in enumerate(brackets):
         by_column.setdefault(c, []).append(i)
+    if all(len(ids) == 1 for ids in by_column.values()):
+        # One bracket per column: a plain unpivot, then a range filter.
+        names = list(by_column)
+        values = df.select(*[present(fields[c]).cast("double").alias(f"c{i}")
+                             for i, c in enumerate(names)])
+        long = values.unpivot([], [f"c{i}" for i in range(len(names))], "name", "v")
+        ids = F.create_map(*[x for i, c in enumerate(names)
+                             for x in (F.lit(f"c{i}"), F.lit(by_column[c][0]))])
+        tagged = long.select(F.element_at(ids, F.col("name")).alias("b"), "v")
+        lo = F.element_at(F.array(*[F.lit(b[1]) for b in brackets]), F.col("b") + 1)
+        hi = F.element_at(F.array(*[F.lit(b[2]) for b in brackets]), F.col("b") + 1)
+        return tagged.where(F.col("v").isNotNull() & (F.col("v") >= lo) & (F.col("v") <= hi))
     parts = []
     for c, ids in by_column.items():
         value = present(fields[c]).cast("double")
@@ -156,11 +168,22 @@ def _bracket_values(df, fields, brackets):
 
 
 def _bracket_histograms(df, fields, brackets, bins):
+    """Per bracket and bin: count, min and max of the values.
+
+    A bracket spanning a wide range is binned on ``asinh(v)``, which is
+    monotonic and log-like, so a heavy tail does not squeeze almost every
+    value into the first bin; narrow brackets are binned linearly.
+    """
     long = _bracket_long(df, fields, brackets)
-    lo = F.element_at(F.array(*[F.lit(b[1]) for b in brackets]), F.col("b") + 1)
-    hi = F.element_at(F.array(*[F.lit(b[2]) for b in brackets]), F.col("b") + 1)
+    wide = [abs(b[2] - b[1]) > 1e4 and math.asinh(b[2]) > math.asinh(b[1]) for b in brackets]
+    scale = [(math.asinh(b[1]), math.asinh(b[2])) if w else (b[1], b[2])
+             for b, w in zip(brackets, wide)]
+    pick = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("b") + 1)
+    lo, hi = pick([x[0] for x in scale]), pick([x[1] for x in scale])
+    is_wide = pick(wide)
+    v = F.when(is_wide, F.asinh("v")).otherwise(F.col("v"))
     width = (hi - lo) / F.lit(float(bins))
-    cell = F.least(F.floor((F.col("v") - lo) / width), F.lit(bins - 1)).cast("int")
+    cell = F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
     rows = (long.groupBy("b", cell.alias("cell"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect())

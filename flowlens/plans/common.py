@@ -43,12 +43,23 @@ def input_tag(t: FlowTables, names: list[str]) -> str:
     return fingerprint(t.spark, [t.path(n) for n in names])
 
 
+# Detectors loaded in this process, by application and folder.
+_LOADED: dict[str, object] = {}
+
+
 def saved_detector(t: FlowTables, name: str, inputs: list[str], train):
     """The newest detector saved under ``name`` from unchanged inputs, or a
-    new one from ``train(t)``, which must save it and return its folder."""
+    new one from ``train(t)``, which must save it and return its folder.
+
+    A saved folder is never changed, so a detector loaded once is kept for
+    later jobs of the same process.
+    """
     from flowlens.operators.model import Detector
     tag = input_tag(t, inputs)
     folder = t.workspace.latest_complete("models", name, tag=tag)
     if folder is None:
         folder = train(t)
-    return Detector.load(t.spark, folder)
+    key = f"{t.spark.sparkContext.applicationId}:{folder}"
+    if key not in _LOADED:
+        _LOADED[key] = Detector.load(t.spark, folder)
+    return _LOADED[key]

@@ -24,7 +24,8 @@ DEFAULT_MAX_MESSAGES = 100
 
 
 def _records(t: FlowTables, max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_source(t.path("topic_records"), max_files_per_trigger).stream(t.spark)
+    cores = t.spark.sparkContext.defaultParallelism
+    return table_source(t.path("topic_records"), max_files_per_trigger, cores).stream(t.spark)
 
 
 def _folders(t: FlowTables, name: str) -> tuple[str, str]:

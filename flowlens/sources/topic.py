@@ -36,6 +36,10 @@ class TopicSource:
     topic: str = FEATURE_TOPIC
     starting_offsets: str = "earliest"
     options: dict[str, str] = field(default_factory=dict)
+    # Spread each micro-batch over at least this many tasks: Kafka splits
+    # its partitions without a shuffle; a few large record files are
+    # repartitioned.
+    min_partitions: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Records as a streaming DataFrame with the record columns."""
@@ -44,6 +48,8 @@ class TopicSource:
                       .option("kafka.bootstrap.servers", self.servers)
                       .option("subscribe", self.topic)
                       .option("startingOffsets", self.starting_offsets))
+            if self.min_partitions:
+                reader = reader.option("minPartitions", str(self.min_partitions))
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load().select(
@@ -55,7 +61,10 @@ class TopicSource:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        return reader.parquet(self.folder)
+        records = reader.parquet(self.folder)
+        if self.min_partitions:
+            records = records.repartition(self.min_partitions)
+        return records
 
     def batch(self, spark: SparkSession) -> DataFrame:
         """The records available now, as a batch DataFrame."""
@@ -69,11 +78,12 @@ class TopicSource:
                 .parquet(self.folder))
 
 
-def table_source(table_path: str, max_files_per_trigger: int | None = None) -> TopicSource:
+def table_source(table_path: str, max_files_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> TopicSource:
     """A source reading one stored record table (``<folder>/<name>.parquet``)."""
     folder, _, name = table_path.rstrip("/").rpartition("/")
     return TopicSource(kind="files", folder=folder or ".", glob=name,
-                       max_files_per_trigger=max_files_per_trigger)
+                       max_files_per_trigger=max_files_per_trigger, min_partitions=min_partitions)
 
 
 @dataclass
