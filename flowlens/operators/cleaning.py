@@ -197,7 +197,10 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
     number of distinct non-null values. The ranking runs over the aggregated
     counts only, one window partition per column.
     """
-    counts = category_counts(df, columns)
+    return _rank(category_counts(df, columns))
+
+
+def _rank(counts: DataFrame) -> DataFrame:
     by_count = Window.partitionBy("column_name").orderBy(
         F.col("value").isNull(), F.desc("row_count"), F.asc("value"))
     by_column = Window.partitionBy("column_name")
@@ -217,13 +220,15 @@ def add_frequency_indexes(df: DataFrame, columns: list[str], suffix: str = "_ind
     ``max_categories``); it is applied as a literal map lookup, so the wide
     table is not joined or shuffled.
     """
-    index = frequency_index(df, columns)
+    counts = category_counts(df, columns).persist()
     sizes = {r["column_name"]: r["n"] for r in
-             index.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+             counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     too_big = {c: n for c, n in sizes.items() if n > max_categories}
     if too_big:
+        counts.unpersist()
         raise ValueError(f"too many categories to index: {too_big}")
-    rows = index.collect()
+    rows = _rank(counts).collect()
+    counts.unpersist()
     additions = {}
     for name in columns:
         entries = [r for r in rows if r["column_name"] == name]

@@ -35,8 +35,9 @@ DEFAULT_SEED = 42
 # 155 one-hot features.
 DEFAULT_DEPTH = 30
 BOOTSTRAP_BUCKETS = 16
-# Largest grid of feature combinations that batch scoring precomputes.
-GRID_LIMIT = 2_000_000
+# Largest grid of feature combinations that batch scoring precomputes and
+# broadcasts (about 10 MB); larger vocabularies run the forest per row.
+GRID_LIMIT = 200_000
 LABEL_INDEX = "label_index"
 PREDICTION = "prediction"
 PREDICTED = "predicted"
@@ -143,9 +144,12 @@ class Detector:
 
 
 def _forest(trees: int, seed: int, depth: int, weighted: bool) -> RandomForestClassifier:
+    # Deep trees: caching node ids spares re-walking every tree at each
+    # level, and a larger statistics budget splits more nodes per pass.
     forest = RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol=LABEL_INDEX, numTrees=trees, seed=seed,
-        maxDepth=depth, featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True)
+        maxDepth=depth, featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
+        cacheNodeIds=True, maxMemoryInMB=1024)
     if weighted:
         forest.setWeightCol("weight")
     return forest

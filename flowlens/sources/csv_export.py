@@ -20,8 +20,9 @@ DATA_FILE_PREFIX = "part-"
 # One CSV field after its leading comma: a double-quoted field (quotes
 # doubled inside) that ends the field, or any run of non-commas.
 CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-# How many data files a header table may list and still be broadcast.
-BROADCAST_FILES = 100_000
+# How many data files a header table may list and still be broadcast
+# (a header row is a few hundred bytes); more files use a shuffle join.
+BROADCAST_FILES = 20_000
 LINE_OK = "ok"
 LINE_FIELD_COUNT = "field_count"
 LINE_BAD_VALUE = "bad_value"
