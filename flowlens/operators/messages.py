@@ -93,25 +93,41 @@ def message_numeric_columns(df: DataFrame, exclude: tuple[str, ...]) -> list[str
 
 def _checks(value: Column, features: list[str]) -> Column:
     """One struct per message body with everything the gate and the decoder
-    need, computed from a single parse of the body."""
-    members, malformed = parse_object(value)
+    need, including the status. The body is parsed once and the result is a
+    single expression, so a filter on the status that the optimizer pushes
+    down re-evaluates it at most once."""
     keys = F.array(*[F.lit(k) for k in features])
 
-    def from_members(m):
-        def from_values(vals):
-            numbers = {}
-            for name, sql_type in MESSAGE_NUMBERS:
-                v = F.try_element_at(m, F.lit(name))
-                numbers[name] = number_value(v) if sql_type == "double" else integer_value(v, sql_type)
-            return F.struct(
-                F.size(F.filter(vals, lambda x: x.isNull())).alias("missing"),
-                F.exists(vals, lambda x: x.isNotNull() & ~is_number(x)).alias("invalid"),
-                F.transform(vals, lambda x: F.try_variant_get(x, "$", "double")).alias("values"),
-                integer_value(F.try_element_at(m, F.lit("id"))).alias("flow_id"),
-                *[c.alias(n) for n, c in numbers.items()])
-        return let(F.transform(keys, lambda k: F.try_element_at(m, k)), from_values)
-
-    return let(members, from_members), malformed
+    def from_text(text):
+        utf8 = F.is_valid_utf8(text)
+        members = F.try_variant_get(F.try_parse_json(F.when(utf8, text)), "$", "map<string,variant>")
+        ends_well = text.rlike(r"\}\s*$")
+
+        def from_members(m):
+            malformed = ~F.coalesce(utf8 & m.isNotNull() & ends_well, F.lit(False))
+
+            def from_values(vals):
+                numbers = {}
+                for name, sql_type in MESSAGE_NUMBERS:
+                    v = F.try_element_at(m, F.lit(name))
+                    numbers[name] = number_value(v) if sql_type == "double" else integer_value(v, sql_type)
+                missing = F.size(F.filter(vals, lambda x: x.isNull()))
+                invalid = F.exists(vals, lambda x: x.isNotNull() & ~is_number(x))
+                status = (F.when(malformed, F.lit(STATUS_MALFORMED))
+                          .when(missing > 0, F.lit(STATUS_MISSING))
+                          .when(invalid, F.lit(STATUS_INVALID))
+                          .otherwise(F.lit(STATUS_OK)))
+                return F.struct(
+                    malformed.alias("malformed"), status.alias("status"),
+                    F.when(~malformed, missing).alias("missing"),
+                    F.when(~malformed, integer_value(F.try_element_at(m, F.lit("id")))).alias("flow_id"),
+                    F.when(status == STATUS_OK, F.transform(
+                        vals, lambda x: F.try_variant_get(x, "$", "double"))).alias("values"),
+                    *[F.when(~malformed, c).alias(n) for n, c in numbers.items()])
+            return let(F.transform(keys, lambda k: F.try_element_at(m, k)), from_values)
+        return let(members, from_members)
+
+    return let(value.cast("string"), from_text)
 
 
 def gate(records: DataFrame, features: list[str], value: str = "value") -> DataFrame:
@@ -124,19 +140,10 @@ def gate(records: DataFrame, features: list[str], value: str = "value") -> DataF
     unless the status is ok). Only the listed feature keys are checked; other
     keys and key order do not matter.
     """
-    checks, malformed = _checks(col(value), features)
-    staged = records.select("*", checks.alias("__checks"), malformed.alias("malformed"))
-    c = F.col("__checks")
-    status = (F.when(F.col("malformed"), F.lit(STATUS_MALFORMED))
-              .when(c["missing"] > 0, F.lit(STATUS_MISSING))
-              .when(c["invalid"], F.lit(STATUS_INVALID))
-              .otherwise(F.lit(STATUS_OK)))
-    return staged.select(
-        *records.columns, "malformed",
-        F.when(~F.col("malformed"), c["missing"]).alias("missing"),
-        status.alias("status"),
-        F.when(~F.col("malformed"), c["flow_id"]).alias("flow_id"),
-        F.when(status == STATUS_OK, c["values"]).alias("feature_values"))
+    staged = records.select("*", _checks(col(value), features).alias("__checks"))
+    return staged.select(*records.columns, "__checks.malformed", "__checks.missing",
+                         "__checks.status", "__checks.flow_id",
+                         F.col("__checks.values").alias("feature_values"))
 
 
 def decode(records: DataFrame, features: list[str], value: str = "value") -> DataFrame:
@@ -144,15 +151,11 @@ def decode(records: DataFrame, features: list[str], value: str = "value") -> Dat
     ``flow_id``, the passthrough numbers (null unless a number; integer
     fields null unless integral) and ``feature_keys``, the number of listed
     features present as keys whatever their values."""
-    checks, malformed = _checks(col(value), features)
-    staged = records.select("*", checks.alias("__checks"), malformed.alias("malformed"))
-    c = F.col("__checks")
-    ok = ~F.col("malformed")
+    staged = records.select("*", _checks(col(value), features).alias("__checks"))
     return staged.select(
-        *records.columns, "malformed",
-        F.when(ok, c["flow_id"]).alias("flow_id"),
-        *[F.when(ok, c[n]).alias(n) for n, _ in MESSAGE_NUMBERS],
-        F.when(ok, F.lit(len(features)) - c["missing"]).cast("int").alias("feature_keys"))
+        *records.columns, "__checks.malformed", "__checks.flow_id",
+        *[F.col(f"__checks.{n}").alias(n) for n, _ in MESSAGE_NUMBERS],
+        (F.lit(len(features)) - F.col("__checks.missing")).cast("int").alias("feature_keys"))
 
 
 def zero_filled(values: Column, size: int) -> Column:

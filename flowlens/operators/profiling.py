@@ -280,47 +280,50 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     Bins run from each column's min to max over non-missing values; the last
     bin also holds the max, a constant column spans its value ± 0.5, and
     empty bins are listed with count 0. A column without values has no rows.
-    Two passes: one aggregation for the ranges, one for the counts, whose
-    partial aggregation keeps the shuffle to bins × columns per partition.
+    Two passes over one persisted projection of the columns: one aggregation
+    for the ranges, one unpivoted count whose partial aggregation keeps the
+    shuffle to bins × columns per partition. The result has bins × columns
+    rows and is returned as a small table.
     """
-    fields = [df.schema[c] for c in columns]
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs += [F.min(present(f).cast("double")).alias(f"lo{i}"),
-                 F.max(present(f).cast("double")).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    ranges = {}
-    for i, f in enumerate(fields):
-        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
-        if lo is None:
-            continue
-        if lo == hi:
-            lo, hi = lo - 0.5, hi + 0.5
-        ranges[f.name] = (lo, hi)
     spark = df.sparkSession
     schema = "column_name string, bin int, lower double, upper double, count bigint"
-    if not ranges:
+    fields = [df.schema[c] for c in columns]
+    if not fields:
         return small_frame(spark, [], schema)
-    cells = []
-    for name, (lo, hi) in ranges.items():
-        value = present(df.schema[name]).cast("double")
-        width = (hi - lo) / bins
-        # least() skips nulls, so a missing value is kept out explicitly.
-        b = F.when(value.isNotNull(), F.least(F.floor((value - F.lit(lo)) / F.lit(width)) + 1,
-                                              F.lit(bins))).cast("int")
-        cells.append(F.struct(F.lit(name).alias("column_name"), b.alias("bin")))
-    counted = (df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
-               .where(F.col("bin").isNotNull())
-               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count")))
-    frame_rows = []
-    for name, (lo, hi) in ranges.items():
+    names = [f"c{i}" for i in range(len(fields))]
+    narrow = spread(df.select(*[present(f).cast("double").alias(n) for f, n in zip(fields, names)]))
+    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        row = narrow.agg(*[x for n in names for x in (F.min(n).alias(f"lo_{n}"),
+                                                      F.max(n).alias(f"hi_{n}"))]).first()
+        ranges = {}
+        for f, n in zip(fields, names):
+            lo, hi = row[f"lo_{n}"], row[f"hi_{n}"]
+            if lo is None:
+                continue
+            if lo == hi:
+                lo, hi = lo - 0.5, hi + 0.5
+            ranges[n] = (f.name, lo, hi)
+        if not ranges:
+            return small_frame(spark, [], schema)
+        used = list(ranges)
+        lows = F.create_map(*[x for n in used for x in (F.lit(n), F.lit(ranges[n][1]))])
+        widths = F.create_map(*[x for n in used for x in
+                                (F.lit(n), F.lit((ranges[n][2] - ranges[n][1]) / bins))])
+        long = narrow.select(*used).unpivot([], used, "name", "v").where(F.col("v").isNotNull())
+        cell = F.least(F.floor((F.col("v") - F.element_at(lows, F.col("name")))
+                               / F.element_at(widths, F.col("name"))) + 1, F.lit(bins)).cast("int")
+        counted = {(r["name"], r["bin"]): r["n"] for r in
+                   long.groupBy("name", cell.alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    finally:
+        narrow.unpersist()
+    rows = []
+    for n in used:
+        name, lo, hi = ranges[n]
         width = (hi - lo) / bins
         for b in range(1, bins + 1):
-            frame_rows.append((name, b, lo + (b - 1) * width, lo + b * width))
-    frame = small_frame(spark, frame_rows, "column_name string, bin int, lower double, upper double")
-    return (frame.join(F.broadcast(counted), ["column_name", "bin"], "left")
-            .select("column_name", "bin", "lower", "upper",
-                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
+            rows.append((name, b, lo + (b - 1) * width, lo + b * width, counted.get((n, b), 0)))
+    return small_frame(spark, rows, schema)
 
 
 def table_shape(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -55,20 +55,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine-local folder would lose data with its executor.
     """
     sc = spark.sparkContext
-    folder = None
-    try:
-        current = sc._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            folder = current.get()
-    except Exception:
-        folder = None
-    if not folder:
-        folder = sc.getConf().get("spark.checkpoint.dir", None)
+    # The setting names the shared folder itself; the SparkContext's own
+    # checkpoint folder is a per-application folder inside it, so it is used
+    # only when the setting is absent.
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         try:
             folder = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             folder = None
+    if not folder:
+        try:
+            current = sc._jsc.sc().getCheckpointDir()
+            if current.isDefined():
+                folder = current.get()
+        except Exception:
+            folder = None
     if not folder:
         if not str(sc.master).startswith("local"):
             raise RuntimeError(

@@ -83,8 +83,12 @@ def anomalies_per_minute(detected: DataFrame, lateness: str = "31 minutes") -> D
 
 def latest_verdicts(detected: DataFrame) -> DataFrame:
     """Per flow id, the valid verdict with the latest event time; ties go to
-    the higher partition, then the higher offset."""
-    ok = detected.where((F.col("status") == STATUS_OK) & F.col("flow_id").isNotNull())
-    latest = F.max(F.struct("event_ts", "topic_partition", "topic_offset", "predicted",
-                            "anomaly")).alias("v")
-    return ok.groupBy("flow_id").agg(latest)
+    the higher partition, then the higher offset. Only the ordering key and
+    the predicted class enter the aggregation state; the anomaly flag is
+    derived from the class afterwards."""
+    ok = detected.where((F.col("status") == STATUS_OK) & F.col("flow_id").isNotNull()).select(
+        "flow_id", F.struct("event_ts", "topic_partition", "topic_offset", "predicted").alias("v"))
+    latest = ok.groupBy("flow_id").agg(F.max("v").alias("v"))
+    return latest.select("flow_id", F.struct(
+        "v.event_ts", "v.topic_partition", "v.topic_offset", "v.predicted",
+        (F.col("v.predicted") != F.lit(NORMAL_CLASS)).alias("anomaly")).alias("v"))
