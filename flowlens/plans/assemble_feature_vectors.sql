@@ -12,7 +12,7 @@ WITH r AS (
 ), agg AS (
   SELECT topic_partition, topic_offset,
          count(*) FILTER (WHERE t IS NULL OR t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) AS bad,
-         list(CAST(v AS DOUBLE) ORDER BY position) AS features
+         list(TRY_CAST(v AS DOUBLE) ORDER BY position) AS features
   FROM k GROUP BY ALL
 )
 SELECT p.topic_partition, p.topic_offset,
