@@ -121,12 +121,13 @@ def unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str,
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a table over the cluster's cores before CPU-heavy row work.
+    """Spread a freshly scanned table over the cluster's cores.
 
-    A scan of few large row groups yields few partitions; this hashes the
-    rows over ``defaultParallelism`` partitions only when the table has fewer
-    than that, so a table that is already well split is left as it is and
-    pays no shuffle.
+    A scan of few large row groups yields few partitions; this spreads the
+    rows round-robin over ``defaultParallelism`` partitions only when the
+    scan has fewer than that, so a table that is already well split pays no
+    shuffle. Apply it to scans only: asking a plan that holds a shuffle for
+    its partition count makes adaptive execution run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
-from flowlens.functions.columns import (col, fill_literal, missing, present, spread,
+from flowlens.functions.columns import (col, fill_literal, missing, present,
                                         strictly_between, tidy_text)
 
 DEFAULT_SIGMAS = 3.0
@@ -123,7 +123,7 @@ def filter_outliers_sequential(df: DataFrame, columns: list[str],
     steps: list[OutlierStep] = []
     # The statistics passes read only the filtered columns, kept once in
     # memory (spilling to disk) for all of them.
-    narrow = spread(df.select(*[col(c) for c in columns])).persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = df.select(*[col(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     for position, name in enumerate(columns, start=1):
         field = df.schema[name]
         value = present(field)

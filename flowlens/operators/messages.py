@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col, is_floating, is_numeric
 from flowlens.functions.json import (integer_value, is_number, json_object,
-                                     let, number_text, number_value,
-                                     parse_object)
+                                     let, number_text, number_value)
 from flowlens.operators.features import Vocabulary
 from flowlens.schema import MESSAGE_NUMBERS
 

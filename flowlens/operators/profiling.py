@@ -13,7 +13,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
 
 from pyspark import StorageLevel
 
-from flowlens.functions.columns import col, missing, present, spread
+from flowlens.functions.columns import col, missing, present
 from flowlens.functions.frames import small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -210,7 +210,7 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True,
     if not fields:
         return small_frame(spark, [], DESCRIBE_SCHEMA)
     # Every pass reads only these columns; keep them once for all passes.
-    df = spread(df.select(*[col(c) for c in columns])).persist(StorageLevel.MEMORY_AND_DISK)
+    df = df.select(*[col(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _describe(spark, df, fields, exact, accuracy)
     finally:
@@ -291,7 +291,7 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     if not fields:
         return small_frame(spark, [], schema)
     names = [f"c{i}" for i in range(len(fields))]
-    narrow = spread(df.select(*[present(f).cast("double").alias(n) for f, n in zip(fields, names)]))
+    narrow = df.select(*[present(f).cast("double").alias(n) for f, n in zip(fields, names)])
     narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row = narrow.agg(*[x for n in names for x in (F.min(n).alias(f"lo_{n}"),

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col, is_numeric
 from flowlens.operators import cleaning as ops
 from flowlens.operators.profiling import missing_counts as missing_count_table
 from flowlens.plans.common import measurements, tables, write_table
-from flowlens.schema import CATEGORICAL, KEY, STALE_COLUMNS
+from flowlens.schema import CATEGORICAL, KEY
 from flowlens.sources.flows import read_flows, require_flow_schema, schema_report
 from flowlens.tables import FlowTables
 from flowlens.functions.frames import small_frame

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.functions.columns import column_span
+from flowlens.functions.columns import column_span, spread
 from flowlens.operators.features import Vocabulary
 from flowlens.schema import CATEGORICAL, MEASUREMENT_FIRST, MEASUREMENT_LAST
 from flowlens.session import fingerprint
@@ -35,7 +35,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spread(df.sparkSession.read.parquet(path))
 
 
 def input_tag(t: FlowTables, names: list[str]) -> str:
