@@ -221,13 +221,13 @@ def _cut(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             names=[*names, "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, length: int = 100, carry: list[str] | None = None) -> DataFrame:
     """Remove every byte inside a ``length``-byte string that starts earlier.
 
     ``documents`` needs ``doc_id`` (a whole number) and ``text``. Earlier means
     a smaller ``doc_id``, or an earlier start in the same document; strings
-    never cross documents and are judged on the input. Returns doc_id, the text
-    that is left, ``n_bytes`` (before), ``n_removed``, ``n_spans`` (removed
+    never cross documents and are judged on the input. Returns doc_id, the columns
+    named in ``carry``, the text that is left, ``n_bytes`` (before), ``n_removed``, ``n_spans`` (removed
     stretches) and ``kept_sha256`` of the bytes left. A character cut in two is
     missing from the returned text, but its bytes count in the digest.
 
@@ -247,9 +247,11 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100) -> DataFra
                 .mapInArrow(partial(_windows, length=length), _RUNS)).where("not open"),
         "repeat-ends")
     runs = _per_document(found.where("not open").unionByName(ends))
-    joined = (documents.select("doc_id", "text", document_key().alias("doc"), text_mark().alias("mark"))
-              .join(runs, ["doc", "mark"], "left").select("doc_id", "text", "runs"))
-    id_type = documents.schema["doc_id"].dataType.simpleString()
+    carried = documents.select("doc_id", *(carry or []))
+    joined = (documents.select(*carried.columns, "text", document_key().alias("_doc"), text_mark().alias("_mark"))
+              .join(runs.select(F.col("doc").alias("_doc"), F.col("mark").alias("_mark"), "runs"), ["_doc", "_mark"], "left")
+              .drop("_doc", "_mark"))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema)
     return joined.mapInArrow(
         partial(_cut, length=length),
-        f"doc_id {id_type}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        f"{fields}, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -48,3 +48,14 @@ def text_mark(column: str = "text") -> Column:
 def document_key(column: str = "doc_id") -> Column:
     """The id as a never-null long; a missing id sorts before all others."""
     return F.coalesce(F.col(column).cast("long"), F.lit(-(1 << 63)))
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder, as a full address that
+    other file clients understand too."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/flowlens/corpus/{name}-{new_run_id()}")
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    address = str(system.makeQualified(path).toString())
+    return address if "://" in address else address.replace(":/", ":///", 1)
