@@ -39,7 +39,7 @@ _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 #: Cells that n-grams are hashed into.
 CELLS = 1 << 13
 #: Labelled documents used for training, at most.
-SAMPLE = 6000
+SAMPLE = 4000
 UNDETERMINED = "und"
 
 _BREAK = np.ones(256, dtype=bool)
@@ -70,17 +70,20 @@ def _cells(data: np.ndarray) -> list[np.ndarray]:
 
 
 def _vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shares of the cells in each text, for training."""
+    """The cells used by each text and their shares of it, for training."""
     for batch in batches:
         kept, labels = [], batch.column("label")
         for first, data, offsets in text_chunks(batch.column("text")):
             for i in range(len(offsets) - 1):
                 text = data[offsets[i]:offsets[i + 1]]
                 counts = sum(np.bincount(c, minlength=CELLS) for c in _cells(text)) if len(text) > 3 else np.zeros(CELLS)
-                kept.append((first + i, (counts / max(1, counts.sum())).astype(np.float32).tobytes()))
+                used = np.flatnonzero(counts)
+                kept.append((first + i, used.astype(np.uint16).tobytes(),
+                             (counts[used] / max(1, counts.sum())).astype(np.float32).tobytes()))
         yield pa.RecordBatch.from_arrays(
-            [labels.take(pa.array([k for k, _ in kept], pa.int64())), pa.array([v for _, v in kept], pa.binary())],
-            names=["label", "vector"])
+            [labels.take(pa.array([k for k, _, _ in kept], pa.int64())),
+             pa.array([c for _, c, _ in kept], pa.binary()), pa.array([v for _, _, v in kept], pa.binary())],
+            names=["label", "cells", "shares"])
 
 
 def fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
@@ -90,7 +93,7 @@ def fit_machine(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, step
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
     weights = np.zeros(x.shape[1] + 1, dtype=np.float32)
     ahead, before = weights.copy(), weights
-    rate = 1.0 / (2 * float(((x ** 2).sum(axis=1) + 1) @ share) + penalty)
+    rate = 1.0 / (2 * float((np.einsum("ij,ij->i", x, x) + 1) @ share) + penalty)
     for step in range(steps):
         slack = np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1])) * y * share
         slope = np.append(-2 * (slack @ x), -2 * slack.sum()).astype(np.float32)
@@ -151,11 +154,12 @@ class LanguageModel:
 def fit_language_model(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> LanguageModel:
     """Learn from at most ``limit`` documents named in ``labels (doc_id, lang)``."""
     sample = labelled_sample(documents, labels, "lang", limit).mapInArrow(
-        _vectors, "label string, vector binary").toArrow()
+        _vectors, "label string, cells binary, shares binary").toArrow()
     label = np.array(sample["label"].to_pylist(), dtype=object)
-    x = np.frombuffer(b"".join(sample["vector"].to_pylist()), dtype=np.float32).reshape(-1, CELLS)
-    scale = 30.0
-    x = x * np.float32(scale)
+    scale = np.float32(30)
+    x = np.zeros((len(label), CELLS), dtype=np.float32)
+    for row, cells, shares in zip(x, sample["cells"], sample["shares"]):
+        row[np.frombuffer(cells.as_py(), dtype=np.uint16)] = np.frombuffer(shares.as_py(), dtype=np.float32) * scale
     languages = sorted(set(label))
     if not languages:
         raise ValueError("no labelled document to learn languages from")
@@ -169,7 +173,7 @@ def fit_language_model(documents: DataFrame, labels: DataFrame, limit: int = SAM
     for a, b in pairs:
         rows = (label == a) | (label == b)
         machines.append(fit_machine(x[rows], label[rows] == a))
-    return LanguageModel(families, members, pairs, np.stack([w for w, _ in machines]) * np.float32(scale),
+    return LanguageModel(families, members, pairs, np.stack([w for w, _ in machines]) * scale,
                          np.array([b for _, b in machines]))
 
 

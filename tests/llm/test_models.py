@@ -59,7 +59,7 @@ def test_marginals_match_a_sum_over_all_labellings():
     for low, high in zip(bounds[:-1], bounds[1:]):
         total, by_line = 0.0, np.zeros(high - low)
         for mask in range(1 << (high - low)):
-            y = [mask >> k & 1 for k in range(high - low)]
+            y = np.array([mask >> k & 1 for k in range(high - low)])
             weight = np.exp(unary[low:high] @ y + sum(change[a, b] for a, b in zip(y, y[1:])))
             total, by_line = total + weight, by_line + weight * y
         if high > low:
