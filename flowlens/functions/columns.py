@@ -118,18 +118,3 @@ def unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str,
     projected = df.select(*[col(i) for i in (ids or [])],
                           *[col(c).cast(value_type).alias(c) for c in columns])
     return projected.unpivot(ids or [], columns, name_col, value_col)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a freshly scanned table over the cluster's cores.
-
-    A scan of few large row groups yields few partitions; this spreads the
-    rows round-robin over ``defaultParallelism`` partitions only when the
-    scan has fewer than that, so a table that is already well split pays no
-    shuffle. Apply it to scans only: asking a plan that holds a shuffle for
-    its partition count makes adaptive execution run that shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,29 +1,20 @@
 """Small DataFrames built from values known on the driver.
 
-Reports such as one row per column are built from literals inside the plan
-(``inline`` of an array of structs), so no Python worker is started to ship
-a handful of rows to the executors.
+Reports such as one row per column travel inside the plan as one JSON text, so
+no Python worker is started to ship a handful of rows to the executors.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, _parse_datatype_string
-
-# Largest table built this way; beyond it a plan would carry too many literals.
-MAX_LITERAL_ROWS = 100_000
+from pyspark.sql.types import ArrayType, StructType, _parse_datatype_string
 
 
 def small_frame(spark: SparkSession, rows: list[tuple], schema: str | StructType) -> DataFrame:
-    """A DataFrame of ``rows`` with the given schema, built from literals."""
+    """A DataFrame of ``rows`` of numbers, texts, booleans and nulls."""
     struct = schema if isinstance(schema, StructType) else _parse_datatype_string(schema)
-    if len(rows) > MAX_LITERAL_ROWS:
-        raise ValueError(f"{len(rows)} rows is too many for a literal table")
-    fields = struct.fields
-    if not rows:
-        empty = F.array().cast(f"array<{struct.simpleString()}>")
-        return spark.range(1).select(F.inline(empty))
-    values = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)])
-              for row in rows]
-    return spark.range(1).select(F.inline(F.array(*values)))
+    text = json.dumps([dict(zip(struct.fieldNames(), row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), ArrayType(struct))))

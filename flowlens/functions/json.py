@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -53,21 +53,23 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body).getItem(0)
 
 
-def parse_object(value: Column) -> tuple[Column, Column]:
-    """``(members, malformed)`` for a message body.
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session read objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    ``members`` is ``map<string, variant>`` of the object's keys; the body
-    is malformed unless it is valid UTF-8 text holding one JSON object
-    (arrays, null, empty or cut-short text, and trailing text after the
-    object all count as malformed).
+
+def single_object(text: Column) -> Column:
+    """``map<string, variant>`` of a text that is exactly one JSON object, else
+    null.
+
+    The parser ignores what follows a complete value. So the text is parsed
+    inside brackets and inside an object: any surplus breaks one of the two, or
+    adds an element or a key.
     """
-    text = value.cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.try_parse_json(F.when(utf8, text))
-    members = F.try_variant_get(parsed, "$", "map<string,variant>")
-    ends_well = text.rlike(r"\}\s*$")
-    malformed = ~F.coalesce(utf8 & members.isNotNull() & ends_well, F.lit(False))
-    return F.when(~malformed, members), malformed
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    keyed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$", "map<string,variant>")
+    return let(keyed, lambda k: F.when((F.size(listed) == 1) & (F.size(k) == 1), F.try_variant_get(
+        F.try_element_at(k, F.lit("v")), "$", "map<string,variant>")))
 
 
 def is_number(v: Column) -> Column:
@@ -76,10 +78,6 @@ def is_number(v: Column) -> Column:
     return kind.isin(*NUMBER_TYPES) | kind.startswith("DECIMAL")
 
 
-def member(members: Column, key: str) -> Column:
-    return F.try_element_at(members, F.lit(key))
-
-
 def number_value(v: Column) -> Column:
     """The number as double, null unless the variant holds a number."""
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))

@@ -15,9 +15,6 @@ from flowlens.functions.columns import (col, fill_literal, missing, present,
                                         strictly_between, tidy_text)
 
 DEFAULT_SIGMAS = 3.0
-# Largest number of distinct values a categorical column may hold before its
-# vocabulary is refused; vocabularies are small tables handled on the driver.
-DEFAULT_MAX_CATEGORIES = 10_000
 
 
 def drop_columns(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
@@ -212,34 +209,17 @@ def _rank(counts: DataFrame) -> DataFrame:
         "row_count")
 
 
-def add_frequency_indexes(df: DataFrame, columns: list[str], suffix: str = "_index",
-                          max_categories: int = DEFAULT_MAX_CATEGORIES) -> DataFrame:
+def add_frequency_indexes(df: DataFrame, columns: list[str], suffix: str = "_index") -> DataFrame:
     """Add ``<column><suffix>`` holding each value's frequency rank.
 
-    The rank table is small (one row per distinct value, checked against
-    ``max_categories``); it is applied as a literal map lookup, so the wide
-    table is not joined or shuffled.
+    The ranks are joined on the value, so a column may have any number of
+    values; adaptive execution broadcasts the ranks where they are few and
+    splits a common value where they are not.
     """
-    counts = category_counts(df, columns).persist()
-    sizes = {r["column_name"]: r["n"] for r in
-             counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    too_big = {c: n for c, n in sizes.items() if n > max_categories}
-    if too_big:
-        counts.unpersist()
-        raise ValueError(f"too many categories to index: {too_big}")
-    rows = _rank(counts).collect()
-    counts.unpersist()
-    additions = {}
-    for name in columns:
-        entries = [r for r in rows if r["column_name"] == name]
-        null_index = next((r["category_index"] for r in entries if r["value"] is None),
-                          float(len(entries)))
-        pairs = []
-        for r in entries:
-            if r["value"] is not None:
-                pairs += [F.lit(r["value"]), F.lit(r["category_index"])]
-        lookup = F.create_map(*pairs) if pairs else None
-        value = col(name).cast("string")
-        indexed = F.lit(None).cast("double") if lookup is None else F.try_element_at(lookup, value)
-        additions[name + suffix] = F.when(value.isNull(), F.lit(null_index)).otherwise(indexed)
-    return df.withColumns(additions)
+    ranks = _rank(category_counts(df, columns))
+    names = df.columns
+    for i, name in enumerate(columns):
+        mine = ranks.where(F.col("column_name") == name).select(
+            F.col("value").alias(f"__value_{i}"), F.col("category_index").alias(name + suffix))
+        df = df.join(mine, col(name).cast("string").eqNullSafe(F.col(f"__value_{i}")), "left")
+    return df.select(*[col(c) for c in names], *[col(c + suffix) for c in columns])

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col
-from flowlens.operators.cleaning import DEFAULT_MAX_CATEGORIES
 from flowlens.functions.frames import small_frame
 
 # Stands in for a null category inside MLlib indexers, which cannot hold null
@@ -78,16 +77,12 @@ class Vocabulary:
         return cls(list(data["columns"]), {k: list(v) for k, v in data["categories"].items()})
 
     @classmethod
-    def from_catalog(cls, catalog: DataFrame, columns: list[str] | tuple[str, ...],
-                     max_categories: int = DEFAULT_MAX_CATEGORIES) -> "Vocabulary":
+    def from_catalog(cls, catalog: DataFrame, columns: list[str] | tuple[str, ...]) -> "Vocabulary":
         """The vocabulary a feature catalog lists, in its position order.
 
         The catalog has ``position``, ``feature``, ``source_column`` and
-        ``category``; it is small by construction, and its size is checked.
+        ``category``, one row per feature of the detector.
         """
-        size = catalog.count()
-        if size > max_categories * max(1, len(columns)):
-            raise ValueError(f"feature catalog too large: {size} rows")
         rows = catalog.orderBy("position").collect()
         categories = {c: [] for c in columns}
         for r in rows:
@@ -96,17 +91,11 @@ class Vocabulary:
         return cls(list(columns), categories)
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: list[str] | tuple[str, ...],
-            max_categories: int = DEFAULT_MAX_CATEGORIES) -> "Vocabulary":
+    def fit(cls, df: DataFrame, columns: list[str] | tuple[str, ...]) -> "Vocabulary":
         """Distinct values of each column sorted by code points, then one null
         category if the column has nulls. Values are taken exactly."""
-        distinct = distinct_categories(df, columns)
-        sizes = distinct.groupBy("column_name").count().collect()
-        too_big = {r["column_name"]: r["count"] for r in sizes if r["count"] > max_categories}
-        if too_big:
-            raise ValueError(f"too many categories for one-hot encoding: {too_big}")
         categories = {c: [] for c in columns}
-        for r in distinct.collect():
+        for r in distinct_categories(df, columns).collect():
             categories[r["column_name"]].append(r["category"])
         for c in columns:
             # Code-point order, which is also Spark's order for strings.

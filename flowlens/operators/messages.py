@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col, is_floating, is_numeric
-from flowlens.functions.json import (integer_value, is_number, json_object,
-                                     let, number_text, number_value)
+from flowlens.functions.json import (allow_repeated_keys, integer_value, is_number, json_object,
+                                     let, number_text, number_value, single_object)
 from flowlens.operators.features import Vocabulary
 from flowlens.schema import MESSAGE_NUMBERS
 
@@ -99,11 +99,10 @@ def _checks(value: Column, features: list[str]) -> Column:
 
     def from_text(text):
         utf8 = F.is_valid_utf8(text)
-        members = F.try_variant_get(F.try_parse_json(F.when(utf8, text)), "$", "map<string,variant>")
-        ends_well = text.rlike(r"\}\s*$")
+        members = single_object(F.when(utf8, text))
 
         def from_members(m):
-            malformed = ~F.coalesce(utf8 & m.isNotNull() & ends_well, F.lit(False))
+            malformed = m.isNull()
 
             def from_values(vals):
                 numbers = {}
@@ -139,6 +138,7 @@ def gate(records: DataFrame, features: list[str], value: str = "value") -> DataF
     unless the status is ok). Only the listed feature keys are checked; other
     keys and key order do not matter.
     """
+    allow_repeated_keys(records.sparkSession)
     staged = records.select("*", _checks(col(value), features).alias("__checks"))
     return staged.select(*records.columns, "__checks.malformed", "__checks.missing",
                          "__checks.status", "__checks.flow_id",
@@ -150,6 +150,7 @@ def decode(records: DataFrame, features: list[str], value: str = "value") -> Dat
     ``flow_id``, the passthrough numbers (null unless a number; integer
     fields null unless integral) and ``feature_keys``, the number of listed
     features present as keys whatever their values."""
+    allow_repeated_keys(records.sparkSession)
     staged = records.select("*", _checks(col(value), features).alias("__checks"))
     return staged.select(
         *records.columns, "__checks.malformed", "__checks.flow_id",

@@ -35,9 +35,6 @@ DEFAULT_SEED = 42
 # 155 one-hot features.
 DEFAULT_DEPTH = 30
 BOOTSTRAP_BUCKETS = 16
-# Largest grid of feature combinations that batch scoring precomputes and
-# broadcasts (about 10 MB); larger vocabularies run the forest per row.
-GRID_LIMIT = 200_000
 LABEL_INDEX = "label_index"
 PREDICTION = "prediction"
 PREDICTED = "predicted"
@@ -79,34 +76,19 @@ class Detector:
 
         The flows are never filtered: a value outside the vocabulary (null,
         untidy or unseen) gives an all-zero block. With categorical features
-        only, the forest's answer depends on the block positions alone, so
-        the answers for every combination are computed once on a small grid
-        and attached with a broadcast join whose size is bounded by the
-        vocabulary. Other detectors run the forest on each row.
+        only, the forest's answer depends on the block positions alone, so it
+        is asked once for every combination of positions that occurs and joined
+        back. Other detectors run the forest on each row.
         """
-        spark = flows.sparkSession
-        vocab = self.vocabulary
-        grid_size = 1
-        for c in vocab.columns:
-            grid_size *= len(vocab.categories[c]) + 1
-        if self.numeric_columns or grid_size > GRID_LIMIT:
+        if self.numeric_columns:
             frame = impute_mean(flows, self.numeric_columns, self.numeric_means)
-            encoded = self.encoder.transform(frame)
-            scored = self.classify_vectors(encoded)
-            return scored.select(*flows.columns, PREDICTED)
-        index = PipelineModel(self.encoder.stages[:-2])
-        indexed = index.transform(flows)
-        pos_cols = [f"{c}_pos" for c in vocab.columns]
-        grid = spark.range(grid_size)
-        stride = 1
-        for c in reversed(vocab.columns):
-            size = len(vocab.categories[c]) + 1
-            grid = grid.withColumn(f"{c}_pos", ((F.col("id") / stride).cast("long") % size).cast("double"))
-            stride *= size
-        vectors = PipelineModel(self.encoder.stages[-2:]).transform(grid.drop("id"))
-        answers = self.classify_vectors(vectors).select(*pos_cols, PREDICTED)
-        joined = indexed.join(F.broadcast(answers), pos_cols, "left")
-        return joined.select(*[col(c) for c in flows.columns], PREDICTED)
+            scored = self.classify_vectors(self.encoder.transform(frame))
+            return scored.select(*[col(c) for c in flows.columns], PREDICTED)
+        indexed = PipelineModel(self.encoder.stages[:-2]).transform(flows)
+        positions = [f"{c}_pos" for c in self.vocabulary.columns]
+        vectors = PipelineModel(self.encoder.stages[-2:]).transform(indexed.select(*positions).distinct())
+        answers = self.classify_vectors(vectors).select(*positions, PREDICTED)
+        return indexed.join(answers, positions, "left").select(*[col(c) for c in flows.columns], PREDICTED)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """``(feature, importance, importance_rank)``, most important first;
@@ -179,11 +161,11 @@ def train_detector(df: DataFrame, vocabulary: Vocabulary, label: str, key: str,
         assembler = VectorAssembler(inputCols=[CATEGORICAL_FEATURES] + numeric_columns,
                                     outputCol=FEATURES_COL, handleInvalid="keep")
         encoder = PipelineModel(index.stages + cat_vector.stages + [assembler])
-        rows = encoder.transform(filled).select(FEATURES_COL, col(label).alias(label))
+        # Dealt out by key; the session sets how many partitions there are.
+        rows = encoder.transform(filled.repartition(col(key))).select(FEATURES_COL, col(label).alias(label))
         label_model = StringIndexer(inputCol=label, outputCol=LABEL_INDEX,
                                     stringOrderType="alphabetAsc").fit(rows)
-        train = label_model.transform(rows).repartition(
-            rows.sparkSession.sparkContext.defaultParallelism).persist()
+        train = label_model.transform(rows).persist()
         model = _forest(trees, seed, depth, weighted=False).fit(train)
     else:
         means = {}

@@ -3,6 +3,7 @@ exact or approximate quartiles, histograms, shapes and category counts."""
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -75,7 +76,6 @@ class _Target:
     hi: float
     below: int           # number of values smaller than lo
     inside: int          # number of values in [lo, hi]
-    value: float | None = None
 
     @property
     def bracket(self):
@@ -84,51 +84,29 @@ class _Target:
 
 def exact_order_statistics(df: DataFrame, requests: dict[str, list[int]],
                            bounds: dict[str, tuple[float, float, int]],
-                           bins: int = 1024, collect_limit: int = 50_000,
-                           max_passes: int = 64) -> dict[tuple[str, int], float]:
+                           bins: int = 1024) -> dict[tuple[str, int], float]:
     """Values at given 0-based ranks of the sorted non-missing values.
 
     A distributed selection: each pass counts the values inside every open
-    bracket in ``bins`` equal-width bins (with each bin's min and max) and
-    narrows the bracket to the bin that holds the rank. Once a bracket holds
-    at most ``collect_limit`` values they are fetched and the rank is read
-    off. No task or driver ever holds a whole column, and heavy ties end the
-    search at once because a bin whose min equals its max is the answer.
+    bracket in ``bins`` bins (with each bin's min and max) and narrows the
+    bracket to the bin that holds the rank, until the bin's min equals its max.
+    The least and the largest value of a bracket never share a bin, so every
+    pass narrows it. No task or driver ever holds the values of a column.
     ``bounds`` gives each column's min, max and count of non-missing values.
     """
     fields = {c: df.schema[c] for c in requests}
     targets = [_Target(c, r, bounds[c][0], bounds[c][1], 0, bounds[c][2])
                for c, ranks in requests.items() for r in sorted(set(ranks))]
-    for t in targets:
-        if t.lo == t.hi:
-            t.value = t.lo
-    for _ in range(max_passes):
-        open_targets = [t for t in targets if t.value is None]
-        if not open_targets:
-            break
-        small = sorted({t.bracket for t in open_targets if t.inside <= collect_limit})
-        large = sorted({t.bracket for t in open_targets if t.inside > collect_limit})
-        if small:
-            values = _bracket_values(df, fields, small)
-            for t in open_targets:
-                if t.bracket in values:
-                    t.value = values[t.bracket][t.rank - t.below]
-        if large:
-            hist = _bracket_histograms(df, fields, large, bins)
-            for t in open_targets:
-                if t.value is not None or t.bracket not in hist:
-                    continue
-                seen = t.below
-                for _, n, lo, hi in hist[t.bracket]:
-                    if seen + n > t.rank:
-                        t.lo, t.hi, t.below, t.inside = lo, hi, seen, n
-                        if lo == hi:
-                            t.value = lo
-                        break
-                    seen += n
-    if any(t.value is None for t in targets):
-        raise RuntimeError("order statistics did not converge")
-    return {(t.column, t.rank): t.value for t in targets}
+    while open_targets := [t for t in targets if t.lo != t.hi]:
+        found = _bracket_histograms(df, fields, sorted({t.bracket for t in open_targets}), bins)
+        for t in open_targets:
+            seen = t.below
+            for _, n, lo, hi in found[t.bracket]:
+                if seen + n > t.rank:
+                    t.lo, t.hi, t.below, t.inside = lo, hi, seen, n
+                    break
+                seen += n
+    return {(t.column, t.rank): t.lo for t in targets}
 
 
 def _bracket_long(df, fields, brackets):
@@ -160,30 +138,26 @@ def _bracket_long(df, fields, brackets):
     return tagged.select("t.b", "t.v")
 
 
-def _bracket_values(df, fields, brackets):
-    rows = (_bracket_long(df, fields, brackets)
-            .groupBy("b").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect())
-    found = {r["b"]: r["vs"] for r in rows}
-    return {b: found.get(i, []) for i, b in enumerate(brackets)}
-
-
 def _bracket_histograms(df, fields, brackets, bins):
     """Per bracket and bin: count, min and max of the values.
 
-    A bracket spanning a wide range is binned on ``asinh(v)``, which is
-    monotonic and log-like, so a heavy tail does not squeeze almost every
-    value into the first bin; narrow brackets are binned linearly.
+    A bracket spanning a wide range is binned on a logarithmic scale, so a
+    heavy tail does not squeeze almost every value into the first bin; narrow
+    brackets are binned linearly. The ends of a bracket go to the outer bins
+    whatever rounding does.
     """
+    log = lambda x: math.copysign(math.log1p(abs(x)), x)
     long = _bracket_long(df, fields, brackets)
-    wide = [abs(b[2] - b[1]) > 1e4 and math.asinh(b[2]) > math.asinh(b[1]) for b in brackets]
-    scale = [(math.asinh(b[1]), math.asinh(b[2])) if w else (b[1], b[2])
-             for b, w in zip(brackets, wide)]
+    wide = [b[2] - b[1] > 1e4 and log(b[2]) - log(b[1]) > 1e-6 for b in brackets]
+    scale = [(log(b[1]), log(b[2])) if w else (b[1], b[2]) for b, w in zip(brackets, wide)]
     pick = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("b") + 1)
     lo, hi = pick([x[0] for x in scale]), pick([x[1] for x in scale])
     is_wide = pick(wide)
-    v = F.when(is_wide, F.asinh("v")).otherwise(F.col("v"))
+    v = F.when(is_wide, F.signum("v") * F.log1p(F.abs("v"))).otherwise(F.col("v"))
     width = (hi - lo) / F.lit(float(bins))
-    cell = F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(bins - 1)).cast("int")
+    inner = F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(bins - 1))
+    cell = (F.when(F.col("v") == pick([b[1] for b in brackets]), 0)
+            .when(F.col("v") == pick([b[2] for b in brackets]), bins - 1).otherwise(inner).cast("int"))
     rows = (long.groupBy("b", cell.alias("cell"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect())
@@ -307,12 +281,16 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
         if not ranges:
             return small_frame(spark, [], schema)
         used = list(ranges)
-        lows = F.create_map(*[x for n in used for x in (F.lit(n), F.lit(ranges[n][1]))])
-        widths = F.create_map(*[x for n in used for x in
-                                (F.lit(n), F.lit((ranges[n][2] - ranges[n][1]) / bins))])
+        edges = F.from_json(F.lit(json.dumps(
+            {n: [lo + b * ((hi - lo) / bins) for b in range(bins)] for n, (_, lo, hi) in ranges.items()})),
+            "map<string,array<double>>")
+        own = F.element_at(edges, F.col("name"))
+        low, width = own[0], own[1] - own[0]
         long = narrow.select(*used).unpivot([], used, "name", "v").where(F.col("v").isNotNull())
-        cell = F.least(F.floor((F.col("v") - F.element_at(lows, F.col("name")))
-                               / F.element_at(widths, F.col("name"))) + 1, F.lit(bins)).cast("int")
+        near = F.greatest(F.least(F.floor((F.col("v") - low) / width) + 1, F.lit(bins)), F.lit(1)).cast("int")
+        # The quotient can round across an edge; the edges themselves decide.
+        cell = (F.when(F.col("v") < F.element_at(own, near), near - 1)
+                .when((near < bins) & (F.col("v") >= F.try_element_at(own, near + 1)), near + 1).otherwise(near))
         counted = {(r["name"], r["bin"]): r["n"] for r in
                    long.groupBy("name", cell.alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:

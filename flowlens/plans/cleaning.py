@@ -32,9 +32,12 @@ def scan_train_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_flow_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected against found columns and types of both flow tables."""
+    """Expected against found columns and types of both flow tables; stops with
+    a message that lists what is missing or of another type."""
     t = tables(spark, data_dir)
-    return schema_report({"train_flows": t.train_flows(), "test_flows": t.test_flows()})
+    found = {"train_flows": t.train_flows(), "test_flows": t.test_flows()}
+    require_flow_schema(found)
+    return schema_report(found)
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col
-from flowlens.operators.messages import (encode_rows, indicator_message,
-                                         message_numeric_columns)
+from flowlens.operators.messages import encode_rows, indicator_message, message_numeric_columns
 from flowlens.plans.common import catalog_vocabulary, tables, write_table
-from flowlens.schema import BINARY_LABEL, EXPORT_COLUMNS, KEY, LABEL
-from flowlens.sources.csv_export import (file_report, parse_lines, parsed_rows,
-                                         present_columns, rejected_lines)
+from flowlens.schema import BINARY_LABEL, EXPORT_COLUMNS, FLOW_COLUMNS, KEY
+from flowlens.sources.csv_export import file_report, parse_lines, parsed_rows, rejected_lines
 from flowlens.sources.topic import TopicSink
+from flowlens.streaming.publish import line_messages
 from flowlens.tables import FlowTables
 
 
@@ -51,7 +50,7 @@ def union_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
                           *[col(c).cast(test.schema[c].dataType).alias(c)
                             for c in EXPORT_COLUMNS if c in test.columns])
     return parquet_rows.unionByName(csv_rows, allowMissingColumns=True).select(
-        "source", *test.columns)
+        "source", *[name for name, _ in FLOW_COLUMNS])
 
 
 def encode_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,4 @@ def encode_publish_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_messages(t: FlowTables, parsed: DataFrame) -> DataFrame:
     """``(id, value)`` messages for the parsed data lines of an export."""
-    rows = parsed.where((F.col("kind") == "data") & (F.col("status") == "ok"))
-    numeric = [c for c in message_numeric_columns(parsed_rows(parsed), (KEY, BINARY_LABEL, "line_no"))
-               if c not in (LABEL,)]
-    return indicator_message(rows, catalog_vocabulary(t), KEY, numeric,
-                             present_columns=present_columns(numeric))
+    return line_messages(parsed, catalog_vocabulary(t))

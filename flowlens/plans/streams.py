@@ -1,146 +1,198 @@
 """Streaming jobs over the topic records of a dataset folder.
 
 Each job reads the stored record table as a file stream, processes all
-available records (``availableNow``) with a checkpoint of its own run, and
-returns the table its sink wrote. Pointing ``TopicSource`` at Kafka runs the
-same plans on a live topic.
+available records and returns the table its sink wrote. With ``output``, a
+folder that lasts, the job goes on where its last run stopped and adds to the
+same table; without it, the run has a table and a checkpoint of its own. With
+``source`` it reads another topic, such as one in Kafka.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.messages import STATUS_OK, decode, gate
-from flowlens.plans.common import catalog_vocabulary, tables
+from flowlens.plans.common import catalog_vocabulary, tables, write_table
 from flowlens.plans.topic import DECODED_COLUMNS
 from flowlens.plans.training import detector
-from flowlens.sources.topic import table_source
+from flowlens.sources.csv_export import header_table
+from flowlens.sources.topic import TopicSink, TopicSource, table_source
 from flowlens.streaming import detect as ops
-from flowlens.streaming.sinks import ChangeLog, run_to_table
-from flowlens.tables import FlowTables
+from flowlens.streaming.publish import ExportPublisher
+from flowlens.streaming.sinks import ChangeLog, run_to_table, start_table, take_messages
+from flowlens.tables import FlowTables, stream_path
 
 DEFAULT_MAX_MESSAGES = 100
 
 
-def _records(t: FlowTables, max_files_per_trigger: int | None = None) -> DataFrame:
-    cores = t.spark.sparkContext.defaultParallelism
-    return table_source(t.path("topic_records"), max_files_per_trigger, cores).stream(t.spark)
+def _records(t: FlowTables, source: TopicSource | None = None) -> DataFrame:
+    return (source or table_source(t.path("topic_records"))).stream(t.spark)
 
 
-def _folders(t: FlowTables, name: str) -> tuple[str, str]:
-    run = t.workspace.fresh("streams", name)
+def _folders(t: FlowTables, name: str, output: str | None = None) -> tuple[str, str]:
+    run = output or t.workspace.fresh("streams", name)
     return f"{run}/table", f"{run}/checkpoint"
 
 
-def detect_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                  source: TopicSource | None = None) -> DataFrame:
     """Status, predicted class and anomaly flag of every record, written
     exactly once to a table partitioned by status."""
     t = tables(spark, data_dir)
     model = detector(t)
-    detected = ops.detect(_records(t), model, catalog_vocabulary(t).features)
-    path, checkpoint = _folders(t, "detect")
+    detected = ops.detect(_records(t, source), model, catalog_vocabulary(t).features)
+    path, checkpoint = _folders(t, "detect", output)
     out = run_to_table(detected.select(*ops.DETECT_COLUMNS), path, checkpoint, ["status"])
     return out.select(*ops.DETECT_COLUMNS)
 
 
 def detect_stream_capped(spark: SparkSession, data_dir: str,
-                         max_messages: int = DEFAULT_MAX_MESSAGES) -> DataFrame:
+                         max_messages: int = DEFAULT_MAX_MESSAGES,
+                         output: str | None = None, source: TopicSource | None = None) -> DataFrame:
     """Detection over at most ``max_messages`` records, rejected ones
     included, with a checkpoint of its own."""
     t = tables(spark, data_dir)
     model = detector(t)
-    capped = _records(t).limit(max_messages)
-    detected = ops.detect(capped, model, catalog_vocabulary(t).features)
+    features = catalog_vocabulary(t).features
     columns = ["topic_partition", "topic_offset", "flow_id", "status", "predicted", "anomaly"]
-    path, checkpoint = _folders(t, "detect_capped")
-    return run_to_table(detected.select(*columns), path, checkpoint, ["status"]).select(*columns)
+    path, checkpoint = _folders(t, "detect_capped", output)
+    taken = take_messages(_records(t, source), max_messages,
+                          lambda records: ops.detect(records, model, features).select(*columns), path, checkpoint)
+    return write_table(taken, f"{path}_by_status", ["status"]).select(*columns) if output is None else taken
 
 
-def stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_decode(spark: SparkSession, data_dir: str, output: str | None = None,
+                  source: TopicSource | None = None) -> DataFrame:
     """Decoded fields of every streamed record."""
     t = tables(spark, data_dir)
-    decoded = decode(_records(t), catalog_vocabulary(t).features).select(*DECODED_COLUMNS)
-    path, checkpoint = _folders(t, "decode")
+    decoded = decode(_records(t, source), catalog_vocabulary(t).features).select(*DECODED_COLUMNS)
+    path, checkpoint = _folders(t, "decode", output)
     return run_to_table(decoded, path, checkpoint).select(*DECODED_COLUMNS)
 
 
-def stream_feature_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feature_gate(spark: SparkSession, data_dir: str, output: str | None = None,
+                        source: TopicSource | None = None) -> DataFrame:
     """Status and absent-key count of every streamed record."""
     t = tables(spark, data_dir)
     columns = ["topic_partition", "topic_offset", "status", "missing"]
-    gated = gate(_records(t), catalog_vocabulary(t).features).select(*columns)
-    path, checkpoint = _folders(t, "gate")
+    gated = gate(_records(t, source), catalog_vocabulary(t).features).select(*columns)
+    path, checkpoint = _folders(t, "gate", output)
     return run_to_table(gated, path, checkpoint).select(*columns)
 
 
 def stream_limit(spark: SparkSession, data_dir: str,
-                 max_messages: int = DEFAULT_MAX_MESSAGES) -> DataFrame:
+                 max_messages: int = DEFAULT_MAX_MESSAGES,
+                         output: str | None = None, source: TopicSource | None = None) -> DataFrame:
     """At most ``max_messages`` records, whatever their content."""
     t = tables(spark, data_dir)
-    capped = _records(t).limit(max_messages).select("topic_partition", "topic_offset")
-    path, checkpoint = _folders(t, "limit")
-    return run_to_table(capped, path, checkpoint)
+    path, checkpoint = _folders(t, "limit", output)
+    return take_messages(_records(t, source), max_messages,
+                         lambda records: records.select("topic_partition", "topic_offset"), path, checkpoint)
 
 
-def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_predict(spark: SparkSession, data_dir: str, output: str | None = None,
+                   source: TopicSource | None = None) -> DataFrame:
     """Predicted class of every valid streamed record."""
     t = tables(spark, data_dir)
-    detected = ops.detect(_records(t), detector(t), catalog_vocabulary(t).features)
+    detected = ops.detect(_records(t, source), detector(t), catalog_vocabulary(t).features)
     columns = ["topic_partition", "topic_offset", "flow_id", "predicted"]
     valid = detected.where(F.col("status") == STATUS_OK).select(*columns)
-    path, checkpoint = _folders(t, "predict")
+    path, checkpoint = _folders(t, "predict", output)
     return run_to_table(valid, path, checkpoint).select(*columns)
 
 
-def stream_flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flag_anomalies(spark: SparkSession, data_dir: str, output: str | None = None,
+                          source: TopicSource | None = None) -> DataFrame:
     """Alert feed: valid records the detector classes as attacks."""
     t = tables(spark, data_dir)
-    detected = ops.detect(_records(t), detector(t), catalog_vocabulary(t).features)
-    path, checkpoint = _folders(t, "alerts")
+    detected = ops.detect(_records(t, source), detector(t), catalog_vocabulary(t).features)
+    path, checkpoint = _folders(t, "alerts", output)
     return run_to_table(ops.alerts(detected), path, checkpoint)
 
 
-def stream_quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None = None,
+                              source: TopicSource | None = None) -> DataFrame:
     """Records that fail the gate with their raw bodies, partitioned by
     status."""
     t = tables(spark, data_dir)
-    gated = gate(_records(t), catalog_vocabulary(t).features)
+    gated = gate(_records(t, source), catalog_vocabulary(t).features)
     columns = ["topic_partition", "topic_offset", "event_ts", "status", "value"]
-    path, checkpoint = _folders(t, "quarantine")
+    path, checkpoint = _folders(t, "quarantine", output)
     return run_to_table(ops.rejects(gated), path, checkpoint, ["status"]).select(*columns)
 
 
-def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_counts(spark: SparkSession, data_dir: str, output: str | None = None,
+                         source: TopicSource | None = None) -> DataFrame:
     """Running record counts per status; the final counts."""
     t = tables(spark, data_dir)
-    gated = gate(_records(t), catalog_vocabulary(t).features)
-    path, checkpoint = _folders(t, "status_counts")
+    gated = gate(_records(t, source), catalog_vocabulary(t).features)
+    path, checkpoint = _folders(t, "status_counts", output)
     return ChangeLog(path, ["status"]).run(ops.status_counts(gated), checkpoint)
 
 
-def stream_dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_redeliveries(spark: SparkSession, data_dir: str, output: str | None = None,
+                               source: TopicSource | None = None) -> DataFrame:
     """One row per distinct message body: its first copy and copy count."""
     t = tables(spark, data_dir)
-    path, checkpoint = _folders(t, "dedupe")
-    current = ChangeLog(path, ["digest"]).run(ops.first_copies(_records(t)), checkpoint)
+    path, checkpoint = _folders(t, "dedupe", output)
+    current = ChangeLog(path, ["digest"]).run(ops.first_copies(_records(t, source)), checkpoint)
     return current.select("first.topic_partition", "first.topic_offset", "first.event_ts",
                           "copies")
 
 
-def stream_anomalies_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomalies_per_minute(spark: SparkSession, data_dir: str, output: str | None = None,
+                                source: TopicSource | None = None) -> DataFrame:
     """Valid records and predicted attacks per event-time minute."""
     t = tables(spark, data_dir)
-    detected = ops.detect(_records(t), detector(t), catalog_vocabulary(t).features)
-    path, checkpoint = _folders(t, "per_minute")
+    detected = ops.detect(_records(t, source), detector(t), catalog_vocabulary(t).features)
+    path, checkpoint = _folders(t, "per_minute", output)
     return ChangeLog(path, ["window_start"]).run(ops.anomalies_per_minute(detected), checkpoint)
 
 
-def upsert_flow_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_flow_verdicts(spark: SparkSession, data_dir: str, output: str | None = None,
+                         source: TopicSource | None = None) -> DataFrame:
     """The latest valid verdict of every flow id."""
     t = tables(spark, data_dir)
-    detected = ops.detect(_records(t), detector(t), catalog_vocabulary(t).features)
-    path, checkpoint = _folders(t, "verdicts")
-    current = ChangeLog(path, ["flow_id"]).run(ops.latest_verdicts(detected), checkpoint)
+    detected = ops.detect(_records(t, source), detector(t), catalog_vocabulary(t).features)
+    path, checkpoint = _folders(t, "verdicts", output)
+    current = ops.VerdictTable(path, ["flow_id"], "v").run(detected, checkpoint, "append")
     return current.select("flow_id", "v.event_ts", "v.topic_partition", "v.topic_offset",
                           "v.predicted", "v.anomaly")
+
+
+def resume_detect_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detection that is stopped after its first batch and started again from
+    its checkpoint; the table is that of an uninterrupted run."""
+    t = tables(spark, data_dir)
+    run = t.workspace.fresh("streams", "resume")
+    write_table(t.topic_records(), f"{run}/records", ["topic_partition"])
+    source = TopicSource(kind="files", folder=f"{run}/records", max_files_per_trigger=1)
+    model, features = detector(t), catalog_vocabulary(t).features
+    path, checkpoint = _folders(t, "resume", run)
+
+    def start(every: str | None = None):
+        detected = ops.detect(source.stream(spark), model, features)
+        return start_table(detected.select(*ops.DETECT_COLUMNS), path, checkpoint, ["status"], every=every)
+
+    # The next batch would begin an hour later, so there is always input left.
+    first = start(every="1 hour")
+    while first.isActive and not any(p.numInputRows for p in first.recentProgress):
+        time.sleep(0.2)
+    first.stop()
+    start().awaitTermination()
+    return spark.read.parquet(path).select(*ops.DETECT_COLUMNS)
+
+
+def stream_publish_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lines of the export as they are stored, each once."""
+    t = tables(spark, data_dir)
+    stored = t.export_lines()
+    run = t.workspace.fresh("streams", "publish_export")
+    publisher = ExportPublisher(catalog_vocabulary(t), TopicSink(kind="files", folder=f"{run}/topic"),
+                                f"{run}/messages", f"{run}/quarantine", header_table(stored))
+    lines = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 1).parquet(stream_path(t.path("export_lines")))
+    publisher.start(lines, f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/messages").select("id", "value")

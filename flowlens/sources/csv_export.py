@@ -17,11 +17,9 @@ from flowlens.schema import EXPORT_COLUMNS, flow_type
 
 DATA_FILE_PREFIX = "part-"
 # One CSV field after its leading comma: a double-quoted field (quotes
-# doubled inside) that ends the field, or any run of non-commas.
-CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
-# How many data files a header table may list and still be broadcast
-# (a header row is a few hundred bytes); more files use a shuffle join.
-BROADCAST_FILES = 20_000
+# doubled inside) that ends the field, or any run of non-commas. The quantifiers
+# never give back what they took, so a field may have any length.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 LINE_OK = "ok"
 LINE_FIELD_COUNT = "field_count"
 LINE_BAD_VALUE = "bad_value"
@@ -35,7 +33,7 @@ def read_lines(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     line's number is its position inside its split plus the lines of the
     earlier splits of the same file, found from a small per-split count.
     """
-    raw = (spark.read.option("pathGlobFilter", glob).text(folder)
+    raw = (spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder)
            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
                    F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"))
@@ -60,7 +58,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:
@@ -69,7 +67,7 @@ def split_fields(text: Column) -> Column:
     Fields are matched left to right in one linear scan."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CSV_FIELD), 1)
     return F.transform(fields, lambda f: F.when(
-        f.rlike('^".*"$') & (F.length(f) >= 2),
+        f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
 
 
@@ -83,7 +81,14 @@ def _convert(raw: Column, sql_type: str) -> Column:
     return raw.try_cast(sql_type)
 
 
-def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) -> DataFrame:
+def header_table(lines: DataFrame) -> DataFrame:
+    """``(file_name, header_fields)`` of every data file."""
+    return (lines.where(F.col("file_name").startswith(DATA_FILE_PREFIX) & (F.col("line_no") == 1))
+            .select("file_name", split_fields(strip_cr(F.col("line"))).alias("header_fields")))
+
+
+def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS,
+                headers: DataFrame | None = None) -> DataFrame:
     """Every line of an export with its role and, for data lines, its parse.
 
     Output columns: ``file_name``, ``line_no``, ``line`` (as stored),
@@ -93,18 +98,13 @@ def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS) ->
     one typed column per name in ``columns``, null where the file lacks it.
     An empty field is null; ``NaN`` is a float NaN; text is kept exactly.
 
-    Headers are joined to their lines by file name; the header table has one
-    row per data file and is broadcast when its size allows.
+    Headers are joined to their lines by file name. ``headers`` may give them
+    as ``(file_name, header_fields)``; else they are taken from ``lines``.
     """
     text = strip_cr(F.col("line"))
     is_data = F.col("file_name").startswith(DATA_FILE_PREFIX)
     base = lines.select("file_name", "line_no", "line", text.alias("text"), is_data.alias("is_data"))
-    headers = (base.where(F.col("is_data") & (F.col("line_no") == 1))
-               .select("file_name", split_fields(F.col("text")).alias("header_fields")))
-    n_files = headers.count()
-    if n_files <= BROADCAST_FILES:
-        headers = F.broadcast(headers)
-    joined = base.join(headers, "file_name", "left")
+    joined = base.join(header_table(lines) if headers is None else headers, "file_name", "left")
     kind = (F.when(~F.col("is_data"), F.lit("other"))
             .when(F.col("line_no") == 1, F.lit("header"))
             .when(F.col("text") == "", F.lit("empty"))

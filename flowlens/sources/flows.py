@@ -35,9 +35,7 @@ def schema_report(tables: dict[str, DataFrame]) -> DataFrame:
             if any(name == n for n, _ in FLOW_COLUMNS):
                 continue
             if name in OPTIONAL_COLUMNS:
-                status = "optional" if got == OPTIONAL_COLUMNS[name] else "wrong_type"
-                rows.append((table, name, OPTIONAL_COLUMNS[name] if status == "wrong_type" else None,
-                             got, status))
+                rows.append((table, name, None, got, "optional"))
             else:
                 rows.append((table, name, None, got, "extra"))
     return small_frame(spark, 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.schema import FEATURE_TOPIC, RECORD_COLUMNS, ddl
+from flowlens.tables import stream_path
 
 RECORD_SCHEMA = ddl(RECORD_COLUMNS)
 
@@ -36,10 +37,6 @@ class TopicSource:
     topic: str = FEATURE_TOPIC
     starting_offsets: str = "earliest"
     options: dict[str, str] = field(default_factory=dict)
-    # Spread each micro-batch over at least this many tasks: Kafka splits
-    # its partitions without a shuffle; a few large record files are
-    # repartitioned.
-    min_partitions: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Records as a streaming DataFrame with the record columns."""
@@ -48,8 +45,6 @@ class TopicSource:
                       .option("kafka.bootstrap.servers", self.servers)
                       .option("subscribe", self.topic)
                       .option("startingOffsets", self.starting_offsets))
-            if self.min_partitions:
-                reader = reader.option("minPartitions", str(self.min_partitions))
             for k, v in self.options.items():
                 reader = reader.option(k, v)
             return reader.load().select(
@@ -61,10 +56,7 @@ class TopicSource:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        records = reader.parquet(self.folder)
-        if self.min_partitions:
-            records = records.repartition(self.min_partitions)
-        return records
+        return reader.parquet(self.folder)
 
     def batch(self, spark: SparkSession) -> DataFrame:
         """The records available now, as a batch DataFrame."""
@@ -78,12 +70,9 @@ class TopicSource:
                 .parquet(self.folder))
 
 
-def table_source(table_path: str, max_files_per_trigger: int | None = None,
-                 min_partitions: int | None = None) -> TopicSource:
-    """A source reading one stored record table (``<folder>/<name>.parquet``)."""
-    folder, _, name = table_path.rstrip("/").rpartition("/")
-    return TopicSource(kind="files", folder=folder or ".", glob=name,
-                       max_files_per_trigger=max_files_per_trigger, min_partitions=min_partitions)
+def table_source(table_path: str, max_files_per_trigger: int | None = None) -> TopicSource:
+    """A source reading a stored record table: one file, or a folder of files."""
+    return TopicSource(kind="files", folder=stream_path(table_path), max_files_per_trigger=max_files_per_trigger)
 
 
 @dataclass
@@ -107,15 +96,15 @@ class TopicSink:
             records.write.mode("errorifexists").parquet(self.folder)
 
     def publish_batch(self, messages: DataFrame, batch_id: int, value: str = "value") -> None:
-        """Publish one micro-batch; record files of the batch go to their own
-        folder, so a replayed batch is recognisable by its folder name."""
+        """Publish one micro-batch. Its record files have a folder of their own,
+        which a replay of the batch writes anew, so no message is there twice."""
         records = messages.select(F.lit(self.topic).alias("topic"),
                                   F.col(value).cast("binary").alias("value"))
         if self.kind == "kafka":
             (records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
              .option("topic", self.topic).save())
         else:
-            records.write.mode("append").parquet(f"{self.folder}/batch_id={batch_id}")
+            records.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
     def publish_stream(self, messages: DataFrame, checkpoint: str, value: str = "value"):
         """Start a streaming query that publishes each row's ``value``."""

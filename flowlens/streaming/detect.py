@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.messages import STATUS_OK, gate, zero_filled
 from flowlens.operators.model import Detector
 from flowlens.schema import NORMAL_CLASS
+from flowlens.streaming.sinks import ChangeLog
 
 DETECT_COLUMNS = ["topic_partition", "topic_offset", "event_ts", "flow_id", "status",
                   "predicted", "anomaly"]
@@ -92,3 +93,12 @@ def latest_verdicts(detected: DataFrame) -> DataFrame:
     return latest.select("flow_id", F.struct(
         "v.event_ts", "v.topic_partition", "v.topic_offset", "v.predicted",
         (F.col("v.predicted") != F.lit(NORMAL_CLASS)).alias("anomaly")).alias("v"))
+
+
+class VerdictTable(ChangeLog):
+    """The latest verdict of every flow. Each batch adds the latest of its own
+    verdicts; no state is kept between batches, and late or repeated messages
+    change nothing that is newer."""
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        super().append(latest_verdicts(batch), batch_id)

@@ -1,5 +1,5 @@
-"""Publishing a CSV export folder as it fills: a file stream of part files,
-parsed and encoded exactly as the batch job does."""
+"""Publishing a CSV export as its lines arrive, parsed and encoded exactly as
+the batch job does."""
 
 from __future__ import annotations
 
@@ -10,15 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.operators.features import Vocabulary
 from flowlens.operators.messages import indicator_message, message_numeric_columns
 from flowlens.schema import BINARY_LABEL, KEY, LABEL
-from flowlens.sources.csv_export import (DATA_FILE_PREFIX, number_lines, parse_lines,
-                                         parsed_rows, present_columns, rejected_lines)
+from flowlens.sources.csv_export import (DATA_FILE_PREFIX, number_lines, parse_lines, parsed_rows,
+                                         present_columns, rejected_lines)
 from flowlens.sources.topic import TopicSink
 
 
 def export_file_stream(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of new part files in ``folder`` with their file and split."""
-    reader = spark.readStream.option("pathGlobFilter", f"{DATA_FILE_PREFIX}*")
+    reader = spark.readStream.option("pathGlobFilter", f"{DATA_FILE_PREFIX}*").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.text(folder).select(
@@ -27,38 +27,43 @@ def export_file_stream(spark: SparkSession, folder: str,
         F.col("_metadata.file_block_start").alias("block_start"))
 
 
+def line_messages(parsed: DataFrame, vocabulary: Vocabulary, carry: list[str] | None = None) -> DataFrame:
+    """One encoded message per parsed data line, with the numeric columns that
+    the header of its file names."""
+    rows = parsed.where((F.col("kind") == "data") & (F.col("status") == "ok"))
+    numeric = [c for c in message_numeric_columns(parsed_rows(parsed), (KEY, BINARY_LABEL, "line_no"))
+               if c != LABEL]
+    return indicator_message(rows, vocabulary, KEY, numeric, present_columns=present_columns(numeric), carry=carry)
+
+
 class ExportPublisher:
-    """Parses each micro-batch of new part files, appends unparseable lines
-    to a quarantine table and the encoded messages to a message table, and
-    publishes the messages to the topic. Each file belongs to exactly one
-    micro-batch, so its header is always at hand; rows carry the batch id,
-    which makes a replayed batch recognisable."""
+    """Parses each micro-batch of lines, keeps unparseable ones in a quarantine
+    table and the encoded messages in a message table, and publishes the
+    messages to the topic.
+
+    Whatever a batch writes goes to a folder named for the batch, which a replay
+    after a failure writes anew. So each line is published once. The input is
+    either new part files, whose headers come with them, or stored lines
+    ``(file_name, line_no, line)`` with the ``headers`` of their files.
+    """
 
     def __init__(self, vocabulary: Vocabulary, sink: TopicSink, messages_path: str,
-                 quarantine_path: str):
+                 quarantine_path: str, headers: DataFrame | None = None):
         self.vocabulary = vocabulary
         self.sink = sink
         self.messages_path = messages_path
         self.quarantine_path = quarantine_path
+        self.headers = headers
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch.withColumn("rid", F.monotonically_increasing_id()))
-        parsed = parse_lines(lines).persist()
+        lines = batch if "line_no" in batch.columns else number_lines(
+            batch.withColumn("rid", F.monotonically_increasing_id()))
+        parsed = parse_lines(lines, headers=self.headers).persist()
         try:
-            tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-            rejected_lines(parsed).select("*", tag).write.mode("append").parquet(
-                self.quarantine_path)
-            rows = parsed.where((F.col("kind") == "data") & (F.col("status") == "ok"))
-            numeric = [c for c in message_numeric_columns(parsed_rows(parsed),
-                                                          (KEY, BINARY_LABEL, "line_no"))
-                       if c != LABEL]
-            messages = indicator_message(rows, self.vocabulary, KEY, numeric,
-                                         present_columns=present_columns(numeric),
-                                         carry=["file_name", "line_no"])
-            messages.select("*", tag).write.mode("append").parquet(self.messages_path)
-            written = batch.sparkSession.read.parquet(self.messages_path).where(
-                F.col("batch_id") == batch_id)
-            self.sink.publish_batch(written, batch_id)
+            rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
+            written = f"{self.messages_path}/batch_id={batch_id}"
+            line_messages(parsed, self.vocabulary, ["file_name", "line_no"]).write.mode("overwrite").parquet(written)
+            self.sink.publish_batch(batch.sparkSession.read.parquet(written), batch_id)
         finally:
             parsed.unpersist()
 

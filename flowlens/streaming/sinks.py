@@ -12,15 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 def start_table(stream: DataFrame, path: str, checkpoint: str,
                 partition_by: list[str] | None = None, available_now: bool = True,
-                max_batches_hint: int | None = None) -> StreamingQuery:
+                every: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table. The file sink records committed
     files in its own log, so a restart from ``checkpoint`` writes each row
-    once and readers never see a half-written batch."""
+    once and readers never see a half-written batch. ``every`` starts a batch
+    at that interval instead of one after the other until nothing is left."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if available_now:
+    if every:
+        writer = writer.trigger(processingTime=every)
+    elif available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
@@ -35,22 +38,45 @@ def run_to_table(stream: DataFrame, path: str, checkpoint: str,
     return stream.sparkSession.read.parquet(path)
 
 
+def take_messages(stream: DataFrame, limit: int, transform, path: str, checkpoint: str) -> DataFrame:
+    """Write ``transform`` of the first ``limit`` rows of a stream, then stop it.
+
+    Batches are taken until the limit is reached; input that arrives later is
+    never read, so this ends on a live topic too as soon as enough has come.
+    """
+    left = limit
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        nonlocal left
+        if left > 0:
+            target = f"{path}/batch_id={batch_id}"
+            transform(batch.limit(left)).write.mode("overwrite").parquet(target)
+            left -= batch.sparkSession.read.parquet(target).count()
+
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(take)
+             .trigger(availableNow=True).start())
+    while left > 0 and not query.awaitTermination(1):
+        pass
+    query.stop()
+    return stream.sparkSession.read.parquet(path).drop("batch_id")
+
+
 @dataclass
 class ChangeLog:
-    """An updated result kept as an append-only log of changed rows.
+    """An updated result kept as a log of changed rows.
 
-    Each micro-batch appends its changed rows with the batch id; the current
-    result is the row of each key from the latest batch. A batch replayed
-    after a failure appends the same rows again, which changes nothing, so
-    the result is exactly-once without deleting or rewriting files.
+    Each micro-batch writes its changed rows to a folder named for the batch;
+    a batch replayed after a failure writes its folder anew. The current result
+    is the row of each key with the largest ``newest``: by default that of the
+    latest batch.
     """
 
     path: str
     keys: list[str]
+    newest: str = "batch_id"
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "append").parquet(self.path)
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
     def start(self, stream: DataFrame, checkpoint: str, output_mode: str = "update",
               available_now: bool = True) -> StreamingQuery:
@@ -73,5 +99,5 @@ class ChangeLog:
         log = spark.read.parquet(self.path)
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = log.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("batch_id")).alias("row"))
+            F.max_by(F.struct(*values), F.col(self.newest)).alias("row"))
         return latest.select(*self.keys, *[F.col("row")[c].alias(c) for c in values])

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowlens.functions.columns import spread
 from flowlens.session import Workspace
 
 
+def stream_path(path: str) -> str:
+    """``path`` in a form that a file stream accepts for one file as well as for
+    a folder of files. A stream takes a plain path for a folder; a pattern that
+    fits this name alone stands for either."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 class FlowTables:
     """The flow tables of one dataset folder and its work area.
 
@@ -25,9 +32,8 @@ class FlowTables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The stored table, spread over the cores when its scan has fewer
-        partitions than the cluster (see ``spread``)."""
-        return spread(self.spark.read.parquet(self.path(name)))
+        """The stored table: one file or a folder of files."""
+        return self.spark.read.parquet(self.path(name))
 
     @property
     def workspace(self) -> Workspace:

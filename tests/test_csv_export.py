@@ -12,6 +12,13 @@ def test_split_fields_quoting(spark):
     assert got == [["a", "b,c", 'd"e', "", ""], ["", "x"], ["x", 'ab"c', "d"], ["q"], ["a", "", ""]]
 
 
+def test_long_and_odd_quoted_fields(spark):
+    long = 'x,' * 100_000
+    df = spark.createDataFrame([(f'a,"{long}",b',), ('"' + '""' * 50_000 + '",c',), ('"a\u2028b",c',), ("a,b\r\r",)], "line string")
+    got = [r.f for r in df.select(X.split_fields(X.strip_cr(F.col("line"))).alias("f")).collect()]
+    assert got == [["a", long, "b"], ['"' * 50_000, "c"], ["a\u2028b", "c"], ["a", "b\r"]]
+
+
 def _lines(spark):
     # A small export made up for the test: reordered headers, a missing
     # column, a carriage return, bad lines and a file that is not data.

@@ -27,6 +27,15 @@ def test_gate_statuses(spark):
     assert out[12].flow_id == 42 and out[3].feature_values is None
 
 
+def test_only_one_whole_object_is_accepted(spark):
+    # Bodies deliberately malformed for the test, but for the last two.
+    bodies = [b'{"a": 1} {"a": 1}', b'{"a": 1}xx}', b'{"a": 1}],[{"a": 1}', b'{"a": 1}}{"b":{}', b'{"a": 1}, {"a": 1}',
+              b'{"a": 1},"w":{"a": 1}', b'{"a": 0, "a": 1}', b' {"a": 1}\n']
+    out = gate(_records(spark, bodies), ["a"]).orderBy("topic_offset").collect()
+    assert [r.status for r in out] == ["malformed"] * 6 + ["ok"] * 2
+    assert out[6].feature_values == [1.0]
+
+
 def test_decode_numbers(spark):
     bodies = [b'{"id": 5, "dur": 1.5, "spkts": 3, "sttl": 2.5, "proto_x": 1}',
               b'{"id": "5", "dur": "1.5", "spkts": 3.0, "p": 1}', b'[]']

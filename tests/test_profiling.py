@@ -26,7 +26,7 @@ def test_exact_order_statistics_match_sorting(spark):
     ordered = sorted(values)
     ranks = [0, 1, 17, 2500, 2999, 3000, 4999, 5519]
     got = P.exact_order_statistics(df, {"x": ranks}, {"x": (ordered[0], ordered[-1], len(values))},
-                                   bins=16, collect_limit=50)
+                                   bins=16)
     assert {r: got[("x", r)] for r in ranks} == {r: ordered[r] for r in ranks}
 
 
@@ -72,3 +72,17 @@ def test_approx_cardinality_is_close(spark):
     df = spark.createDataFrame([(f"10.0.{i // 256}.{i % 256}",) for i in range(5000)], "ip string")
     r = P.approx_cardinality(df, ["ip"], "t").first()
     assert abs(r.approx_distinct - 5000) <= 250
+
+
+def test_quartiles_of_large_negative_and_tied_values(spark):
+    values = [-1e300, -5e9, -5e9, -4e9, -1.0, 0.0, 1e-300, 2.0, 3e15, 3e15 + 1, 1e300]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    found = P.exact_order_statistics(df, {"x": list(range(len(values)))}, {"x": (min(values), max(values), len(values))}, bins=4)
+    assert [found[("x", i)] for i in range(len(values))] == sorted(values)
+
+
+def test_histogram_counts_agree_with_the_edges(spark):
+    df = spark.createDataFrame([(float(v),) for v in range(45)], "x double")
+    rows = P.histograms(df, ["x"]).orderBy("bin").collect()
+    for r in rows:
+        assert r["count"] == sum(r.lower <= v < r.upper or (r.bin == 20 and v == 44) for v in range(45))

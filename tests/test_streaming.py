@@ -1,3 +1,4 @@
+import datetime
 import time
 
 import pytest
@@ -6,9 +7,9 @@ from pyspark.sql import functions as F
 from flowlens.operators.features import Vocabulary
 from flowlens.operators.messages import indicator_message
 from flowlens.operators.model import train_detector
-from flowlens.sources.topic import TopicSource
+from flowlens.sources.topic import TopicSink, TopicSource, table_source
 from flowlens.streaming import detect as ops
-from flowlens.streaming.sinks import ChangeLog, run_to_table, start_table
+from flowlens.streaming.sinks import ChangeLog, run_to_table, start_table, take_messages
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +75,48 @@ def test_restart_adds_no_duplicates(spark, detector, tmp_path):
     assert out.select("topic_partition", "topic_offset").distinct().count() == records.count()
 
 
-def test_stream_limit_holds_across_batches(spark, detector, tmp_path):
+def test_taking_messages_leaves_later_files_unread(spark, detector, tmp_path):
     folder = str(tmp_path / "records")
     _stage(spark, detector, folder)
-    capped = _source(folder).stream(spark).limit(7).select("topic_partition", "topic_offset")
-    out = run_to_table(capped, str(tmp_path / "out"), str(tmp_path / "ck"))
-    assert out.count() == 7 and out.distinct().count() == 7
+    # The last file is deliberately broken: reading it would fail the stream.
+    (tmp_path / "records" / "p9").mkdir()
+    (tmp_path / "records" / "p9" / "z.parquet").write_bytes(b"not a table")
+    out = take_messages(_source(folder).stream(spark), 15, lambda r: r.select("topic_partition", "topic_offset"),
+                        str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert out.count() == 15 and out.distinct().count() == 15
+
+
+def test_a_table_may_be_one_file_or_a_folder(spark, detector, tmp_path):
+    records = _stage(spark, detector, str(tmp_path / "records"))
+    one, many = tmp_path / "one.parquet", tmp_path / "many.parquet"
+    records.coalesce(1).write.parquet(str(tmp_path / "single"))
+    next((tmp_path / "single").glob("part-*.parquet")).rename(one)
+    records.repartition(3).write.parquet(str(many))
+    counts = [run_to_table(table_source(str(path), 1).stream(spark), str(tmp_path / f"{path.name}-out"),
+                           str(tmp_path / f"{path.name}-ck")).count() for path in (one, many)]
+    assert counts == [records.count()] * 2
+
+
+def test_published_batches_can_be_replayed(spark, tmp_path):
+    sink = TopicSink(kind="files", folder=str(tmp_path / "topic"))
+    messages = spark.createDataFrame([("a",), ("b",)], "value string")
+    for batch_id in (0, 1, 1, 0):
+        sink.publish_batch(messages, batch_id)
+    assert spark.read.parquet(sink.folder).count() == 4
+
+
+def test_verdicts_keep_the_latest_message_whatever_the_order(spark, tmp_path):
+    verdict = "status string, flow_id long, event_ts timestamp, topic_partition int, topic_offset long, predicted string"
+    batch = lambda rows: spark.createDataFrame([("ok", *r) for r in rows], verdict)
+    t = lambda second: datetime.datetime(2026, 3, 2, 0, 0, second)
+    table = ops.VerdictTable(str(tmp_path / "verdicts"), ["flow_id"], "v")
+    table.append(batch([(1, t(5), 0, 7, "DoS"), (2, t(5), 1, 1, "Normal"), (1, t(4), 3, 9, "Worms")]), 0)
+    table.append(batch([(1, t(3), 0, 8, "Normal"), (2, t(5), 1, 4, "Generic"), (3, t(1), 0, 9, "Normal")]), 1)
+    once = sorted(table.current(spark).collect())
+    table.append(batch([(1, t(3), 0, 8, "Normal"), (2, t(5), 1, 4, "Generic"), (3, t(1), 0, 9, "Normal")]), 1)
+    assert sorted(table.current(spark).collect()) == once
+    assert [(r.flow_id, r.v.predicted, r.v.anomaly) for r in once] == [
+        (1, "DoS", True), (2, "Generic", True), (3, "Normal", False)]
 
 
 def test_change_log_keeps_latest_counts(spark, detector, tmp_path):
