@@ -13,8 +13,9 @@ they must share one of their rarest n-grams. The steps are
 1. distinct n-gram sets, each with its point and its rarest n-grams;
 2. every set is tried against the first set holding the same rare n-gram;
    pairs whose bound suffices are checked exactly, and linked sets are merged;
-3. where sets around such a first set are still apart, their R-tree finds
-   all other pairs that can be similar, which are checked too.
+3. where sets around such a first set are still apart, their R-tree finds the
+   pairs that can be similar. First every component tries its few most promising
+   pairs, which settles groups of near copies; then all pairs left are checked.
 
 A group of thousands of near copies is thus linked through its first member,
 and no list of all pairs is ever made.
@@ -45,6 +46,8 @@ CELLS = 1 << 20
 #: Points in a leaf of the R-tree, and pairs of points compared at once.
 LEAF = 16
 PAIRS = 50_000
+#: Pairs that a component tries before all others.
+PROMISING = 3
 #: Sets of one neighbourhood joined in one piece; larger ones are cut in blocks.
 BLOCK = 2048
 
@@ -178,7 +181,16 @@ def _later_in_group(start: np.ndarray, count: np.ndarray) -> Iterator[tuple[np.n
         yield i, i + 1 + ranges(later[low:high])
 
 
-def _tree_join(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _promising(root: np.ndarray, a: np.ndarray, b: np.ndarray, likeness: np.ndarray) -> np.ndarray:
+    """Indices of the PROMISING most alike pairs of every component."""
+    owner, pair = np.concatenate([root[a], root[b]]), np.tile(np.arange(len(a)), 2)
+    order = np.lexsort((-likeness[pair], owner))
+    owner, pair = owner[order], pair[order]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner, side="left")
+    return np.unique(pair[rank < PROMISING])
+
+
+def _tree_join(batches: Iterable[pa.RecordBatch], percent: int, every: bool) -> Iterator[pa.RecordBatch]:
     """Pairs of one neighbourhood, in different components, that can be similar.
 
     Points are packed into leaves by component and size. A pair of leaves is
@@ -209,6 +221,8 @@ def _tree_join(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.R
             fits &= (lone[i] == -1) | (lone[i] != lone[j])
             chosen.append((i[fits], j[fits]))
         i, j = (np.concatenate(x) for x in zip(*chosen))
+        pairs = np.zeros((2, 0), dtype=np.int64)
+        alike = np.zeros(0)
         for at in range(0, len(i), PAIRS // LEAF ** 2 + 1):
             x, y = i[at:at + PAIRS // LEAF ** 2 + 1], j[at:at + PAIRS // LEAF ** 2 + 1]
             width_x, width_y = leaf_end[x] - leaf[x], leaf_end[y] - leaf[y]
@@ -218,9 +232,15 @@ def _tree_join(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.R
             keep = (a < b) & (root[a] != root[b]) & ((own[a] != own[b]) | (block_a[a] == block_b[a]))
             a, b = a[keep], b[keep]
             fits = _can_share(point[a], point[b], size[a], size[b], percent)
-            a, b = node[a[fits]], node[b[fits]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))],
-                                             names=["a", "b"])
+            a, b = a[fits], b[fits]
+            pairs = np.hstack([pairs, [a, b]])
+            if not every:
+                shared = np.minimum(point[a], point[b]).sum(axis=1, dtype=np.int64)
+                alike = np.append(alike, shared / (size[a] + size[b] - shared))
+                best = _promising(root, *pairs, alike)
+                pairs, alike = pairs[:, best], alike[best]
+        a, b = node[pairs]
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
 
 def _check(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -237,6 +257,23 @@ def _check(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int,
         .mapInArrow(partial(_verified, percent=percent), "a long, b long, linked boolean"), "checked-pairs")
 
 
+def _apart(tried: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs around a common hub, in different components, that can be similar."""
+    members = (tried.select(F.col("b").alias("hub"), F.col("a").alias("node"))
+               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    # Pairs with the hub itself are done; members of one component need no more links.
+    spread = members.groupBy("hub").agg(F.count("*").alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1"))
+    spread = spread.where("r0 < r1").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    pieces = (members.join(spread, "hub").join(nodes.select("node", "size", "point"), "node")
+              .withColumn("own", F.expr("cast(pmod(hash(node), blocks) as int)"))
+              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+              .select("hub", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"),
+                      "own", "node", "root", "size", "point"))
+    keys = ["hub", "block_a", "block_b"]
+    return (pieces.repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(partial(_tree_join, percent=percent, every=every), "a long, b long").distinct())
+
+
 def _classified(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Doc and mark of every row, with the size of its set and its component."""
     spark = documents.sparkSession
@@ -267,25 +304,14 @@ def _classified(documents: DataFrame, words: int, percent: int) -> DataFrame:
     links = checked.where("linked").select("a", "b")
     roots = stored(components(links), "components")
 
-    members = (tried.select(F.col("b").alias("hub"), F.col("a").alias("node"))
-               .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    # Pairs with the hub itself are done; members of one component need no more links.
-    spread = members.groupBy("hub").agg(F.count("*").alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-    spread = spread.where("r0 < r1").select("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    pieces = (members.join(spread, "hub").join(points, "node")
-              .withColumn("own", F.expr("cast(pmod(hash(node), blocks) as int)"))
-              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("hub", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"),
-                      "own", "node", "root", "size", "point"))
-    keys = ["hub", "block_a", "block_b"]
-    rest = (pieces.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(partial(_tree_join, percent=percent), "a long, b long").distinct()
-            .join(checked, ["a", "b"], "left_anti"))
-    more = _check(stored(rest, "tree-pairs"), nodes, documents, words, percent).where("linked").select("a", "b")
-    joined = components(roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-                        .unionByName(more))
-
-    classes = nodes.select("high", "low", "node", "least_doc").join(joined, "node", "left")
+    for every in (False, True):
+        rest = _apart(tried, roots, nodes, percent, every).join(checked, ["a", "b"], "left_anti")
+        more = _check(stored(rest, "tree-pairs"), nodes, documents, words, percent)
+        checked = checked.unionByName(more)
+        known = roots.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = stored(components(known.unionByName(more.where("linked").select("a", "b"))), "components")
+
+    classes = nodes.select("high", "low", "node", "least_doc").join(roots, "node", "left")
     first = (classes.where("root is not null").groupBy("root").agg(F.min("least_doc").alias("component")))
     classes = stored(classes.join(first, "root", "left")
                      .select("high", "low", F.coalesce("component", "least_doc").alias("component")), "text-classes")
