@@ -13,6 +13,7 @@ from flowlens.tables import FlowTables
 
 DETECTOR = "detector"
 FOREST_AS_GIVEN = "forest_as_given"
+RETRAINED = "retrained"
 
 
 def tables(spark: SparkSession, data_dir: str) -> FlowTables:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.columns import numeric_columns, string_columns
+from flowlens.operators import drift
 from flowlens.operators import profiling as ops
 from flowlens.operators.metrics import best_possible_accuracy as accuracy_ceiling
 from flowlens.plans.cleaning import clean
@@ -120,3 +121,16 @@ def profile_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     run = t.workspace.fresh("runs", "profile")
     cleaned = clean(t, run)
     return profile(cleaned, run)
+
+
+def traffic_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing shares and drift of every category and measurement between the
+    training flows and the flows to be scored."""
+    t = tables(spark, data_dir)
+    old, new = t.train_flows(), t.test_flows()
+    run = t.workspace.fresh("runs", "drift")
+    texts = write_table(drift.value_counts(old, new, list(CATEGORICAL), "string"), f"{run}/texts")
+    numbers = write_table(drift.in_ranges(drift.value_counts(old, new, measurements(old), "double")), f"{run}/numbers")
+    found = drift.text_drift(texts).unionByName(drift.number_drift(numbers))
+    return drift.totals(texts).unionByName(drift.totals(numbers)).join(found, "column_name", "left").select(
+        "column_name", F.col("old_missing").alias("train_missing"), F.col("new_missing").alias("test_missing"), "drift")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.operators.incidents import incidents, slot_counts
 from flowlens.plans.common import tables, write_table
 from flowlens.plans.export import parse_export
 from flowlens.plans.training import detector, evaluate
@@ -46,6 +47,15 @@ def anomalies_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "srcip", "flows", "anomalies", (F.col("anomalies") / F.col("flows")).alias("anomaly_share"))
 
 
+def attack_incidents(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Flagged test flows grouped into incidents: a source's flows with no
+    pause of more than ``gap_minutes`` between them."""
+    flagged = scored_test_flows(spark, data_dir).where("anomaly").select(
+        KEY, "srcip", "dstip", "stime", "predicted")
+    run = tables(spark, data_dir).workspace.fresh("runs", "incidents")
+    return incidents(write_table(slot_counts(flagged, gap_minutes), f"{run}/slots"), gap_minutes)
+
+
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test flows the detector puts in each class."""
     scored = scored_test_flows(spark, data_dir)

@@ -18,6 +18,7 @@ from flowlens.operators.messages import STATUS_OK, decode, gate
 from flowlens.plans.common import catalog_vocabulary, tables, write_table
 from flowlens.plans.topic import DECODED_COLUMNS
 from flowlens.plans.training import detector
+from flowlens.session import path_exists
 from flowlens.sources.csv_export import header_table
 from flowlens.sources.topic import TopicSink, TopicSource, table_source
 from flowlens.streaming import detect as ops
@@ -49,6 +50,23 @@ def detect_stream(spark: SparkSession, data_dir: str, output: str | None = None,
     return out.select(*ops.DETECT_COLUMNS)
 
 
+def detect_arrivals(spark: SparkSession, data_dir: str, output: str, source: TopicSource) -> DataFrame:
+    """One run of scheduled detection: score what arrived since the last run,
+    add it to the table in ``output`` with the number of the run, and end.
+
+    A run that finds nothing new adds nothing, and rows of earlier runs stay
+    as they are. Returns the whole table.
+    """
+    t = tables(spark, data_dir)
+    path, checkpoint = _folders(t, "arrivals", output)
+    run = 1
+    if path_exists(spark, f"{path}/_spark_metadata"):
+        run += spark.read.schema("run int").parquet(path).agg(F.max("run")).first()[0] or 0
+    detected = ops.detect(source.stream(spark), detector(t), catalog_vocabulary(t).features)
+    columns = [*ops.DETECT_COLUMNS[:3], "run", *ops.DETECT_COLUMNS[3:]]
+    return run_to_table(detected.withColumn("run", F.lit(run)).select(*columns), path, checkpoint)
+
+
 def detect_stream_capped(spark: SparkSession, data_dir: str,
                          max_messages: int = DEFAULT_MAX_MESSAGES,
                          output: str | None = None, source: TopicSource | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from flowlens.operators.metrics import (classification_report as report_from,
                                         majority_confusion)
 from flowlens.operators.model import Detector, train_detector
 from flowlens.plans.cleaning import clean
-from flowlens.plans.common import (DETECTOR, FOREST_AS_GIVEN, catalog_vocabulary,
+from flowlens.plans.common import (DETECTOR, FOREST_AS_GIVEN, RETRAINED, catalog_vocabulary,
                                    input_tag, measurements, saved_detector,
                                    tables, write_table)
 from flowlens.plans.profiling import profile
@@ -206,3 +206,25 @@ def train_forest_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = Vocabulary.fit(train_side, CATEGORICAL)
     fitted = train_detector(train_side, vocab, LABEL, KEY, numeric_columns=measurements(df))
     return evaluate(fitted, test_side)
+
+
+def retrain_with_new_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of the current detector and of one retrained with the labelled
+    test flows added, on the same unseen flows.
+
+    The retrained detector learns from the cleaned training side and the new
+    flows' training side. It is saved under a name of its own, so the current
+    one stays in use until someone replaces it.
+    """
+    t = tables(spark, data_dir)
+    current = detector(t)
+    columns = [KEY, *CATEGORICAL, LABEL]
+    known, _ = _split(clean(t, t.workspace.fresh("runs", "retrain")))
+    added, unseen = _split(t.test_flows().where(F.col(LABEL).isNotNull()))
+    rows = known.select(columns).unionByName(added.select(columns))
+    retrained = train_detector(rows, Vocabulary.fit(rows, CATEGORICAL), LABEL, KEY)
+    retrained.save(spark, t.workspace.fresh("models", RETRAINED),
+                   input_tag(t, ["train_flows", "test_flows", "feature_catalog"]))
+    reports = [evaluate(model, unseen).select(F.lit(name).alias("model"), "*")
+               for name, model in (("current", current), ("retrained", retrained))]
+    return reports[0].unionByName(reports[1])
