@@ -88,3 +88,20 @@ def test_disguised_words_are_restored_and_scored(spark):
                                 "doc_id long, text string")
     got = {r.doc_id: r.score for r in score_toxicity(new, model).collect()}
     assert got[1] > 0.5 > max(got[3], got[4])
+
+
+def test_disguised_words_are_found_wherever_they_stand(spark):
+    # Insults and their spellings made up for the test.
+    bad = ["you are an idiot and a moron", "such a stupid idiot", "a moron and a loser", "what a stupid loser", "idiot loser moron"]
+    fine = ["you are a friend and a teacher", "such a lovely garden", "a river and a stone", "what a quiet morning", "paper table chair"]
+    df = spark.createDataFrame([(i, t + f" w{i}", int(t in bad)) for i, t in enumerate((bad + fine) * 8)],
+                               "doc_id long, text string, toxic int")
+    model = learn_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"), df)
+    gaps = " ".join
+    hidden = ["such a m o r o n", gaps("youareanidiot"), "m 0 r 0 n", "what a l 0 $ e r", "stu" + "u" * 60 + "pid",
+              gaps("youareafriendandateacher" + "moron" + "suchalovelygardenandariver"), "you.are.a.friend.and.a.teacher.and.a.m0r0n"]
+    plain = ["such a r i v e r", gaps("youareafriend"), "g a r d 3 n", gaps("youareafriendandateacher" + "suchalovelygardenandariver"),
+             "1 2 3 4 5 6", "a b"]
+    new = spark.createDataFrame(list(enumerate(hidden + plain)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_toxicity(new, model).collect()}
+    assert min(got[i] for i in range(len(hidden))) > 0.5 > max(got[i] for i in range(len(hidden), len(got)))
