@@ -13,7 +13,9 @@ alone, so equal windows choose equal positions:
    pair (rank of the first half, rank at the offset of one half), sorted again,
    and repeated exactly when an earlier window has the same pair.
 
-Ranks are 64-bit hashes; two windows count as equal when 96 bits agree.
+Ranks are 64-bit hashes. Many windows may begin in one passage and go on in
+different ways, so the second rank has 64 bits of its own: two windows count as
+equal when 128 bits agree.
 """
 
 from __future__ import annotations
@@ -31,9 +33,9 @@ from flowlens.llm.bytescan import (U64, SliceHasher, mix, ranges, signed, text_c
 from flowlens.llm.groups import whole_groups
 from flowlens.llm.stored import document_key, stored, text_mark
 
-#: One row per run of window starts. ``tail`` is the lower half of the rank;
+#: One row per run of window starts. ``tail`` is the second rank;
 #: ``settled`` marks runs already known to be repeated.
-_RUNS = "rank long, tail int, doc long, mark int, start int, more int, settled boolean"
+_RUNS = "rank long, tail long, doc long, mark int, start int, more int, settled boolean"
 _FOUND = "doc long, mark int, start int, more int, open boolean"
 _POSITION = U64((1 << 24) - 1)
 _SLICE = 1 << 23
@@ -123,7 +125,7 @@ def _sample(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Recor
             if found is None:
                 continue
             rank, around, row, low, more = found
-            parts.append((signed(rank), signed(around).astype(np.int32), doc[first + row],
+            parts.append((signed(rank), signed(around), doc[first + row],
                           mark[first + row], (low - offsets[row] + skipped).astype(np.int32),
                           more.astype(np.int32)))
         yield from _emit_runs(parts)
@@ -153,7 +155,7 @@ def _windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             at = start + offsets[row - first]
             hasher = SliceHasher(data)
             parts.append((signed(hasher(at, at + half)),
-                          signed(hasher(at + half, at + length)).astype(np.int32),
+                          signed(hasher(at + half, at + length)),
                           doc[row], mark[row], start.astype(np.int32),
                           np.zeros(len(start), dtype=np.int32)))
         yield from _emit_runs(parts)

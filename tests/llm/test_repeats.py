@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import numpy as np
+
+from flowlens.llm.bytescan import SliceHasher
 from flowlens.llm.repeats import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -47,3 +50,19 @@ def test_rows_stored_twice_keep_their_text_and_empty_tables_work(spark):
     got = sorted((r.doc_id or -1, r.n_removed) for r in remove_repeated_passages(df).collect())
     assert got == [(-1, 0), (1, 0), (1, 0), (2, 400)]
     assert remove_repeated_passages(df.limit(0)).count() == 0
+
+
+def test_continuations_alike_in_half_a_hash_are_kept(spark):
+    # Random letters made up for the test. All texts begin alike, and the ends
+    # of each pair agree in the lower 32 bits of their hashes.
+    letters = np.random.default_rng(3).integers(97, 123, 4_000_000).astype(np.uint8)
+    hashes = SliceHasher(letters).windows(10)[::10]
+    piece = lambda i: letters[10 * i:10 * i + 10].tobytes().decode()
+    lower = hashes.astype(np.uint32)
+    order = np.argsort(lower, kind="stable")
+    alike = np.flatnonzero(np.diff(lower[order].astype(np.int64)) == 0)
+    ends = {piece(i) for k in alike for i in order[k:k + 2]}
+    assert len(ends) > 4
+    rows = [(i, piece(np.argmin(hashes)) + end) for i, end in enumerate(sorted(ends))]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
+    assert [r.n_removed for r in remove_repeated_passages(df, 20).collect()] == [0] * len(rows)
