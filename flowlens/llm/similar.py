@@ -3,8 +3,9 @@
 The n-grams of a text are hashed into groups, and the counts by group make the
 text a point. The sum of the coordinate-wise minima of two points is never less
 than the number of n-grams that the texts share, and the same sum over two
-bounding boxes holds for all pairs between them. An R-tree over such points
-therefore loses no pair when it drops boxes whose sum is too small.
+bounding boxes holds for all pairs between them. An R-tree over such points, here
+a single level of leaves, therefore loses no pair when it drops boxes whose sum is
+too small.
 
 One tree over a whole corpus would prune little, for all prose looks alike in
 a few dozen counts. So points meet only where two texts can be similar at all:
