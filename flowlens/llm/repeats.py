@@ -1,8 +1,9 @@
 """Removing passages that occur earlier in the corpus.
 
 A suffix array by prefix doubling would sort one (position, rank) row for
-every byte. Hashes of sampled windows take its place. In every window of ``length`` bytes one position is chosen by the window's content
-alone, so equal windows choose equal positions:
+every byte. Hashes of sampled windows take its place. In every window of
+``length`` bytes one position is chosen by the window's content alone, so equal
+windows choose equal positions:
 
 1. Chosen positions are ranked by their first ``length // 2`` bytes. Spark
    sorts these ranks; a position with a unique rank has no repeated window and
