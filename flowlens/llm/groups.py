@@ -11,7 +11,8 @@ import pyarrow as pa
 TARGET_ROWS = 200_000
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str],
+                 target_rows: int = TARGET_ROWS) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by ``keys``.
 
     Only the rows of the group still open are carried over, so memory follows
@@ -24,7 +25,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator
             continue
         held.append(batch)
         rows += batch.num_rows
-        if rows < TARGET_ROWS:
+        if rows < target_rows:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         open_rows = np.ones(table.num_rows, dtype=bool)

@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.llm.alignment import align_tokens
+from flowlens.llm.fingerprints import fingerprint_components
 from flowlens.llm.labelled import fold
 from flowlens.llm.language import fit_language_model, identify_languages
 from flowlens.llm.licences import licences
+from flowlens.llm.manifest import fold as fold_witness
+from flowlens.llm.manifest import manifest, row_digest, siblings
 from flowlens.llm.overlap import contaminated_words
 from flowlens.llm.packing import pack_sequences
 from flowlens.llm.quality import learn_quality, score_quality
@@ -92,3 +96,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = _table(spark, data_dir, "documents"), fold(4) == 2
     model = fit_language_model(documents, documents.where(~held_out).select("doc_id", "lang"))
     return identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document."""
+    aligned, _ = align_tokens(_table(spark, data_dir, "documents"))
+    return aligned
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word fingerprints differ in at most 4 bits."""
+    return fingerprint_components(_table(spark, data_dir, "documents"), words=4, distance=4)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs of all documents, tried on a copy in which half of the documents
+    have lost their line feeds."""
+    documents = _table(spark, data_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = row_digest(*columns, F.translate("text", "\n", ""))
+    leaves = documents.select("doc_id", "source", row_digest(*columns, F.col("text")).alias("leaf"),
+                              F.when(fold(2) == 0, altered).alias("altered"))
+    proven = manifest(leaves, "source", ["doc_id"]).withColumn(
+        "folded_root", fold_witness(F.coalesce("altered", "leaf"), F.col("witness")))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("witness")), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
