@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -70,17 +71,19 @@ def overlaps(a: np.ndarray, b: np.ndarray, work: int = PIECE) -> tuple[np.ndarra
         mine, other = a[i:i_end], b[j:j_end]
         # Every end closes one overlap: of its token with the one that covers it
         # in the other list. A common end counts once, with the piece's ``a``.
-        cover = j + np.searchsorted(other, mine, side="left")
-        together = b[cover] == mine
-        cover_a = i + np.searchsorted(mine, other, side="right")
-        alone = np.ones(len(other), dtype=bool)
-        known = cover_a > 0
-        alone[known] = a[cover_a[known] - 1] != other[known]
-        place_a = np.concatenate([np.arange(i, i_end), cover_a[alone]])
-        place_b = np.concatenate([cover, np.arange(j, j_end)[alone]])
-        order = np.argsort(place_a + place_b, kind="stable")
-        parts.append((place_a[order], place_b[order],
-                      np.append(together, np.zeros(alone.sum(), dtype=bool))[order]))
+        covered = np.searchsorted(other, mine, side="left")
+        covers = i + np.searchsorted(mine, other, side="right")
+        alone = (covers == 0) | (a[covers - 1] != other)
+        earlier = np.append(0, np.cumsum(alone))
+        at = np.arange(len(mine)) + earlier[covered]
+        size = len(mine) + int(earlier[-1])
+        between = np.ones(size, dtype=bool)
+        between[at] = False
+        place_a, place_b, together = np.empty(size, np.int64), np.empty(size, np.int64), np.zeros(size, bool)
+        place_a[at], place_b[at] = np.arange(i, i_end), j + covered
+        place_a[between], place_b[between] = covers[alone], j + np.flatnonzero(alone)
+        together[at] = b[j + covered] == mine
+        parts.append((place_a, place_b, together))
     if not parts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     return tuple(np.concatenate(x) for x in zip(*parts))
@@ -104,10 +107,9 @@ def group_text(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b:
                decimal: _Decimal) -> bytes:
     """``a1,a2|b1;a3|b2,b3``: the ids of every group. ``ends_a`` and ``ends_b``
     hold the places of the groups' last tokens."""
-    group_a = np.searchsorted(ends_a, np.arange(len(ids_a)), side="left")
-    group_b = np.searchsorted(ends_b, np.arange(len(ids_b)), side="left")
-    place_a = np.arange(len(ids_a)) + np.append(0, ends_b + 1)[group_a]
-    place_b = np.arange(len(ids_b)) + (ends_a + 1)[group_b]
+    before_a = np.append(0, ends_b[:-1] + 1)
+    place_a = np.arange(len(ids_a)) + np.repeat(before_a, np.diff(ends_a, prepend=-1))
+    place_b = np.arange(len(ids_b)) + np.repeat(ends_a + 1, np.diff(ends_b, prepend=-1))
     ids = np.zeros(len(ids_a) + len(ids_b), dtype=np.int64)
     after = np.full(len(ids), ord(","), dtype=np.uint8)
     ids[place_a], ids[place_b] = ids_a, ids_b
@@ -139,7 +141,8 @@ class _Block:
     def batch(self, id_type: pa.DataType) -> pa.RecordBatch:
         """All rows; the first also carries the block's different pairs."""
         lengths = [len(x) for x in self.links]
-        pairs, index, counts = np.unique(np.concatenate(self.links), return_inverse=True, return_counts=True)
+        index, pairs = pd.factorize(np.concatenate(self.links))
+        counts = np.bincount(index, minlength=len(pairs))
         index = index.astype("<u4")
         edges = np.cumsum([0, *lengths])
         listed = pa.StructArray.from_arrays(

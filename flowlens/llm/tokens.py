@@ -1,13 +1,15 @@
-"""Token ids of texts, through a cache of the words seen so far.
+"""Token ids of texts.
 
-Both kinds of vocabulary here cut a text into words first and never merge tokens
-across them. So the tokenizer library is asked once for each different word, and
-the ids of a text are those of its words, one after the other.
+Byte-level vocabularies cut a text into words first and never merge tokens across
+them. So their model is asked once for each different word, and the ids of a text
+are those of its words, one after the other. Pieces never span a space either,
+which lets very long texts be encoded in parts.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
@@ -19,8 +21,8 @@ import tokenizers
 
 #: Words that a process remembers before it starts afresh.
 REMEMBERED = 400_000
-#: Words of a text handled at once.
-WORDS_AT_ONCE = 200_000
+#: Characters of a text encoded at once, and words held at once.
+LONG, WORDS_AT_ONCE = 1 << 20, 200_000
 
 
 @lru_cache(maxsize=200_000)
@@ -29,99 +31,92 @@ def _lately_assigned(char: str) -> bool:
     return unicodedata.category(char)[0] in "LN" and unicodedata.ucd_3_2_0.category(char) == "Cn"
 
 
-class _Words:
-    """Ids of words as little-endian unsigned 32-bit numbers.
+def _slices(pattern: regex.Pattern, text: str) -> Iterator[list[str]]:
+    """The words of a text, in lists of bounded length."""
+    if len(text) <= LONG:
+        yield pattern.findall(text)
+        return
+    found = (match.group() for match in pattern.finditer(text))
+    while words := list(islice(found, WORDS_AT_ONCE)):
+        yield words
 
-    ``token_bytes`` says what each id stands for. A text that its tokens don't
-    spell has no ids.
-    """
 
-    pattern: regex.Pattern
-    token_bytes: list[bytes]
+class ByteLevel:
+    """A byte-level vocabulary of the ``tokenizers`` library.
 
-    def __init__(self):
-        self.known: dict[str, bytes | None] = {}
-        self.lengths = np.array([len(token) for token in self.token_bytes], dtype=np.int64)
+    ``lengths`` holds the bytes of every token. Special tokens in a text are
+    ordinary text.
+    """
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        raise NotImplementedError
+    pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+                            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-    def _spelled(self, word: str, ids: list[int]) -> bytes | None:
-        right = b"".join([self.token_bytes[i] for i in ids]) == word.encode()
-        return np.array(ids, dtype="<u4").tobytes() if right else None
+    def __init__(self, path: str):
+        self.library = tokenizers.Tokenizer.from_file(path)
+        self.library.encode_special_tokens = True
+        self.model = self.library.model
+        # The vocabulary writes a byte as one character: printable Latin-1 as it
+        # is, and the other bytes in order as the characters from U+0100 on.
+        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        self.written = {b: 0x100 + k for k, b in enumerate(sorted(set(range(256)) - set(shown)))}
+        size = self.library.get_vocab_size()
+        self.tokens = [self.library.id_to_token(i) for i in range(size)]
+        self.lengths = np.array(list(map(len, self.tokens)), dtype=np.int64)
+        self.known: dict[str, bytes] = {}
 
-    def _slices(self, text: str) -> Iterator[list[str]]:
-        if len(text) <= WORDS_AT_ONCE:
-            yield self.pattern.findall(text)
-            return
-        found = (match.group() for match in self.pattern.finditer(text))
-        while words := list(islice(found, WORDS_AT_ONCE)):
-            yield words
+    def _word(self, word: str) -> bytes:
+        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.written))
+        return array("I", [token.id for token in tokens]).tobytes()
 
     def ids(self, text: str) -> np.ndarray | None:
         """Ids of a text, or None if its tokens don't spell it."""
         parts = []
-        for words in self._slices(text):
+        for words in _slices(self.pattern, text):
             if len(self.known) > REMEMBERED:
                 self.known = {}
-            new = list(set(words).difference(self.known))
+            new = set(words).difference(self.known)
             if new:
-                if any(map(_lately_assigned, set("".join(new)))):
-                    whole = self._spelled(text, self.encode([text])[0])
-                    return None if whole is None else np.frombuffer(whole, dtype="<u4")
-                self.known.update(zip(new, map(self._spelled, new, self.encode(new))))
-            found = list(map(self.known.__getitem__, words))
-            if None in found:
-                return None
-            parts.append(b"".join(found))
-        return np.frombuffer(b"".join(parts), dtype="<u4")
-
-
-class ByteLevel(_Words):
-    """A byte-level vocabulary of the ``tokenizers`` library. Its special tokens
-    are ordinary text here."""
+                if not text.isascii() and any(map(_lately_assigned, set("".join(new)))):
+                    parts = [array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()]
+                    break
+                self.known.update((word, self._word(word)) for word in new)
+            parts.append(b"".join(map(self.known.__getitem__, words)))
+        ids = np.frombuffer(b"".join(parts), dtype=np.uint32)
+        # Every token is a part of its word, so only a missing byte could differ.
+        return ids if self.lengths[ids].sum() == len(text.encode()) else None
 
-    pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-                            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-    def __init__(self, path: str):
-        self.library = tokenizers.Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
-        # Printable Latin-1 characters stand for themselves, and the characters
-        # from U+0100 on for the other bytes in order.
-        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        byte_of = {chr(b): b for b in shown}
-        byte_of |= {chr(0x100 + k): b for k, b in enumerate(sorted(set(range(256)) - set(shown)))}
-        special = {i: token.content for i, token in self.library.get_added_tokens_decoder().items()}
-        self.token_bytes = [
-            special[i].encode() if i in special else bytes(map(byte_of.__getitem__, self.library.id_to_token(i)))
-            for i in range(self.library.get_vocab_size())]
-        super().__init__()
-
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
-
-
-class Pieces(_Words):
+class Pieces:
     """A ``sentencepiece`` vocabulary with byte fallback, whose tokens spell a
-    space and the text."""
+    space and the text. ``lengths`` holds the bytes of every token."""
 
     pattern = regex.compile(r" +[^ \n]*|[^ \n]+|\n")
 
     def __init__(self, path: str):
         self.library = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.token_bytes = [
+        self.tokens = [
             bytes([int(piece[3:5], 16)]) if self.library.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.library.id_to_piece, range(self.library.get_piece_size())))]
+        self.lengths = np.array(list(map(len, self.tokens)), dtype=np.int64)
         # The library puts a space before a text; a line feed in between keeps it apart.
         self.before = len(self.library.encode("\n"))
-        super().__init__()
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [ids[self.before:] for ids in self.library.encode(["\n" + word for word in words], num_threads=1)]
+    def ids(self, text: str) -> np.ndarray | None:
+        """Ids of a text that begins with a space, or None if they don't spell it."""
+        if len(text) <= LONG:
+            parts = [(text, self.library.encode(text[1:], num_threads=1))]
+        else:
+            joined = ("".join(words) for words in _slices(self.pattern, text))
+            parts = ((part, self.library.encode("\n" + part, num_threads=1)[self.before:]) for part in joined)
+        found = []
+        for part, ids in parts:
+            if b"".join(map(self.tokens.__getitem__, ids)) != part.encode():
+                return None
+            found.append(array("I", ids).tobytes())
+        return np.frombuffer(b"".join(found), dtype=np.uint32)
 
 
 @lru_cache(maxsize=4)
-def load_vocabulary(path: str) -> _Words:
+def load_vocabulary(path: str) -> ByteLevel | Pieces:
     """The vocabulary of a file, loaded once in every process."""
     return ByteLevel(path) if path.endswith(".json") else Pieces(path)
