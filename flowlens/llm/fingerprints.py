@@ -113,13 +113,14 @@ def strip_masks(fingerprints: int, distance: int) -> list[int]:
     """Masks of the grids, as signed 64-bit numbers.
 
     Their number balances the rows that meet in the grids against the expected
-    comparisons, of which about fifty cost as much as a row.
+    comparisons, of which about fifty cost as much as a row. At least two strips
+    name a cell, as one alone would leave few cells.
     """
     def work(strips: int) -> float:
         told = SEGMENTS * SEGMENT_BITS * (strips - distance) / strips
         return comb(strips, distance) * (1 + 2 ** (log2(fingerprints + 1) - told) / 50)
 
-    strips = min(range(distance + 1, SEGMENTS), key=work)
+    strips = min(range(distance + 2, SEGMENTS), key=work)
     edges = [2 * (SEGMENTS * k // strips) for k in range(strips + 1)]
     strip = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
     masks = [sum(chosen) for chosen in combinations(strip, strips - distance)]
