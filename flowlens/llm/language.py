@@ -151,8 +151,10 @@ class LanguageModel:
         return language, sure
 
 
-def fit_language_model(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> LanguageModel:
-    """Learn from at most ``limit`` documents named in ``labels (doc_id, lang)``."""
+def fit_language_model(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> LanguageModel | None:
+    """Learn from at most ``limit`` documents named in ``labels (doc_id, lang)``.
+
+    None if there are none."""
     sample = labelled_sample(documents, labels, "lang", limit).mapInArrow(
         _vectors, "label string, cells binary, shares binary").toArrow()
     label = np.array(sample["label"].to_pylist(), dtype=object)
@@ -162,7 +164,7 @@ def fit_language_model(documents: DataFrame, labels: DataFrame, limit: int = SAM
         row[np.frombuffer(cells.as_py(), dtype=np.uint16)] = np.frombuffer(shares.as_py(), dtype=np.float32) * scale
     languages = sorted(set(label))
     if not languages:
-        raise ValueError("no labelled document to learn languages from")
+        return None
     families = sorted({_FAMILY.get(code, code) for code in languages})
     members = [[c for c in languages if _FAMILY.get(c, c) == f] for f in families]
     machines = []
@@ -188,12 +190,15 @@ def _predict(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatc
                  pa.array(np.where(written, score, 0.0))], names=["doc_id", "lang_pred", "score"])
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row.
 
     ``score`` (0 to 1) is the belief in family and language. A null text or one
-    without a letter is ``und`` with score 0. Each row is judged alone.
+    without a letter is ``und`` with score 0, and so is every text without a
+    model. Each row is judged alone.
     """
+    if model is None:
+        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return (documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("written"))

@@ -10,19 +10,19 @@ the work grows with the number of places and not with the window.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 
+from flowlens.llm.tokens import ByteLevel, load_vocabulary
+
 #: Cost of a cut, as the share of a sequence that could be padding instead.
 SENTENCE_CUT, WORD_CUT = 0.002, 0.02
 #: A place to cut is offered at least every so many tokens.
@@ -30,29 +30,23 @@ STRIDE = 128
 #: Tokens cut at once.
 BLOCK = 1 << 19
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The byte-pair encoding of a rank file, and which ids end a sentence."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    coding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                               special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
-    ends = np.zeros(max(ranks.values()) + 2, dtype=bool)
-    for token, rank in ranks.items():
-        ends[rank] = b"\n" in token or token.rstrip(b"\"')")[-1:] in (b".", b"!", b"?")
-    return coding, ends
+def sentence_ends(vocabulary: ByteLevel) -> np.ndarray:
+    """Which ids end a sentence or a line."""
+    line_feed = chr(vocabulary.written[10])
+    return np.array([line_feed in token or token.rstrip("\"')")[-1:] in (".", "!", "?") for token in vocabulary.tokens])
 
 
-def tokenize(text: str, coding: tiktoken.Encoding) -> list[int]:
+def tokenize(text: str, vocabulary: ByteLevel) -> np.ndarray:
     """Ids of a text; the end-of-text mark in a text is one special token."""
-    if END_OF_TEXT in text:
-        return coding.encode(text, allowed_special="all")
-    return coding.encode_ordinary(text)
+    first, *others = text.split(END_OF_TEXT)
+    parts = [vocabulary.ids(first)]
+    for part in others:
+        parts += [[vocabulary.library.token_to_id(END_OF_TEXT)], vocabulary.ids(part)]
+    return np.concatenate(parts)
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, capacity: int) -> list[int]:
@@ -142,29 +136,29 @@ class _Stream:
         return batch
 
 
-def _pack(batches: Iterable[pa.RecordBatch], ranks_file: str, capacity: int, end_id: int,
+def _pack(batches: Iterable[pa.RecordBatch], vocabulary_file: str, capacity: int, end_id: int,
           id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-    coding, ends = load_tokenizer(ranks_file)
-    stream = _Stream(capacity, ends, TaskContext.get().partitionId() << 36)
+    vocabulary = load_vocabulary(vocabulary_file)
+    stream = _Stream(capacity, sentence_ends(vocabulary), TaskContext.get().partitionId() << 36)
 
     def typed(batch):
         return batch.set_column(0, "doc_id", batch.column(0).cast(id_type))
 
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            stream.add(doc_id, np.array([*tokenize(text.as_py() or "", coding), end_id], dtype=np.int64))
+            stream.add(doc_id, np.append(tokenize(text.as_py() or "", vocabulary), end_id).astype(np.int64))
             if stream.size >= BLOCK:
                 yield typed(stream.cut(last=False))
     if stream.size:
         yield typed(stream.cut(last=True))
 
 
-def pack_sequences(documents: DataFrame, ranks_file: str | None = None, capacity: int = 2048,
+def pack_sequences(documents: DataFrame, vocabulary_file: str | None = None, capacity: int = 2048,
                    end_id: int = 1) -> DataFrame:
     """Cut all documents, in their stored order, into sequences of ``capacity``.
 
-    ``ranks_file`` holds a byte-pair vocabulary as ranks; it defaults to
-    ``byte_bpe_50k.tiktoken`` in the folder named by TOKENIZER_DIR and must be
+    ``vocabulary_file`` holds a byte-level vocabulary; it defaults to
+    ``byte_bpe_50k.json`` in the folder named by TOKENIZER_DIR and must be
     readable on every executor. Each document's ids are followed by ``end_id``.
 
     Returns one row per piece of a document: doc_id, ``start`` (its document's
@@ -176,8 +170,8 @@ def pack_sequences(documents: DataFrame, ranks_file: str | None = None, capacity
     A null or empty text is just ``end_id``. Repeated rows are packed like any
     others. An empty table gives an empty result.
     """
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary_file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     field = documents.schema["doc_id"].dataType
     return documents.select("doc_id", "text").mapInArrow(
-        partial(_pack, ranks_file=ranks_file, capacity=capacity, end_id=end_id, id_type=to_arrow_type(field)),
+        partial(_pack, vocabulary_file=vocabulary_file, capacity=capacity, end_id=end_id, id_type=to_arrow_type(field)),
         f"doc_id {field.simpleString()}, {_PIECES}")

@@ -188,12 +188,14 @@ def _sampled_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> LineModel:
-    """Fit to at most ``limit`` documents named in ``labels (doc_id, quality)``."""
+    """Fit to at most ``limit`` documents named in ``labels (doc_id, quality)``.
+
+    Without any, every text scores one half."""
     sample = labelled_sample(documents, labels, "quality", limit).mapInArrow(
         _sampled_lines, "label int, lines binary").toArrow()
     lines = [np.frombuffer(x, dtype=np.float32).reshape(-1, N_FEATURES) for x in sample["lines"].to_pylist()]
     if not lines:
-        raise ValueError("no labelled document to learn quality from")
+        return LineModel(np.zeros(N_FEATURES), np.zeros((2, 2)), 0.5)
     bounds = np.concatenate([[0], np.cumsum([len(x) for x in lines])]).astype(np.int64)
     return fit_line_model(np.concatenate(lines).astype(float), bounds, sample["label"].to_numpy() == 1)
 

@@ -144,6 +144,10 @@ def _headers(text: bytes) -> dict[str, str]:
     return found
 
 
+#: Bytes searched for the end of a record's header.
+LONGEST_HEADER = 8 << 20
+
+
 def _parse(data: bytes, whole: bool) -> tuple[dict, int]:
     """A record at the start of ``data`` and its length. EOFError: more bytes
     are needed, unless ``data`` is ``whole``."""
@@ -154,7 +158,7 @@ def _parse(data: bytes, whole: bool) -> tuple[dict, int]:
         raise ValueError("no version line")
     end = data.find(b"\r\n\r\n")
     if end < 0:
-        raise short if len(data) < 1 << 16 else ValueError("the header does not end")
+        raise short if len(data) < LONGEST_HEADER else ValueError("the header does not end")
     header = _headers(data[:end])
     length = int(header["content-length"])
     if length < 0:
@@ -248,7 +252,7 @@ def _read(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.R
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Read the files named in ``archives (archive)``, one task for a few files.
+    """Read the files named in ``archives (archive)``, each in a task of its own.
 
     Returns a row per record, and a row per stretch of damaged bytes with the
     ``problem`` found at its start and no record. ``payload_bytes`` of a revisit
@@ -256,7 +260,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """
     types = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(n, types[t]) for n, t in (c.split() for c in _RECORDS.split(", "))])
-    return (archives.select("archive").repartition("archive")
+    # A fixed number of partitions: the names alone look like little work.
+    return (archives.select("archive").repartition(max(1, archives.count()))
             .mapInArrow(partial(_read, schema=schema), _RECORDS))
 
 

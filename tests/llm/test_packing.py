@@ -33,7 +33,8 @@ def test_cuts_cost_as_little_as_any_other_choice():
 def test_pieces_rebuild_every_document_without_gaps(spark, capacity):
     # Texts made up for the test.
     rng = random.Random(9)
-    texts = [None, "", "a", "No end<|endoftext|> here", "x" * 5000, "é ñ 漢字. " * 900, "One. Two! Three?\n" * 40]
+    texts = [None, "", "a", "No end<|endoftext|> here", "x" * 5000, " " * 2_000_000 + "a", "\n" * 1_000_000,
+             "<|endoftext|>", "é ñ 漢字. " * 900, "One. Two! Three?\n" * 40]
     texts += [" ".join(rng.choice(["the", "Oak.", "runs", "été", "42"]) for _ in range(rng.randrange(400)))
               for _ in range(80)]
     df = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
