@@ -110,11 +110,3 @@ def fill_literal(field: StructField, mean: float) -> Column:
     if isinstance(field.dataType, IntegralType):
         return F.lit(int(math.trunc(mean))).cast(field.dataType)
     return F.lit(mean).cast(field.dataType)
-
-
-def unpivot(df: DataFrame, columns: list[str], name_col: str, value_col: str,
-            value_type: str, ids: list[str] | None = None) -> DataFrame:
-    """One row per input row and listed column: ``(ids..., name, value)``."""
-    projected = df.select(*[col(i) for i in (ids or [])],
-                          *[col(c).cast(value_type).alias(c) for c in columns])
-    return projected.unpivot(ids or [], columns, name_col, value_col)

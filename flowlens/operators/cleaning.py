@@ -6,13 +6,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pyspark import StorageLevel
 
 from flowlens.functions.columns import (col, fill_literal, missing, present,
                                         strictly_between, tidy_text)
+from flowlens.functions.ranking import number_rows
 
 DEFAULT_SIGMAS = 3.0
 
@@ -192,21 +193,16 @@ def frequency_index(df: DataFrame, columns: list[str]) -> DataFrame:
     ``category_index`` is 0.0 for the commonest non-null value, 1.0 for the
     next, with equal counts ordered by the value's code points; null gets the
     number of distinct non-null values. The ranking runs over the aggregated
-    counts only, one window partition per column.
+    counts only, and a column with very many values is ranked by many tasks.
     """
     return _rank(category_counts(df, columns))
 
 
 def _rank(counts: DataFrame) -> DataFrame:
-    by_count = Window.partitionBy("column_name").orderBy(
-        F.col("value").isNull(), F.desc("row_count"), F.asc("value"))
-    by_column = Window.partitionBy("column_name")
-    distinct_values = F.count("value").over(by_column)
-    return counts.select(
-        "column_name", "value",
-        F.when(F.col("value").isNull(), distinct_values)
-         .otherwise(F.row_number().over(by_count) - 1).cast("double").alias("category_index"),
-        "row_count")
+    # Null comes last, so its number is that of the distinct values before it.
+    order = [F.col("value").isNull().asc(), F.desc("row_count"), F.asc("value")]
+    return number_rows(counts, "column_name", order).select(
+        "column_name", "value", (F.col("row_number") - 1).cast("double").alias("category_index"), "row_count")
 
 
 def add_frequency_indexes(df: DataFrame, columns: list[str], suffix: str = "_index") -> DataFrame:

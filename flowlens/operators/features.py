@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col
 from flowlens.functions.frames import small_frame
+from flowlens.functions.ranking import number_rows
 
 # Stands in for a null category inside MLlib indexers, which cannot hold null
 # labels; a NUL character does not occur in real category text.
@@ -175,3 +176,14 @@ def distinct_categories(df: DataFrame, columns: list[str] | tuple[str, ...]) ->
     long = df.select(*[col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "category")
     return long.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def vocabulary_table(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFrame:
+    """``(position, column_name, category, feature)``, as ``Vocabulary.fit`` orders
+    them, kept as a table: no category passes through the driver."""
+    block = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    found = distinct_categories(df, columns).select("column_name", "category", F.lit(0).alias("every"))
+    numbered = number_rows(found, "every", [block.asc(), F.col("category").isNull().asc(), F.asc("category")], "position")
+    return numbered.select(
+        F.col("position").cast("int").alias("position"), "column_name", "category",
+        F.concat("column_name", F.lit("_"), F.coalesce("category", F.lit("None"))).alias("feature"))

@@ -14,6 +14,7 @@ resampled on its own.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -35,6 +36,8 @@ DEFAULT_SEED = 42
 # 155 one-hot features.
 DEFAULT_DEPTH = 30
 BOOTSTRAP_BUCKETS = 16
+# Combinations of positions whose answers every executor can hold (some 100 MB).
+FEW_COMBINATIONS = 1_000_000
 LABEL_INDEX = "label_index"
 PREDICTION = "prediction"
 PREDICTED = "predicted"
@@ -88,6 +91,8 @@ class Detector:
         positions = [f"{c}_pos" for c in self.vocabulary.columns]
         vectors = PipelineModel(self.encoder.stages[-2:]).transform(indexed.select(*positions).distinct())
         answers = self.classify_vectors(vectors).select(*positions, PREDICTED)
+        if math.prod(len(self.vocabulary.categories[c]) + 1 for c in self.vocabulary.columns) <= FEW_COMBINATIONS:
+            answers = F.broadcast(answers)
         return indexed.join(answers, positions, "left").select(*[col(c) for c in flows.columns], PREDICTED)
 
     def importances(self, spark: SparkSession) -> DataFrame:

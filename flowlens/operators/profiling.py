@@ -285,7 +285,8 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
             {n: [lo + b * ((hi - lo) / bins) for b in range(bins)] for n, (_, lo, hi) in ranges.items()})),
             "map<string,array<double>>")
         own = F.element_at(edges, F.col("name"))
-        low, width = own[0], own[1] - own[0]
+        # Edges of very large values can coincide; the edges decide below.
+        low, width = own[0], F.greatest(own[1] - own[0], F.lit(5e-324))
         long = narrow.select(*used).unpivot([], used, "name", "v").where(F.col("v").isNotNull())
         near = F.greatest(F.least(F.floor((F.col("v") - low) / width) + 1, F.lit(bins)), F.lit(1)).cast("int")
         # The quotient can round across an edge; the edges themselves decide.

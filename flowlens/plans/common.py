@@ -14,6 +14,7 @@ from flowlens.tables import FlowTables
 DETECTOR = "detector"
 FOREST_AS_GIVEN = "forest_as_given"
 RETRAINED = "retrained"
+NORMAL_TRAFFIC = "normal_traffic"
 
 
 def tables(spark: SparkSession, data_dir: str) -> FlowTables:

@@ -9,33 +9,40 @@ from flowlens.functions.columns import col
 from flowlens.operators.messages import encode_rows, indicator_message, message_numeric_columns
 from flowlens.plans.common import catalog_vocabulary, tables, write_table
 from flowlens.schema import BINARY_LABEL, EXPORT_COLUMNS, FLOW_COLUMNS, KEY
-from flowlens.sources.csv_export import file_report, parse_lines, parsed_rows, rejected_lines
+from flowlens.sources.csv_export import file_report, header_table, parse_lines, parsed_rows, rejected_lines
 from flowlens.sources.topic import TopicSink
 from flowlens.streaming.publish import line_messages
 from flowlens.tables import FlowTables
 
 
+def parsed_lines(t: FlowTables) -> DataFrame:
+    """The export's lines, parsed. The headers are written first: their size is
+    then known, and where they are few the lines stay where they are."""
+    lines = t.export_lines()
+    return parse_lines(lines, headers=write_table(header_table(lines), t.workspace.fresh("tables", "export_headers")))
+
+
 def parse_export(t: FlowTables, run_folder: str) -> DataFrame:
     """Parse the export's lines once and keep the result as a written table,
     so the rows and the quarantine come from one parse."""
-    return write_table(parse_lines(t.export_lines()), f"{run_folder}/parsed_lines")
+    return write_table(parsed_lines(t), f"{run_folder}/parsed_lines")
 
 
 def scan_csv_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed flow rows of the export's part files, each by its own header."""
-    return parsed_rows(parse_lines(tables(spark, data_dir).export_lines()))
+    return parsed_rows(parsed_lines(tables(spark, data_dir)))
 
 
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file: data or not, header, and good, bad and empty lines."""
-    return file_report(parse_lines(tables(spark, data_dir).export_lines()))
+    return file_report(parsed_lines(tables(spark, data_dir)))
 
 
 def quarantine_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines that cannot be read as flows, with the reason; written
     to a quarantine table."""
     t = tables(spark, data_dir)
-    rejected = rejected_lines(parse_lines(t.export_lines()))
+    rejected = rejected_lines(parsed_lines(t))
     return write_table(rejected, t.workspace.fresh("tables", "export_quarantine"))
 
 
@@ -45,7 +52,7 @@ def union_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     test = t.test_flows()
     parquet_rows = test.select(F.lit("test_flows").alias("source"), *test.columns)
-    csv = parsed_rows(parse_lines(t.export_lines()))
+    csv = parsed_rows(parsed_lines(t))
     csv_rows = csv.select(F.col("file_name").alias("source"),
                           *[col(c).cast(test.schema[c].dataType).alias(c)
                             for c in EXPORT_COLUMNS if c in test.columns])
@@ -60,11 +67,10 @@ def encode_flow_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish(t: FlowTables, messages: DataFrame, name: str) -> DataFrame:
-    """Write the messages once, publish their values unkeyed to the feature
-    topic, and return the written ``(id, value)`` table."""
-    written = write_table(messages, t.workspace.fresh("tables", name))
-    TopicSink(kind="files", folder=t.workspace.fresh("topics", name)).publish(written)
-    return written
+    """Publish the messages unkeyed to the feature topic and return them as
+    ``(id, value)``, read from the topic's records."""
+    records = TopicSink(folder=t.workspace.fresh("topics", name)).publish(messages, keep=(KEY,))
+    return records.select(KEY, F.col("value").cast("string").alias("value"))
 
 
 def encode_publish_test_flows(spark: SparkSession, data_dir: str) -> DataFrame:

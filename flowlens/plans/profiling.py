@@ -9,9 +9,11 @@ from flowlens.functions.columns import numeric_columns, string_columns
 from flowlens.operators import drift
 from flowlens.operators import profiling as ops
 from flowlens.operators.metrics import best_possible_accuracy as accuracy_ceiling
+from flowlens.operators.summaries import describe_summaries, merge_summaries, summarize
 from flowlens.plans.cleaning import clean
 from flowlens.plans.common import measurements, tables, write_table
 from flowlens.schema import CATEGORICAL, KEY, LABEL
+from flowlens.session import list_children, path_exists
 from flowlens.tables import FlowTables
 
 
@@ -134,3 +136,23 @@ def traffic_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = drift.text_drift(texts).unionByName(drift.number_drift(numbers))
     return drift.totals(texts).unionByName(drift.totals(numbers)).join(found, "column_name", "left").select(
         "column_name", F.col("old_missing").alias("train_missing"), F.col("new_missing").alias("test_missing"), "drift")
+
+
+def update_profile(flows: DataFrame, columns: list[str], day: str, store: str) -> DataFrame:
+    """Add one day's ``flows`` to the traffic profile kept in ``store``.
+
+    Only these flows are read; earlier days are known by their summary. A day that
+    is in the profile already is left as it is. Days are added in order. Returns the
+    profile as it stood after every day.
+    """
+    spark = flows.sparkSession
+    known = [name.removeprefix("day=") for name in list_children(spark, store)
+             if path_exists(spark, f"{store}/{name}/_SUCCESS")]
+    if day not in known:
+        summary = summarize(flows, columns)
+        earlier = max((d for d in known if d < day), default=None)
+        if earlier is not None:
+            summary = merge_summaries(spark.read.parquet(f"{store}/day={earlier}"), summary)
+        summary.coalesce(1).write.mode("overwrite").parquet(f"{store}/day={day}")
+    profiles = describe_summaries(spark.read.parquet(store))
+    return profiles.withColumn("day", F.col("day").cast("date")).select("day", *[c for c in profiles.columns if c != "day"])

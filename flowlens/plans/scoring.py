@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.incidents import incidents, slot_counts
-from flowlens.plans.common import tables, write_table
+from flowlens.operators.unusual import NormalTraffic, learn_normal_traffic
+from flowlens.plans.common import NORMAL_TRAFFIC, input_tag, measurements, tables, write_table
 from flowlens.plans.export import parse_export
 from flowlens.plans.training import detector, evaluate
 from flowlens.schema import KEY, LABEL, NORMAL_CLASS
 from flowlens.sources.csv_export import parsed_rows, rejected_lines
+from flowlens.tables import FlowTables
 
 
 def anomaly_flag(predicted: str = "predicted") -> F.Column:
@@ -65,6 +67,26 @@ def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("predicted") != F.lit(NORMAL_CLASS)).alias("anomaly"))
 
 
+def normal_traffic(t: FlowTables) -> NormalTraffic:
+    """The description of normal flows learned from the current training flows
+    and saved, learning it first when there is none."""
+    tag = input_tag(t, ["train_flows"])
+    folder = t.workspace.latest_complete("models", NORMAL_TRAFFIC, tag=tag)
+    if folder is None:
+        flows = t.train_flows()
+        columns = measurements(flows)
+        model = learn_normal_traffic(flows.where(F.col(LABEL) == NORMAL_CLASS).select(*columns), columns)
+        folder = model.save(t.spark, t.workspace.fresh("models", NORMAL_TRAFFIC), tag)
+    return NormalTraffic.load(t.spark, folder)
+
+
+def flag_unusual_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every test flow is from normal traffic, and whether it is further
+    than all but 1% of normal flows. No knowledge of attacks is used."""
+    t = tables(spark, data_dir)
+    return normal_traffic(t).score(t.test_flows(), [KEY])
+
+
 def score_export_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed rows of the CSV export with predicted class and anomaly
     flag; lines that do not parse are written to a quarantine table."""

@@ -19,12 +19,11 @@ from flowlens.plans.common import catalog_vocabulary, tables, write_table
 from flowlens.plans.topic import DECODED_COLUMNS
 from flowlens.plans.training import detector
 from flowlens.session import path_exists
-from flowlens.sources.csv_export import header_table
 from flowlens.sources.topic import TopicSink, TopicSource, table_source
 from flowlens.streaming import detect as ops
-from flowlens.streaming.publish import ExportPublisher
+from flowlens.streaming.publish import ExportPublisher, export_file_stream
 from flowlens.streaming.sinks import ChangeLog, run_to_table, start_table, take_messages
-from flowlens.tables import FlowTables, stream_path
+from flowlens.tables import FlowTables
 
 DEFAULT_MAX_MESSAGES = 100
 
@@ -195,22 +194,70 @@ def resume_detect_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         detected = ops.detect(source.stream(spark), model, features)
         return start_table(detected.select(*ops.DETECT_COLUMNS), path, checkpoint, ["status"], every=every)
 
-    # The next batch would begin an hour later, so there is always input left.
-    first = start(every="1 hour")
-    while first.isActive and not any(p.numInputRows for p in first.recentProgress):
-        time.sleep(0.2)
-    first.stop()
+    stop_after_first_batch(start)
     start().awaitTermination()
     return spark.read.parquet(path).select(*ops.DETECT_COLUMNS)
 
 
-def stream_publish_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the lines of the export as they are stored, each once."""
+def stop_after_first_batch(start) -> None:
+    """Start a stream and stop it as soon as a batch is done. The next batch would
+    begin an hour later, so there is always input left."""
+    query = start(every="1 hour")
+    while query.isActive and not any(p.numInputRows for p in query.recentProgress):
+        time.sleep(0.2)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def _publisher(t: FlowTables, folder: str, output: str, sink: TopicSink | None):
+    """A function that starts or goes on publishing the part files of ``folder``."""
+    publisher = ExportPublisher(catalog_vocabulary(t), sink or TopicSink(folder=f"{output}/topic"), f"{output}/quarantine")
+
+    def start(every: str | None = None):
+        lines = export_file_stream(t.spark, folder, max_files_per_trigger=1)
+        return publisher.start(lines, f"{output}/checkpoint", every=every)
+
+    return start
+
+
+def _published(t: FlowTables, output: str) -> DataFrame:
+    records = t.spark.read.option("recursiveFileLookup", "true").parquet(f"{output}/topic")
+    return records.select("id", F.col("value").cast("string").alias("value"))
+
+
+def publish_export_folder(spark: SparkSession, data_dir: str, folder: str, output: str | None = None,
+                          sink: TopicSink | None = None, interrupted: bool = False) -> DataFrame | None:
+    """Publish the part files that are in ``folder`` and not yet on the topic.
+
+    With ``output``, a folder that lasts, a later run goes on where the last one
+    stopped. ``interrupted`` stops the job after its first file and starts it
+    again, as an operator would. Returns ``(id, value)`` of all messages on the
+    topic, or nothing where ``sink`` is a broker.
+    """
+    t = tables(spark, data_dir)
+    output = output or t.workspace.fresh("streams", "publish_export")
+    start = _publisher(t, folder, output, sink)
+    if interrupted:
+        stop_after_first_batch(start)
+    query = start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return _published(t, output) if sink is None else None
+
+
+def detect_published_export(spark: SparkSession, data_dir: str, folder: str, output: str | None = None,
+                            sink: TopicSink | None = None, source: TopicSource | None = None) -> DataFrame:
+    """The live path from end to end: publish the part files of ``folder`` and
+    classify every message as it is read back from the topic.
+
+    ``sink`` and ``source`` may name a broker; by default the topic is a folder.
+    With ``output``, both jobs go on where they stopped, and each flow is
+    published and classified once.
+    """
     t = tables(spark, data_dir)
-    stored = t.export_lines()
-    run = t.workspace.fresh("streams", "publish_export")
-    publisher = ExportPublisher(catalog_vocabulary(t), TopicSink(kind="files", folder=f"{run}/topic"),
-                                f"{run}/messages", f"{run}/quarantine", header_table(stored))
-    lines = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", 1).parquet(stream_path(t.path("export_lines")))
-    publisher.start(lines, f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/messages").select("id", "value")
+    output = output or t.workspace.fresh("streams", "replay_export")
+    publish_export_folder(spark, data_dir, folder, f"{output}/publish", sink)
+    return detect_stream(spark, data_dir, f"{output}/detect", source or TopicSource(folder=f"{output}/publish/topic")).select(
+        "flow_id", "status", "predicted", "anomaly")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.split import is_test_side, side
-from flowlens.operators.features import Vocabulary
+from flowlens.operators.features import Vocabulary, vocabulary_table
 from flowlens.operators.metrics import (classification_report as report_from,
                                         confusion_counts as confusion_of,
                                         majority_confusion)
@@ -25,8 +25,7 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot vocabulary of proto, service and state fitted on the
     training flows, saved for later jobs."""
     t = tables(spark, data_dir)
-    vocab = Vocabulary.fit(t.train_flows(), CATEGORICAL)
-    return write_table(vocab.to_dataframe(spark), t.workspace.fresh("tables", "vocabulary"))
+    return write_table(vocabulary_table(t.train_flows(), CATEGORICAL), t.workspace.fresh("tables", "vocabulary"))
 
 
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def feature_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     the training flows: which names each side has and at what position."""
     t = tables(spark, data_dir)
     catalog = t.feature_catalog().select("feature", F.col("position").alias("catalog_position"))
-    fitted = Vocabulary.fit(t.train_flows(), CATEGORICAL).to_dataframe(spark).select(
+    fitted = vocabulary_table(t.train_flows(), CATEGORICAL).select(
         "feature", F.col("position").alias("vocabulary_position"))
     both = catalog.join(fitted, "feature", "full")
     status = (F.when(F.col("catalog_position").isNotNull() & F.col("vocabulary_position").isNotNull(),

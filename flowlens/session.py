@@ -112,6 +112,12 @@ def list_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller wrote earlier in the same run."""
+    fs, hpath = _hadoop_fs(spark, folder)
+    fs.delete(hpath, True)
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths``: names, sizes and change times.
 

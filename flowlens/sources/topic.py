@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.schema import FEATURE_TOPIC, RECORD_COLUMNS, ddl
+from flowlens.session import list_children, path_exists
 from flowlens.tables import stream_path
 
 RECORD_SCHEMA = ddl(RECORD_COLUMNS)
+BATCH_FOLDER = "batch_id="
 
 
 @dataclass
@@ -25,8 +27,8 @@ class TopicSource:
     """Where topic records come from.
 
     ``kind`` is ``kafka`` (``servers``, ``topic``, ``starting_offsets``) or
-    ``files`` (``folder`` holding record files matching ``glob``;
-    ``max_files_per_trigger`` bounds each micro-batch).
+    ``files`` (``folder`` holding record files matching ``glob``, also in folders
+    below it; ``max_files_per_trigger`` bounds each micro-batch).
     """
 
     kind: str = "files"
@@ -51,7 +53,8 @@ class TopicSource:
                 "topic", F.col("partition").alias("topic_partition"),
                 F.col("offset").alias("topic_offset"), F.col("timestamp").alias("event_ts"),
                 "value")
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", self.glob)
+        reader = (spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", self.glob)
+                  .option("recursiveFileLookup", "true"))
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         for k, v in self.options.items():
@@ -67,7 +70,7 @@ class TopicSource:
                                    F.col("offset").alias("topic_offset"),
                                    F.col("timestamp").alias("event_ts"), "value"))
         return (spark.read.schema(RECORD_SCHEMA).option("pathGlobFilter", self.glob)
-                .parquet(self.folder))
+                .option("recursiveFileLookup", "true").parquet(self.folder))
 
 
 def table_source(table_path: str, max_files_per_trigger: int | None = None) -> TopicSource:
@@ -75,44 +78,63 @@ def table_source(table_path: str, max_files_per_trigger: int | None = None) -> T
     return TopicSource(kind="files", folder=stream_path(table_path), max_files_per_trigger=max_files_per_trigger)
 
 
+#: Partitions of a topic that is kept as files.
+FILE_PARTITIONS = 6
+
+
 @dataclass
 class TopicSink:
-    """Where published messages go: ``kafka`` (``servers``) or ``files``
-    (a folder of Parquet record files with ``topic`` and ``value``)."""
+    """Where published messages go: ``kafka`` (``servers``) or ``files``.
+
+    The files of a topic lie in ``folder``, in one folder for each batch, and
+    hold whole records: every message has a partition and an offset that no other
+    one has. Offsets ascend in a partition, as a broker's do, and may have gaps. A
+    ``TopicSource`` on the same folder reads them as they arrive.
+    """
 
     kind: str = "files"
     folder: str | None = None
     servers: str | None = None
     topic: str = FEATURE_TOPIC
+    partitions: int = FILE_PARTITIONS
+    options: dict[str, str] = field(default_factory=dict)
 
-    def publish(self, messages: DataFrame, value: str = "value") -> None:
-        """Write each row's ``value`` as one unkeyed message."""
-        records = messages.select(F.lit(self.topic).alias("topic"),
-                                  F.col(value).cast("binary").alias("value"))
-        if self.kind == "kafka":
-            (records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-             .option("topic", self.topic).save())
-        else:
-            records.write.mode("errorifexists").parquet(self.folder)
-
-    def publish_batch(self, messages: DataFrame, batch_id: int, value: str = "value") -> None:
-        """Publish one micro-batch. Its record files have a folder of their own,
-        which a replay of the batch writes anew, so no message is there twice."""
-        records = messages.select(F.lit(self.topic).alias("topic"),
-                                  F.col(value).cast("binary").alias("value"))
-        if self.kind == "kafka":
-            (records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-             .option("topic", self.topic).save())
-        else:
-            records.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-
-    def publish_stream(self, messages: DataFrame, checkpoint: str, value: str = "value"):
-        """Start a streaming query that publishes each row's ``value``."""
-        records = messages.select(F.lit(self.topic).alias("topic"),
-                                  F.col(value).cast("binary").alias("value"))
-        writer = records.writeStream.option("checkpointLocation", checkpoint)
+    def _batches(self, spark: SparkSession) -> list[int]:
+        """Numbers of the batches that are on the topic in full."""
+        names = [n for n in list_children(spark, self.folder) if n.startswith(BATCH_FOLDER)]
+        return sorted(int(n.removeprefix(BATCH_FOLDER)) for n in names
+                      if path_exists(spark, f"{self.folder}/{n}/_SUCCESS"))
+
+    def publish(self, messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame | None:
+        """Write each row's ``value`` as one unkeyed message, as a new batch."""
+        batches = self._batches(messages.sparkSession) if self.kind == "files" else []
+        return self.publish_batch(messages, max(batches, default=-1) + 1, value, keep)
+
+    def publish_batch(self, messages: DataFrame, batch_id: int, value: str = "value",
+                      keep: tuple[str, ...] = ()) -> DataFrame | None:
+        """Publish one batch and return its records, with the columns ``keep``
+        beside them; a broker takes the messages only and returns nothing.
+
+        A batch that is on the topic already is left as it is, so a job that
+        repeats it after a failure adds no message, and no reader sees one twice.
+        """
+        spark, body = messages.sparkSession, F.col(value).cast("binary").alias("value")
         if self.kind == "kafka":
-            writer = (writer.format("kafka").option("kafka.bootstrap.servers", self.servers)
-                      .option("topic", self.topic))
-            return writer.start()
-        return writer.format("parquet").option("path", self.folder).start()
+            writer = messages.select(F.lit(self.topic).alias("topic"), body).write.format("kafka")
+            writer.options(**{"kafka.bootstrap.servers": self.servers, "topic": self.topic, **self.options}).save()
+            return None
+        path = f"{self.folder}/{BATCH_FOLDER}{batch_id}"
+        done = self._batches(spark)
+        if batch_id not in done:
+            earlier = [b for b in done if b < batch_id]
+            first = 0
+            if earlier:
+                last = spark.read.parquet(f"{self.folder}/{BATCH_FOLDER}{earlier[-1]}")
+                first = last.agg(F.max("next_offset")).first()[0] or 0
+            # Each task writes to one partition, in the order of its rows.
+            offset = F.lit(first) + F.monotonically_increasing_id()
+            messages.select(
+                F.lit(self.topic).alias("topic"), (F.spark_partition_id() % self.partitions).alias("topic_partition"),
+                offset.alias("topic_offset"), F.current_timestamp().alias("event_ts"), body, *keep,
+            ).withColumn("next_offset", F.col("topic_offset") + 1).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).drop("next_offset")

@@ -38,37 +38,33 @@ def line_messages(parsed: DataFrame, vocabulary: Vocabulary, carry: list[str] |
 
 class ExportPublisher:
     """Parses each micro-batch of lines, keeps unparseable ones in a quarantine
-    table and the encoded messages in a message table, and publishes the
-    messages to the topic.
+    table, and publishes the encoded messages to the topic.
 
-    Whatever a batch writes goes to a folder named for the batch, which a replay
-    after a failure writes anew. So each line is published once. The input is
-    either new part files, whose headers come with them, or stored lines
-    ``(file_name, line_no, line)`` with the ``headers`` of their files.
+    Whatever a batch writes goes to a folder named for the batch. A batch that is
+    repeated after a failure finds its messages published or writes them once. A
+    file is always read as a whole in one batch, with its header.
     """
 
-    def __init__(self, vocabulary: Vocabulary, sink: TopicSink, messages_path: str,
-                 quarantine_path: str, headers: DataFrame | None = None):
+    def __init__(self, vocabulary: Vocabulary, sink: TopicSink, quarantine_path: str):
         self.vocabulary = vocabulary
         self.sink = sink
-        self.messages_path = messages_path
         self.quarantine_path = quarantine_path
-        self.headers = headers
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(
-            batch.withColumn("rid", F.monotonically_increasing_id()))
-        parsed = parse_lines(lines, headers=self.headers).persist()
+        lines = number_lines(batch.withColumn("rid", F.monotonically_increasing_id()))
+        parsed = parse_lines(lines).persist()
         try:
             rejected_lines(parsed).write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
-            written = f"{self.messages_path}/batch_id={batch_id}"
-            line_messages(parsed, self.vocabulary, ["file_name", "line_no"]).write.mode("overwrite").parquet(written)
-            self.sink.publish_batch(batch.sparkSession.read.parquet(written), batch_id)
+            messages = line_messages(parsed, self.vocabulary, ["file_name", "line_no"])
+            self.sink.publish_batch(messages, batch_id, keep=("id", "file_name", "line_no"))
         finally:
             parsed.unpersist()
 
-    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True,
+              every: str | None = None) -> StreamingQuery:
         writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
-        if available_now:
+        if every:
+            writer = writer.trigger(processingTime=every)
+        elif available_now:
             writer = writer.trigger(availableNow=True)
         return writer.start()
