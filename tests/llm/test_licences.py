@@ -22,6 +22,13 @@ def test_rules_need_their_sentences_in_order(spark):
         (". ".join(s[k] for k in ("bsd-permit", "bsd-source", "bsd-binary", "bsd-endorse")), ["BSD-3-Clause"]),
         (s["gpl-free"] + ": " + s["gpl2-terms"] + "; " + s["gpl2-later"] + ".", ["GPL-2.0-or-later"]),
         (s["gpl-free"] + ": " + s["gpl3-grant"] + ".", ["GPL-3.0-or-later"]),
+        (f"{s['bsd-permit']}:\n\n 1) {s['bsd-source']}.\n\n 2) {s['bsd-binary']}.\n\n (3) " + s["bsd-endorse"].replace(
+            "the copyright holder", "Example Inc.\n    and Söhne") + ".", ["BSD-3-Clause"]),
+        (f"{s['bsd-permit']}: (a) {s['bsd-source']}; (b) {s['bsd-binary']}.", ["BSD-2-Clause"]),
+        (f"{s['library-free']}; {s['lgpl-terms']}; {s['lgpl21-later']}.", ["LGPL-2.1-or-later"]),
+        ("# SPDX-License-Identifier: (Apache-2.0 OR MIT) AND EUPL-1.2\nimport this", ["Apache-2.0", "EUPL-1.2", "MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", ["GPL-2.0-only"]),
+        ("SPDX-License-Identifier: \n none", []),
         ("The licence was lost. See the Apache License.", []), (None, []), ("", []), ("license " * 3000, []),
     ]
     df = spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(rows)], SCHEMA)
