@@ -41,6 +41,28 @@ def _slices(pattern: regex.Pattern, text: str) -> Iterator[list[str]]:
         yield words
 
 
+class _Unsure(Exception):
+    """The words of a text depend on the age of Unicode tables."""
+
+
+class _Known(dict):
+    """Ids of words, asked from a byte-level model when a word is first seen."""
+
+    def __init__(self, model: tokenizers.models.BPE, written: dict[int, int]):
+        super().__init__()
+        self.tokenize, self.written, self.space = model.tokenize, written, chr(written[32])
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            text = word.replace(" ", self.space)
+        elif any(map(_lately_assigned, word)):
+            raise _Unsure
+        else:
+            text = word.encode().decode("latin-1").translate(self.written)
+        ids = self[word] = array("I", [token.id for token in self.tokenize(text)]).tobytes()
+        return ids
+
+
 class ByteLevel:
     """A byte-level vocabulary of the ``tokenizers`` library.
 
@@ -54,7 +76,6 @@ class ByteLevel:
     def __init__(self, path: str):
         self.library = tokenizers.Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
-        self.model = self.library.model
         # The vocabulary writes a byte as one character: printable Latin-1 as it
         # is, and the other bytes in order as the characters from U+0100 on.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -62,25 +83,18 @@ class ByteLevel:
         size = self.library.get_vocab_size()
         self.tokens = [self.library.id_to_token(i) for i in range(size)]
         self.lengths = np.array(list(map(len, self.tokens)), dtype=np.int64)
-        self.known: dict[str, bytes] = {}
-
-    def _word(self, word: str) -> bytes:
-        tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.written))
-        return array("I", [token.id for token in tokens]).tobytes()
+        self.known = _Known(self.library.model, self.written)
 
     def ids(self, text: str) -> np.ndarray | None:
         """Ids of a text, or None if its tokens don't spell it."""
         parts = []
-        for words in _slices(self.pattern, text):
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            new = set(words).difference(self.known)
-            if new:
-                if not text.isascii() and any(map(_lately_assigned, set("".join(new)))):
-                    parts = [array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()]
-                    break
-                self.known.update((word, self._word(word)) for word in new)
-            parts.append(b"".join(map(self.known.__getitem__, words)))
+        try:
+            for words in _slices(self.pattern, text):
+                if len(self.known) > REMEMBERED:
+                    self.known.clear()
+                parts.append(b"".join(map(self.known.__getitem__, words)))
+        except _Unsure:
+            parts = [array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()]
         ids = np.frombuffer(b"".join(parts), dtype=np.uint32)
         # Every token is a part of its word, so only a missing byte could differ.
         return ids if self.lengths[ids].sum() == len(text.encode()) else None
