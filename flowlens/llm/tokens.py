@@ -1,9 +1,9 @@
 """Token ids of texts.
 
-Byte-level vocabularies cut a text into words first and never merge tokens across
-them. So their model is asked once for each different word, and the ids of a text
-are those of its words, one after the other. Pieces never span a space either,
-which lets very long texts be encoded in parts.
+Ordinary texts go through the fastest library that reads the vocabulary. Very long
+runs without a space, or of white space, would take it too long or end it, and it
+may judge lately assigned letters by another Unicode table. Texts with these go
+through the vocabulary's own library word by word, as tokens never span words.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from itertools import islice
 import numpy as np
 import regex
 import sentencepiece
+import tiktoken
 import tokenizers
 
 #: Words that a process remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Runs that only the word-by-word way handles well.
+LONG_RUN = regex.compile(r"\s{5000}|\S{5000}")
 #: Characters of a text encoded at once, and words held at once.
 LONG, WORDS_AT_ONCE = 1 << 20, 200_000
 
@@ -70,8 +73,9 @@ class ByteLevel:
     ordinary text.
     """
 
-    pattern = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-                            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+    words = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+             r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+    pattern = regex.compile(words)
 
     def __init__(self, path: str):
         self.library = tokenizers.Tokenizer.from_file(path)
@@ -84,9 +88,16 @@ class ByteLevel:
         self.tokens = [self.library.id_to_token(i) for i in range(size)]
         self.lengths = np.array(list(map(len, self.tokens)), dtype=np.int64)
         self.known = _Known(self.library.model, self.written)
+        byte = {chr(c): b for b, c in self.written.items()}
+        special = self.library.get_added_tokens_decoder()
+        ranks = {bytes([byte.get(c, ord(c)) for c in token]): i for i, token in enumerate(self.tokens) if i not in special}
+        self.quick = tiktoken.Encoding("byte-level", pat_str=self.words, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray | None:
         """Ids of a text, or None if its tokens don't spell it."""
+        odd = len(text) >= 5000 and LONG_RUN.search(text) or not text.isascii() and any(map(_lately_assigned, set(text)))
+        if not odd:
+            return self.quick.encode_to_numpy(text, disallowed_special=())
         parts = []
         try:
             for words in _slices(self.pattern, text):
