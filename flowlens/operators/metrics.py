@@ -115,3 +115,22 @@ def best_possible_accuracy(df: DataFrame, keys: list[str], label: str) -> DataFr
         F.col("groups").cast("bigint").alias("groups"),
         (F.col("top") / F.col("row_count")).alias("best_accuracy"),
         (F.col("majority") / F.col("row_count")).alias("majority_share"))
+
+
+def daily_quality(verdicts: DataFrame, truth: DataFrame, normal: str) -> DataFrame:
+    """How right the ``verdicts (flow_id, predicted)`` were, by day.
+
+    ``truth (id, attack_cat, stime)`` arrives later. A flow counts if one row alone
+    has its id and names its class; a verdict delivered twice counts once. Returns
+    ``day`` (UTC, null where the start is unknown), ``flows``, ``attacks``, ``caught``
+    (attacks given any attack class), ``false_alarms`` and ``correct``.
+    """
+    known = (truth.where("id is not null").groupBy("id")
+             .agg(F.count(F.lit(1)).alias("n"), F.first("attack_cat").alias("actual"), F.first("stime").alias("stime"))
+             .where("n = 1 and actual is not null"))
+    given = verdicts.where("flow_id is not null").groupBy(F.col("flow_id").alias("id")).agg(F.min("predicted").alias("predicted"))
+    attack, alarm = F.col("actual") != normal, F.col("predicted") != normal
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("stime") / 86400).cast("int"))
+    return known.join(given, "id").groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("flows"), F.count_if(attack).alias("attacks"), F.count_if(attack & alarm).alias("caught"),
+        F.count_if(~attack & alarm).alias("false_alarms"), F.count_if(F.col("actual") == F.col("predicted")).alias("correct"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import numeric_columns, string_columns
 from flowlens.operators import drift
+from flowlens.operators.contacts import beacons, floods
 from flowlens.operators import profiling as ops
 from flowlens.operators.metrics import best_possible_accuracy as accuracy_ceiling
 from flowlens.operators.summaries import describe_summaries, merge_summaries, summarize
@@ -156,3 +157,13 @@ def update_profile(flows: DataFrame, columns: list[str], day: str, store: str) -
         summary.coalesce(1).write.mode("overwrite").parquet(f"{store}/day={day}")
     profiles = describe_summaries(spark.read.parquet(store))
     return profiles.withColumn("day", F.col("day").cast("date")).select("day", *[c for c in profiles.columns if c != "day"])
+
+
+def find_beacons(spark: SparkSession, data_dir: str, min_flows: int = 10) -> DataFrame:
+    """Pairs of hosts in contact at regular intervals, as in a botnet."""
+    return beacons(tables(spark, data_dir).train_flows(), min_flows)
+
+
+def flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servers and hours with far more sources than usual."""
+    return floods(tables(spark, data_dir).test_flows())

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.messages import STATUS_OK, decode, gate
+from flowlens.operators.metrics import daily_quality
 from flowlens.plans.common import catalog_vocabulary, tables, write_table
 from flowlens.plans.topic import DECODED_COLUMNS
 from flowlens.plans.training import detector
+from flowlens.schema import NORMAL_CLASS
 from flowlens.session import path_exists
+from flowlens.sources.csv_export import DATA_FILE_PREFIX, parse_lines, parsed_rows, read_lines
 from flowlens.sources.topic import TopicSink, TopicSource, table_source
 from flowlens.streaming import detect as ops
 from flowlens.streaming.publish import ExportPublisher, export_file_stream
@@ -247,6 +250,16 @@ def publish_export_folder(spark: SparkSession, data_dir: str, folder: str, outpu
     return _published(t, output) if sink is None else None
 
 
+def live_quality(spark: SparkSession, data_dir: str, folder: str, output: str | None = None) -> DataFrame:
+    """Quality of the live detector by day: its verdicts on the flows published
+    from ``folder`` against the classes that the export holds."""
+    t = tables(spark, data_dir)
+    output = output or t.workspace.fresh("streams", "live_quality")
+    verdicts = detect_published_export(spark, data_dir, folder, output)
+    lines = read_lines(spark, folder, f"{DATA_FILE_PREFIX}*")
+    return daily_quality(verdicts, parsed_rows(parse_lines(lines)), NORMAL_CLASS)
+
+
 def detect_published_export(spark: SparkSession, data_dir: str, folder: str, output: str | None = None,
                             sink: TopicSink | None = None, source: TopicSource | None = None) -> DataFrame:
     """The live path from end to end: publish the part files of ``folder`` and
