@@ -272,5 +272,5 @@ def detect_published_export(spark: SparkSession, data_dir: str, folder: str, out
     t = tables(spark, data_dir)
     output = output or t.workspace.fresh("streams", "replay_export")
     publish_export_folder(spark, data_dir, folder, f"{output}/publish", sink)
-    return detect_stream(spark, data_dir, f"{output}/detect", source or TopicSource(folder=f"{output}/publish/topic")).select(
+    return detect_stream(spark, data_dir, f"{output}/detect", source or TopicSink(folder=f"{output}/publish/topic").source()).select(
         "flow_id", "status", "predicted", "anomaly")

@@ -27,8 +27,9 @@ class TopicSource:
     """Where topic records come from.
 
     ``kind`` is ``kafka`` (``servers``, ``topic``, ``starting_offsets``) or
-    ``files`` (``folder`` holding record files matching ``glob``, also in folders
-    below it; ``max_files_per_trigger`` bounds each micro-batch).
+    ``files`` (``folder`` holding record files matching ``glob``;
+    ``max_files_per_trigger`` bounds each micro-batch). What a ``TopicSink`` wrote
+    is read by its ``source``.
     """
 
     kind: str = "files"
@@ -53,8 +54,7 @@ class TopicSource:
                 "topic", F.col("partition").alias("topic_partition"),
                 F.col("offset").alias("topic_offset"), F.col("timestamp").alias("event_ts"),
                 "value")
-        reader = (spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", self.glob)
-                  .option("recursiveFileLookup", "true"))
+        reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         for k, v in self.options.items():
@@ -70,7 +70,7 @@ class TopicSource:
                                    F.col("offset").alias("topic_offset"),
                                    F.col("timestamp").alias("event_ts"), "value"))
         return (spark.read.schema(RECORD_SCHEMA).option("pathGlobFilter", self.glob)
-                .option("recursiveFileLookup", "true").parquet(self.folder))
+                .options(**self.options).parquet(self.folder))
 
 
 def table_source(table_path: str, max_files_per_trigger: int | None = None) -> TopicSource:
@@ -88,8 +88,8 @@ class TopicSink:
 
     The files of a topic lie in ``folder``, in one folder for each batch, and
     hold whole records: every message has a partition and an offset that no other
-    one has. Offsets ascend in a partition, as a broker's do, and may have gaps. A
-    ``TopicSource`` on the same folder reads them as they arrive.
+    one has. Offsets ascend in a partition, as a broker's do, and may have gaps.
+    ``source`` reads them as they arrive.
     """
 
     kind: str = "files"
@@ -99,6 +99,11 @@ class TopicSink:
     partitions: int = FILE_PARTITIONS
     options: dict[str, str] = field(default_factory=dict)
 
+    def source(self, max_files_per_trigger: int | None = None) -> TopicSource:
+        """A source of the records in this sink's folder."""
+        return TopicSource(folder=self.folder, max_files_per_trigger=max_files_per_trigger,
+                           options={"recursiveFileLookup": "true"})
+
     def _batches(self, spark: SparkSession) -> list[int]:
         """Numbers of the batches that are on the topic in full."""
         names = [n for n in list_children(spark, self.folder) if n.startswith(BATCH_FOLDER)]

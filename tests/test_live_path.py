@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.features import Vocabulary
 from flowlens.plans.streams import stop_after_first_batch
-from flowlens.sources.topic import TopicSink, TopicSource
+from flowlens.sources.topic import TopicSink
 from flowlens.streaming.publish import ExportPublisher, export_file_stream
 from flowlens.streaming.sinks import ChangeLog, run_to_table, take_messages
 
 
 def test_published_messages_have_places_and_are_read_once(spark, tmp_path):
-    sink, source = TopicSink(folder=str(tmp_path / "topic")), TopicSource(folder=str(tmp_path / "topic"))
+    sink = TopicSink(folder=str(tmp_path / "topic"))
     batch = lambda low, high: spark.range(low, high).select("id", F.col("id").cast("string").alias("value")).repartition(9)
-    read = lambda: run_to_table(source.stream(spark), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    read = lambda: run_to_table(sink.source().stream(spark), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     first = sink.publish(batch(0, 50), keep=("id",))
     assert first.where("id = cast(value as string)").count() == 50
     assert read().count() == 50
@@ -42,7 +42,7 @@ def test_broker_settings_reach_the_writer(spark, monkeypatch):
 def test_a_limit_holds_for_all_starts_together(spark, tmp_path):
     sink = TopicSink(folder=str(tmp_path / "topic"))
     take = lambda limit: take_messages(
-        TopicSource(folder=sink.folder, max_files_per_trigger=1).stream(spark), limit,
+        sink.source(1).stream(spark), limit,
         lambda records: records.select("value"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     for k in range(4):
         sink.publish(spark.createDataFrame([(f"{k}-{i}",) for i in range(10)], "value string").coalesce(1))
