@@ -18,7 +18,7 @@ def confusion_counts(df: DataFrame, actual: Column, predicted: Column) -> DataFr
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
@@ -39,11 +39,11 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     per_class = (truth.join(guessed, "class", "full").join(correct, "class", "left")
                  .where(F.col("class").isNotNull())
                  .fillna(0, ["support", "predicted_rows", "correct"]))
-    precision = _ratio(F.col("correct"), F.col("predicted_rows"))
-    recall = _ratio(F.col("correct"), F.col("support"))
+    precision = ratio(F.col("correct"), F.col("predicted_rows"))
+    recall = ratio(F.col("correct"), F.col("support"))
     classes = per_class.select(
         "class", precision.alias("precision"), recall.alias("recall"),
-        _ratio(2 * precision * recall, precision + recall).alias("f1"),
+        ratio(2 * precision * recall, precision + recall).alias("f1"),
         F.col("support").cast("bigint").alias("support"), F.col("correct"))
     everything = Window.partitionBy()
     total = F.sum("support").over(everything)
@@ -53,16 +53,16 @@ def classification_report(confusion: DataFrame) -> DataFrame:
         F.first("total").alias("total"), F.first("all_correct").alias("all_correct"),
         F.avg("precision").alias("macro_p"), F.avg("recall").alias("macro_r"),
         F.avg("f1").alias("macro_f1"),
-        _ratio(F.sum(F.col("precision") * F.col("support")), F.sum("support")).alias("w_p"),
-        _ratio(F.sum(F.col("recall") * F.col("support")), F.sum("support")).alias("w_r"),
-        _ratio(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("w_f1"))
+        ratio(F.sum(F.col("precision") * F.col("support")), F.sum("support")).alias("w_p"),
+        ratio(F.sum(F.col("recall") * F.col("support")), F.sum("support")).alias("w_r"),
+        ratio(F.sum(F.col("f1") * F.col("support")), F.sum("support")).alias("w_f1"))
     def row(name, p, r, f1):
         return F.struct(F.lit(name).alias("class"), p.cast("double").alias("precision"),
                         r.cast("double").alias("recall"), f1.cast("double").alias("f1"),
                         F.col("total").cast("bigint").alias("support"))
 
     totals = summary.select(F.explode(F.array(
-        row("accuracy", F.lit(None), F.lit(None), _ratio(F.col("all_correct"), F.col("total"))),
+        row("accuracy", F.lit(None), F.lit(None), ratio(F.col("all_correct"), F.col("total"))),
         row("macro avg", F.col("macro_p"), F.col("macro_r"), F.col("macro_f1")),
         row("weighted avg", F.col("w_p"), F.col("w_r"), F.col("w_f1")))).alias("r")).select("r.*")
     return classes.select(*REPORT_COLUMNS).unionByName(totals.where(F.col("support").isNotNull()))

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +41,7 @@ FEW_COMBINATIONS = 1_000_000
 LABEL_INDEX = "label_index"
 PREDICTION = "prediction"
 PREDICTED = "predicted"
+ATTACK_SCORE = "attack_score"
 CATEGORICAL_FEATURES = "categorical_features"
 
 
@@ -63,19 +64,29 @@ class Detector:
     def forest_model(self):
         return self.forest.stages[0]
 
-    def classify_vectors(self, df: DataFrame, features: str = FEATURES_COL) -> DataFrame:
-        """Add ``predicted`` (class name) to rows that hold a feature vector."""
-        frame = df if features == FEATURES_COL else df.withColumnRenamed(features, FEATURES_COL)
-        return self.forest.transform(frame).drop("rawPrediction", "probability", PREDICTION)
+    def classify_vectors(self, df: DataFrame, features: str = FEATURES_COL, normal: str | None = None) -> DataFrame:
+        """Add ``predicted`` (class name) to rows that hold a feature vector.
 
-    def classify_arrays(self, df: DataFrame, array_col: Column) -> DataFrame:
-        """Add ``predicted`` for rows holding the features as ``array<double>``
-        in the detector's feature order."""
-        return self.classify_vectors(df.withColumn(FEATURES_COL, array_to_vector(array_col))).drop(
+        With the name of the ``normal`` class, also add ``attack_score``: 1 minus
+        the probability of that class, so 1 if the forest does not know it.
+        """
+        frame = df if features == FEATURES_COL else df.withColumnRenamed(features, FEATURES_COL)
+        scored = self.forest.transform(frame)
+        if normal is not None:
+            chance = (vector_to_array("probability")[self.classes.index(normal)]
+                      if normal in self.classes else F.lit(0.0))
+            scored = scored.withColumn(ATTACK_SCORE, 1 - chance)
+        return scored.drop("rawPrediction", "probability", PREDICTION)
+
+    def classify_arrays(self, df: DataFrame, array_col: Column, normal: str | None = None) -> DataFrame:
+        """As ``classify_vectors`` for rows holding the features as
+        ``array<double>`` in the detector's feature order."""
+        return self.classify_vectors(df.withColumn(FEATURES_COL, array_to_vector(array_col)), normal=normal).drop(
             FEATURES_COL)
 
-    def score(self, flows: DataFrame) -> DataFrame:
-        """Add ``predicted`` to flows given their raw categorical columns.
+    def score(self, flows: DataFrame, normal: str | None = None) -> DataFrame:
+        """Add ``predicted`` to flows given their raw categorical columns, and
+        ``attack_score`` if the ``normal`` class is named.
 
         The flows are never filtered: a value outside the vocabulary (null,
         untidy or unseen) gives an all-zero block. With categorical features
@@ -83,17 +94,18 @@ class Detector:
         is asked once for every combination of positions that occurs and joined
         back. Other detectors run the forest on each row.
         """
+        found = [PREDICTED] if normal is None else [PREDICTED, ATTACK_SCORE]
         if self.numeric_columns:
             frame = impute_mean(flows, self.numeric_columns, self.numeric_means)
-            scored = self.classify_vectors(self.encoder.transform(frame))
-            return scored.select(*[col(c) for c in flows.columns], PREDICTED)
+            scored = self.classify_vectors(self.encoder.transform(frame), normal=normal)
+            return scored.select(*[col(c) for c in flows.columns], *found)
         indexed = PipelineModel(self.encoder.stages[:-2]).transform(flows)
         positions = [f"{c}_pos" for c in self.vocabulary.columns]
         vectors = PipelineModel(self.encoder.stages[-2:]).transform(indexed.select(*positions).distinct())
-        answers = self.classify_vectors(vectors).select(*positions, PREDICTED)
+        answers = self.classify_vectors(vectors, normal=normal).select(*positions, *found)
         if math.prod(len(self.vocabulary.categories[c]) + 1 for c in self.vocabulary.columns) <= FEW_COMBINATIONS:
             answers = F.broadcast(answers)
-        return indexed.join(answers, positions, "left").select(*[col(c) for c in flows.columns], PREDICTED)
+        return indexed.join(answers, positions, "left").select(*[col(c) for c in flows.columns], *found)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """``(feature, importance, importance_rank)``, most important first;

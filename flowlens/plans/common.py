@@ -15,6 +15,7 @@ DETECTOR = "detector"
 FOREST_AS_GIVEN = "forest_as_given"
 RETRAINED = "retrained"
 NORMAL_TRAFFIC = "normal_traffic"
+ALERT_THRESHOLD = "alert_threshold"
 
 
 def tables(spark: SparkSession, data_dir: str) -> FlowTables:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.incidents import incidents, slot_counts
+from flowlens.operators.model import ATTACK_SCORE
+from flowlens.operators.thresholds import alert_thresholds
 from flowlens.operators.unusual import NormalTraffic, learn_normal_traffic
-from flowlens.plans.common import NORMAL_TRAFFIC, input_tag, measurements, tables, write_table
+from flowlens.plans.common import ALERT_THRESHOLD, NORMAL_TRAFFIC, input_tag, measurements, tables, write_table
 from flowlens.plans.export import parse_export
 from flowlens.plans.training import detector, evaluate
 from flowlens.schema import KEY, LABEL, NORMAL_CLASS
+from flowlens.session import mark_complete, write_tag
 from flowlens.sources.csv_export import parsed_rows, rejected_lines
 from flowlens.tables import FlowTables
 
@@ -40,6 +43,36 @@ def evaluate_test_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(detector(t), t.test_flows())
 
 
+_THRESHOLD_INPUTS = ["train_flows", "test_flows", "feature_catalog"]
+
+
+def choose_alert_threshold(spark: SparkSession, data_dir: str, max_false_alarms: float = 0.01) -> DataFrame:
+    """What the saved detector catches on the labelled test flows, and how many
+    false alarms it raises, at every alert threshold in percent.
+
+    The lowest threshold with at most ``max_false_alarms`` is marked. The table is
+    saved, and live detection takes the threshold from the newest one.
+    """
+    t = tables(spark, data_dir)
+    flows = t.test_flows().where(F.col(LABEL).isNotNull())
+    scored = detector(t).score(flows, normal=NORMAL_CLASS)
+    found = alert_thresholds(scored, F.col(ATTACK_SCORE), F.col(LABEL) != NORMAL_CLASS, max_false_alarms)
+    folder = t.workspace.fresh("models", ALERT_THRESHOLD)
+    saved = write_table(found.coalesce(1), f"{folder}/thresholds")
+    write_tag(spark, folder, input_tag(t, _THRESHOLD_INPUTS))
+    mark_complete(spark, folder)
+    return saved
+
+
+def alert_threshold(t: FlowTables) -> float:
+    """The threshold chosen last for the current inputs, between 0 and 1;
+    chosen now if there is none."""
+    folder = t.workspace.latest_complete("models", ALERT_THRESHOLD, tag=input_tag(t, _THRESHOLD_INPUTS))
+    found = (choose_alert_threshold(t.spark, t.data_dir) if folder is None
+             else t.spark.read.parquet(f"{folder}/thresholds"))
+    return found.where("chosen").first()["threshold_pct"] / 100
+
+
 def anomalies_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows and flagged flows per source address of the test flows."""
     scored = scored_test_flows(spark, data_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.messages import STATUS_OK, decode, gate
 from flowlens.operators.metrics import daily_quality
 from flowlens.plans.common import catalog_vocabulary, tables, write_table
+from flowlens.plans.scoring import alert_threshold
 from flowlens.plans.topic import DECODED_COLUMNS
 from flowlens.plans.training import detector
 from flowlens.schema import NORMAL_CLASS
@@ -52,6 +53,16 @@ def detect_stream(spark: SparkSession, data_dir: str, output: str | None = None,
     return out.select(*ops.DETECT_COLUMNS)
 
 
+def apply_alert_threshold(spark: SparkSession, data_dir: str, output: str | None = None,
+                          source: TopicSource | None = None) -> DataFrame:
+    """Live detection that raises an alert where a message's attack score exceeds
+    the threshold saved by ``choose_alert_threshold``, written exactly once."""
+    t = tables(spark, data_dir)
+    detected = ops.detect_above(_records(t, source), detector(t), alert_threshold(t), catalog_vocabulary(t).features)
+    columns = ["topic_partition", "topic_offset", "event_ts", "flow_id", "status", "attack_score", "anomaly"]
+    return run_to_table(detected.select(*columns), *_folders(t, "detect_above", output)).select(*columns)
+
+
 def detect_arrivals(spark: SparkSession, data_dir: str, output: str, source: TopicSource) -> DataFrame:
     """One run of scheduled detection: score what arrived since the last run,
     add it to the table in ``output`` with the number of the run, and end.

@@ -11,6 +11,7 @@ from flowlens.operators.metrics import (classification_report as report_from,
                                         confusion_counts as confusion_of,
                                         majority_confusion)
 from flowlens.operators.model import Detector, train_detector
+from flowlens.operators.recent import recent_counts
 from flowlens.plans.cleaning import clean
 from flowlens.plans.common import (DETECTOR, FOREST_AS_GIVEN, RETRAINED, catalog_vocabulary,
                                    input_tag, measurements, saved_detector,
@@ -55,6 +56,14 @@ def feature_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
                        same.alias("same_position"))
 
 
+def derive_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two connection counts of every training flow, worked out from the flows
+    alone: how many of the last 100 have its service and source, or its target.
+    Captures recorded without these columns can be completed in this way."""
+    return recent_counts(tables(spark, data_dir).train_flows(), KEY, "stime",
+                         {"ct_srv_src": ["service", "srcip"], "ct_dst_ltm": ["dstip"]})
+
+
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training flow as its indicator array and attack class."""
     t = tables(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.operators.messages import STATUS_OK, gate, zero_filled
-from flowlens.operators.model import Detector
+from flowlens.operators.model import ATTACK_SCORE, Detector
 from flowlens.schema import NORMAL_CLASS
 from flowlens.streaming.sinks import ChangeLog
 
@@ -24,23 +24,35 @@ def require_same_features(detector: Detector, features: list[str]) -> None:
                          f"model-only {only_model}, list-only {only_list}")
 
 
-def detect(records: DataFrame, detector: Detector, features: list[str] | None = None) -> DataFrame:
+def detect(records: DataFrame, detector: Detector, features: list[str] | None = None,
+           normal: str | None = None) -> DataFrame:
     """Status, predicted class and anomaly flag for every record.
 
     Records that fail the gate get a zero vector for the forest and a null
     prediction afterwards, so one query serves every status and never stops
-    on bad data. The forest is applied per record, statelessly.
+    on bad data. The forest is applied per record, statelessly. With the name of
+    the ``normal`` class, valid records also get their ``attack_score``.
     """
     features = list(features or detector.features)
     require_same_features(detector, features)
     gated = gate(records, features)
-    scored = detector.classify_arrays(gated, zero_filled(F.col("feature_values"), len(features)))
+    scored = detector.classify_arrays(gated, zero_filled(F.col("feature_values"), len(features)), normal)
     ok = F.col("status") == STATUS_OK
     predicted = F.when(ok, F.col("predicted"))
+    if normal is not None:
+        scored = scored.withColumn(ATTACK_SCORE, F.when(ok, F.col(ATTACK_SCORE)))
     return scored.withColumn("predicted", predicted).withColumn(
         "anomaly", F.col("predicted") != F.lit(NORMAL_CLASS))
 
 
+def detect_above(records: DataFrame, detector: Detector, threshold: float,
+                 features: list[str] | None = None) -> DataFrame:
+    """As ``detect``, with ``attack_score``; here a valid record is an anomaly
+    where its score exceeds ``threshold``, whichever class is the likeliest."""
+    scored = detect(records, detector, features, normal=NORMAL_CLASS)
+    return scored.withColumn("anomaly", F.col(ATTACK_SCORE) > F.lit(threshold))
+
+
 def alerts(detected: DataFrame) -> DataFrame:
     """Valid records classed as an attack."""
     return detected.where((F.col("status") == STATUS_OK) & F.col("anomaly")).select(
