@@ -16,6 +16,11 @@ windows choose equal positions:
 Ranks are 64-bit hashes. Many windows may begin in one passage and go on in
 different ways, so the second rank has 64 bits of its own: two windows count as
 equal when 128 bits agree.
+
+A phrase shorter than ``length`` may stand in a third of all documents and go on
+differently in each, so one rank may hold very many second ranks. The commonest
+ranks of a sample are therefore split by the second rank. The sample only decides
+where rows go; results are the same whatever it finds.
 """
 
 from __future__ import annotations
@@ -37,6 +42,10 @@ from flowlens.llm.stored import document_key, stored, text_mark
 #: ``settled`` marks runs already known to be repeated.
 _RUNS = "rank long, tail long, doc long, mark int, start int, more int, settled boolean"
 _FOUND = "doc long, mark int, start int, more int, open boolean"
+#: One run in SAMPLED is looked at to find the COMMON ranks to split. No rank left
+#: whole then holds much more than one in COMMON of all runs.
+SAMPLED = 64
+COMMON = 10_000
 _POSITION = U64((1 << 24) - 1)
 _SLICE = 1 << 23
 
@@ -162,15 +171,17 @@ def _windows(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 
 
 def _rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by rank, keep what is repeated (``open`` false) and the
-    first of each kind under a rank with several kinds (``open`` true)."""
-    for table in whole_groups(batches, ["rank"]):
-        rank, tail, doc, mark, start, more, settled = (
+    """From rows sorted by rank and part, keep what is repeated (``open`` false)
+    and the first of each kind under a rank with several kinds (``open`` true).
+    ``varied`` says so of a rank that was split, whose kinds are apart."""
+    for table in whole_groups(batches, ["rank", "part"]):
+        rank, tail, doc, mark, start, more, settled, varied = (
             table[name].to_numpy() for name in
-            ("rank", "tail", "doc", "mark", "start", "more", "settled"))
+            ("rank", "tail", "doc", "mark", "start", "more", "settled", "varied"))
         alone = np.flatnonzero(settled)
         free = np.flatnonzero(~settled)
         order, first, several = _earliest(rank[free], tail[free], doc[free], mark[free], start[free])
+        several |= varied[free][order]
         keep = np.concatenate([alone, free[order][~first], free[order][first & several]])
         is_open = np.zeros(len(keep), dtype=bool)
         is_open[len(keep) - int((first & several).sum()):] = True
@@ -179,8 +190,25 @@ def _rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc", "mark", "start", "more", "open"])
 
 
-def _ranked(runs: DataFrame) -> DataFrame:
-    return (runs.repartition("rank").sortWithinPartitions("rank")
+def _common_ranks(runs: DataFrame) -> DataFrame:
+    """The commonest ranks, at most COMMON, and whether they hold several second
+    ranks."""
+    free = runs.where("not settled")
+    common = (free.where(F.pmod(F.xxhash64("doc", "start"), F.lit(SAMPLED)) == 0)
+              .groupBy("rank").count().where("count > 1")
+              .orderBy(F.desc("count"), "rank").limit(COMMON).select("rank"))
+    return (free.join(F.broadcast(common), "rank").groupBy("rank")
+            .agg((F.min("tail") < F.max("tail")).alias("varied")))
+
+
+def _ranked(runs: DataFrame, name: str) -> DataFrame:
+    """Rank ``runs``, which are stored first, as they are read three times."""
+    runs = stored(runs, name)
+    common = stored(_common_ranks(runs), f"{name}-common")
+    split = runs.join(F.broadcast(common), "rank", "left").select(
+        *runs.columns, F.when(F.col("varied").isNotNull(), F.col("tail")).otherwise(F.lit(0)).alias("part"),
+        F.coalesce("varied", F.lit(False)).alias("varied"))
+    return (split.repartition("rank", "part").sortWithinPartitions("rank", "part")
             .mapInArrow(_rerank, _FOUND))
 
 
@@ -241,12 +269,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, carry: lis
     if length < 4 or length % 2:
         raise ValueError("length must be an even number of at least 4 bytes")
     texts = documents.select(document_key().alias("doc"), text_mark().alias("mark"), "text")
-    found = stored(_ranked(texts.mapInArrow(partial(_sample, length=length), _RUNS)), "repeat-runs")
+    found = stored(_ranked(texts.mapInArrow(partial(_sample, length=length), _RUNS), "chosen-runs"), "repeat-runs")
     opened = _per_document(found.where("open")).join(
         texts, ["doc", "mark"])
     ends = stored(
         _ranked(opened.select("doc", "mark", "runs", "text")
-                .mapInArrow(partial(_windows, length=length), _RUNS)).where("not open"),
+                .mapInArrow(partial(_windows, length=length), _RUNS), "window-runs").where("not open"),
         "repeat-ends")
     runs = _per_document(found.where("not open").unionByName(ends))
     carried = documents.select("doc_id", *(carry or []))

@@ -3,6 +3,9 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from flowlens.llm import repeats
 from flowlens.llm.bytescan import SliceHasher
 from flowlens.llm.repeats import remove_repeated_passages
 
@@ -66,3 +69,22 @@ def test_continuations_alike_in_half_a_hash_are_kept(spark):
     rows = [(i, piece(np.argmin(hashes)) + end) for i, end in enumerate(sorted(ends))]
     df = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
     assert [r.n_removed for r in remove_repeated_passages(df, 20).collect()] == [0] * len(rows)
+
+
+def test_a_phrase_shared_by_all_texts_is_dealt_out(spark):
+    # Random letters made up for the test, around a phrase of 90 bytes.
+    rng = random.Random(9)
+    make = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    phrase = make(90)
+    rows = [(i, make(60) + phrase + make(60)) for i in range(3000)]
+    rows += [(5000 + i, rows[i][1]) for i in range(0, 300, 3)]
+    df = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(6)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated_passages(df).collect()}
+    assert got == brute_force(rows, 100)
+
+    runs = df.select(F.col("doc_id").alias("doc"), F.lit(0).alias("mark"), "text").mapInArrow(
+        lambda batches: repeats._sample(batches, 100), repeats._RUNS).where("not settled")
+    largest = runs.groupBy("rank").count().agg(F.max("count")).first()[0]
+    common = repeats._common_ranks(runs)
+    left = runs.join(common, "rank", "left_anti").groupBy("rank").count().agg(F.max("count")).first()[0]
+    assert largest > 1000 > 10 * left and common.where("varied").count() > 0
