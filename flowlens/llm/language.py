@@ -40,6 +40,8 @@ _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes}
 CELLS = 1 << 13
 #: Labelled documents used for training, at most.
 SAMPLE = 4000
+#: Documents of every language that are taken first, so that rare ones are learned.
+EACH = 40
 UNDETERMINED = "und"
 
 _BREAK = np.ones(256, dtype=bool)
@@ -155,7 +157,7 @@ def fit_language_model(documents: DataFrame, labels: DataFrame, limit: int = SAM
     """Learn from at most ``limit`` documents named in ``labels (doc_id, lang)``.
 
     None if there are none."""
-    sample = labelled_sample(documents, labels, "lang", limit).mapInArrow(
+    sample = labelled_sample(documents, labels, "lang", limit, EACH).mapInArrow(
         _vectors, "label string, cells binary, shares binary").toArrow()
     label = np.array(sample["label"].to_pylist(), dtype=object)
     scale = np.float32(30)
