@@ -26,7 +26,7 @@ where rows go; results are the same whatever it finds.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -42,8 +42,8 @@ from flowlens.llm.stored import document_key, stored, text_mark
 #: ``settled`` marks runs already known to be repeated.
 _RUNS = "rank long, tail long, doc long, mark int, start int, more int, settled boolean"
 _FOUND = "doc long, mark int, start int, more int, open boolean"
-#: One run in SAMPLED is looked at to find the COMMON ranks to split. No rank left
-#: whole then holds much more than one in COMMON of all runs.
+#: One document in SAMPLED is looked at to find the ranks to split, at most COMMON.
+#: No other rank then holds much more than one in COMMON of all runs.
 SAMPLED = 64
 COMMON = 10_000
 _POSITION = U64((1 << 24) - 1)
@@ -191,24 +191,20 @@ def _rerank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _common_ranks(runs: DataFrame) -> DataFrame:
-    """The commonest ranks, at most COMMON, and whether they hold several second
-    ranks."""
-    free = runs.where("not settled")
-    common = (free.where(F.pmod(F.xxhash64("doc", "start"), F.lit(SAMPLED)) == 0)
-              .groupBy("rank").count().where("count > 1")
-              .orderBy(F.desc("count"), "rank").limit(COMMON).select("rank"))
-    return (free.join(F.broadcast(common), "rank").groupBy("rank")
-            .agg((F.min("tail") < F.max("tail")).alias("varied")))
-
-
-def _ranked(runs: DataFrame, name: str) -> DataFrame:
-    """Rank ``runs``, which are stored first, as they are read three times."""
-    runs = stored(runs, name)
-    common = stored(_common_ranks(runs), f"{name}-common")
-    split = runs.join(F.broadcast(common), "rank", "left").select(
-        *runs.columns, F.when(F.col("varied").isNotNull(), F.col("tail")).otherwise(F.lit(0)).alias("part"),
-        F.coalesce("varied", F.lit(False)).alias("varied"))
-    return (split.repartition("rank", "part").sortWithinPartitions("rank", "part")
+    """The commonest ranks with several second ranks, at most COMMON."""
+    return (runs.where("not settled").groupBy("rank")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("tail").alias("least"), F.max("tail").alias("most"))
+            .where("least < most").orderBy(F.desc("n"), "rank").limit(COMMON).select("rank"))
+
+
+def _ranked(texts: DataFrame, runs_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rank the runs of ``texts``. What has several second ranks in a few of the
+    documents has them in all, so a split rank needs no further look."""
+    few = texts.where(F.pmod(F.xxhash64("doc", "mark"), F.lit(SAMPLED)) == 0)
+    common = stored(_common_ranks(runs_of(few)), "common-ranks").withColumn("varied", F.lit(True))
+    split = runs_of(texts).join(F.broadcast(common), "rank", "left").withColumn("varied", F.coalesce("varied", F.lit(False)))
+    return (split.withColumn("part", F.when(F.col("varied"), F.col("tail")).otherwise(F.lit(0)))
+            .repartition("rank", "part").sortWithinPartitions("rank", "part")
             .mapInArrow(_rerank, _FOUND))
 
 
@@ -269,12 +265,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 100, carry: lis
     if length < 4 or length % 2:
         raise ValueError("length must be an even number of at least 4 bytes")
     texts = documents.select(document_key().alias("doc"), text_mark().alias("mark"), "text")
-    found = stored(_ranked(texts.mapInArrow(partial(_sample, length=length), _RUNS), "chosen-runs"), "repeat-runs")
+    found = stored(_ranked(texts, lambda t: t.mapInArrow(partial(_sample, length=length), _RUNS)), "repeat-runs")
     opened = _per_document(found.where("open")).join(
         texts, ["doc", "mark"])
     ends = stored(
-        _ranked(opened.select("doc", "mark", "runs", "text")
-                .mapInArrow(partial(_windows, length=length), _RUNS), "window-runs").where("not open"),
+        _ranked(opened.select("doc", "mark", "runs", "text"),
+                lambda t: t.mapInArrow(partial(_windows, length=length), _RUNS)).where("not open"),
         "repeat-ends")
     runs = _per_document(found.where("not open").unionByName(ends))
     carried = documents.select("doc_id", *(carry or []))

@@ -87,4 +87,4 @@ def test_a_phrase_shared_by_all_texts_is_dealt_out(spark):
     largest = runs.groupBy("rank").count().agg(F.max("count")).first()[0]
     common = repeats._common_ranks(runs)
     left = runs.join(common, "rank", "left_anti").groupBy("rank").count().agg(F.max("count")).first()[0]
-    assert largest > 1000 > 10 * left and common.where("varied").count() > 0
+    assert largest > 1000 > 10 * left
