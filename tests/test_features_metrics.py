@@ -71,3 +71,8 @@ def test_majority_confusion_ties_and_nulls(spark):
     best = best_possible_accuracy(df, ["k"], "label").first()
     assert (best.row_count, best.groups) == (7, 3)
     assert math.isclose(best.best_accuracy, 5 / 7) and math.isclose(best.majority_share, 3 / 7)
+
+
+def test_each_category_is_looked_up_once(spark):
+    vocab = Vocabulary(["proto"], {"proto": ["tcp", "udp", None]})
+    assert "lambda" not in str(vocab.indicator_array())
