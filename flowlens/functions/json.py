@@ -72,6 +72,23 @@ def single_object(text: Column) -> Column:
         F.try_element_at(k, F.lit("v")), "$", "map<string,variant>")))
 
 
+def plain_numbers(text: Column, fields: list[tuple[str, str]]) -> Column:
+    """A struct of the listed ``(key, type)`` members of a text that is one JSON
+    object, named ``n0``, ``n1`` and so on; a key that is absent or null gives null.
+
+    The whole struct is null if a listed key holds anything but a number that fits
+    its type, if the text is not one object, or if it holds square brackets. Such a
+    text needs ``single_object``, which is much slower.
+    """
+    names = ",".join("`{}` {}".format(key.replace("`", "``"), kind) for key, kind in fields)
+    read = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), f"v array<struct<{names}>>, problem string", {
+        "columnNameOfCorruptRecord": "problem", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
+    plain = ~text.contains("[") & ~text.contains("]")
+    numbered = "struct<" + ",".join(f"n{i}:{kind}" for i, (_, kind) in enumerate(fields)) + ">"
+    return F.when(plain, let(read, lambda r: F.when(
+        r.getField("problem").isNull() & (F.size(r.getField("v")) == 1), r.getField("v").getItem(0).cast(numbered))))
+
+
 def is_number(v: Column) -> Column:
     """True where the variant holds a JSON number."""
     kind = F.schema_of_variant(v)

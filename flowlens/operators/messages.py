@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.columns import col, is_floating, is_numeric
 from flowlens.functions.json import (allow_repeated_keys, integer_value, is_number, json_object,
-                                     let, number_text, number_value, single_object)
-from flowlens.operators.features import Vocabulary
+                                     let, number_text, number_value, plain_numbers, single_object)
+from flowlens.operators.features import Vocabulary, feature_name
 from flowlens.schema import MESSAGE_NUMBERS
 
 STATUS_MALFORMED = "malformed"
@@ -40,6 +40,18 @@ def encode_rows(df: DataFrame) -> Column:
                                          "timeZone": "UTC"})
 
 
+def _indicator_text(vocabulary: Vocabulary, c: str) -> Column:
+    """The members ``"<feature>":0.0`` or ``1.0`` of one block, in order. The text
+    of a block without any category is fixed; the row's category changes one
+    character of it."""
+    text, places = "", []
+    for category in vocabulary.categories[c]:
+        text += f'{"," if text else ""}{json.dumps(feature_name(c, category), ensure_ascii=False)}:0.0'
+        places.append(len(text) - 2)
+    place = F.try_element_at(F.array(*[F.lit(p) for p in places]), vocabulary.position_expr(c) - vocabulary.offsets()[c])
+    return F.coalesce(F.overlay(F.lit(text), F.lit("1"), place, F.lit(1)), F.lit(text))
+
+
 def indicator_message(df: DataFrame, vocabulary: Vocabulary, key: str,
                       numeric_columns: list[str],
                       present_columns: Column | None = None,
@@ -54,10 +66,11 @@ def indicator_message(df: DataFrame, vocabulary: Vocabulary, key: str,
     through beside the message.
     """
     carry = list(carry or [])
-    positions = {c: f"__pos_{i}" for i, c in enumerate(vocabulary.columns)}
+    indicators = F.concat_ws(",", *[_indicator_text(vocabulary, c) for c in vocabulary.columns
+                                    if vocabulary.categories[c]])
     staged = df.select(*[col(c) for c in carry], col(key).alias("__key"),
                        *[col(c).alias(f"__num_{i}") for i, c in enumerate(numeric_columns)],
-                       *[vocabulary.position_expr(c).alias(p) for c, p in positions.items()],
+                       indicators.alias("__ind"),
                        *([present_columns.alias("__present")] if present_columns is not None else []))
     entries = [(key, number_text(F.col("__key"), df.schema[key].dataType), None)]
     for i, c in enumerate(numeric_columns):
@@ -65,21 +78,11 @@ def indicator_message(df: DataFrame, vocabulary: Vocabulary, key: str,
                    if present_columns is not None else None)
         entries.append((c, number_text(F.col(f"__num_{i}"), df.schema[c].dataType), include))
     head = json_object(entries)
-    # One "<feature>": prefix per position, then the indicator chosen by
-    # whether the position is one of the row's categories.
-    prefixes = F.array(*[F.lit(json.dumps(f, ensure_ascii=False) + ":")
-                         for f in vocabulary.features])
-    hits = F.array(*[F.col(p) for p in positions.values()])
-    indicators = F.array_join(F.transform(
-        F.sequence(F.lit(1), F.lit(vocabulary.size)),
-        lambda i: F.concat(F.element_at(prefixes, i),
-                           F.when(F.array_contains(hits, i), F.lit("1.0")).otherwise(F.lit("0.0")))),
-        ",")
     if vocabulary.size == 0:
         return staged.select(*[col(c) for c in carry], F.col("__key").alias(key),
                              head.alias("value"))
     return staged.select(*[col(c) for c in carry], F.col("__key").alias(key),
-                         head.alias("__head"), indicators.alias("__ind")).select(
+                         head.alias("__head"), "__ind").select(
         *[col(c) for c in carry], key,
         F.concat(F.expr("substring(__head, 1, length(__head) - 1)"), F.lit(","),
                  F.col("__ind"), F.lit("}")).alias("value"))
@@ -94,10 +97,30 @@ def _checks(value: Column, features: list[str]) -> Column:
     """One struct per message body with everything the gate and the decoder
     need, including the status. The body is parsed once and the result is a
     single expression, so a filter on the status that the optimizer pushes
-    down re-evaluates it at most once."""
+    down re-evaluates it at most once.
+
+    Sound messages hold plain numbers, which are read straight into typed fields.
+    All others are read again key by key, to tell what is wrong with them.
+    """
     keys = F.array(*[F.lit(k) for k in features])
 
+    numbers = [*MESSAGE_NUMBERS, ("id", "bigint")]
+
     def from_text(text):
+        if not features or {name for name, _ in numbers} & set(features):
+            return by_key(text)
+        plain = plain_numbers(F.when(F.is_valid_utf8(text), text), [*((f, "double") for f in features), *numbers])
+
+        def from_plain(p):
+            vals = F.array(*[p.getField(f"n{i}") for i in range(len(features))])
+            read = {name: p.getField(f"n{i}") for i, (name, _) in enumerate(numbers, start=len(features))}
+            sound = let(vals, lambda v: F.when(~F.exists(v, lambda x: x.isNull()), F.struct(
+                F.lit(False).alias("malformed"), F.lit(STATUS_OK).alias("status"), F.lit(0).alias("missing"),
+                read["id"].alias("flow_id"), v.alias("values"), *[read[n].alias(n) for n, _ in MESSAGE_NUMBERS])))
+            return F.when(p.isNotNull(), sound)
+        return F.coalesce(let(plain, from_plain), by_key(text))
+
+    def by_key(text):
         utf8 = F.is_valid_utf8(text)
         members = single_object(F.when(utf8, text))
 

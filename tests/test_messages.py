@@ -3,6 +3,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from flowlens.functions.json import plain_numbers
 from flowlens.operators.features import Vocabulary
 from flowlens.operators.messages import decode, encode_rows, gate, indicator_message
 
@@ -76,3 +77,18 @@ def test_indicator_message_blocks(spark):
                                 present_columns=F.array(F.lit("d"))).orderBy("id").collect()
     assert "n" not in json.loads(present[0].value) and "d" in json.loads(present[0].value)
     assert not math.isnan(out[1]["d"])
+
+
+def test_sound_messages_are_read_in_one_step_and_others_as_before(spark):
+    # Message bodies made up for the test, most of them damaged on purpose.
+    bodies = ['{"a":1,"A":2.5,"id":5}', '{"a":1,"A":0} ', '{"a":1,"a":"x","A":0}', '{"a":"1","A":0}', '{"a":true,"A":0}',
+              '{"a":null,"A":0}', '{"a":1,"A":0},{"a":2}', '{"a":1,"A":0}],"v":[{"a":2,"A":0}', '{"a":NaN,"A":0}',
+              '{"a":"NaN","A":0}', "{'a':1,'A':0}", '{"a":1,"A":0,"id":5.0}', '{"a":1,"A":0,"id":"5"}', '{"a":1', "", None]
+    records = spark.createDataFrame([(b,) for b in bodies], "body string")
+    read = plain_numbers(F.col("body"), [("a", "double"), ("A", "double"), ("id", "bigint")])
+    found = [r[0] and tuple(r[0]) for r in records.select(read).collect()]
+    assert found == [(1.0, 2.5, 5), (1.0, 0.0, None), None, None, None, (None, 0.0, None)] + [None] * 10
+    checked = gate(records.withColumn("value", F.col("body").cast("binary")), ["a", "A"]).collect()
+    assert [r.status for r in checked] == ["ok", "ok", *["invalid_value"] * 4, *["malformed"] * 3, "invalid_value",
+                                           "malformed", "ok", "ok", *["malformed"] * 3]
+    assert [checked[i].flow_id for i in (0, 11, 12)] == [5, 5, None]
