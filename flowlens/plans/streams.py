@@ -225,11 +225,12 @@ def stop_after_first_batch(start) -> None:
 
 
 def _publisher(t: FlowTables, folder: str, output: str, sink: TopicSink | None):
-    """A function that starts or goes on publishing the part files of ``folder``."""
+    """A function that starts or goes on publishing the part files of ``folder``: file
+    by file at a fixed interval, or all that are there."""
     publisher = ExportPublisher(catalog_vocabulary(t), sink or TopicSink(folder=f"{output}/topic"), f"{output}/quarantine")
 
     def start(every: str | None = None):
-        lines = export_file_stream(t.spark, folder, max_files_per_trigger=1)
+        lines = export_file_stream(t.spark, folder, max_files_per_trigger=1 if every else None)
         return publisher.start(lines, f"{output}/checkpoint", every=every)
 
     return start

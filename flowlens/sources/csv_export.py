@@ -49,7 +49,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    numbered = raw.join(blocks, ["path", "block_start"])
+    # One row for each split, so every executor can hold them all.
+    numbered = raw.join(F.broadcast(blocks), ["path", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("before") + F.col("rid") - F.col("first_rid") + 1).cast("int").alias("line_no"),
@@ -98,13 +99,18 @@ def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS,
     one typed column per name in ``columns``, null where the file lacks it.
     An empty field is null; ``NaN`` is a float NaN; text is kept exactly.
 
-    Headers are joined to their lines by file name. ``headers`` may give them
-    as ``(file_name, header_fields)``; else they are taken from ``lines``.
+    Headers are joined to their lines by file name, and where each expected
+    column lies is worked out once for each file. ``headers`` may give them as
+    ``(file_name, header_fields)``; else they are taken from ``lines``.
     """
+    wanted = F.array(*[F.lit(c) for c in columns])
     text = strip_cr(F.col("line"))
     is_data = F.col("file_name").startswith(DATA_FILE_PREFIX)
     base = lines.select("file_name", "line_no", "line", text.alias("text"), is_data.alias("is_data"))
-    joined = base.join(header_table(lines) if headers is None else headers, "file_name", "left")
+    places = F.transform(wanted, lambda name: F.nullif(F.array_position("header_fields", name).cast("int"), F.lit(0)))
+    known = (header_table(lines) if headers is None else headers).withColumn("places", places)
+    # A file's lines stay where they were read: few files never mean few tasks.
+    joined = base.join(F.broadcast(known), "file_name", "left")
     kind = (F.when(~F.col("is_data"), F.lit("other"))
             .when(F.col("line_no") == 1, F.lit("header"))
             .when(F.col("text") == "", F.lit("empty"))
@@ -114,13 +120,11 @@ def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS,
     # once, bound to a variable, and the whole result is one struct, so a
     # filter on the status that the optimizer pushes down repeats the parse
     # at most once instead of once per column.
-    wanted = F.array(*[F.lit(c) for c in columns])
     types = [flow_type(name) or "string" for name in columns]
 
     def from_fields(fields):
-        def pick(name):
-            position = F.array_position(F.col("header_fields"), name).cast("int")
-            return F.nullif(F.when(position > 0, F.try_element_at(fields, position)), F.lit(""))
+        def pick(place):
+            return F.nullif(F.try_element_at(fields, place), F.lit(""))
 
         def from_raw(raw):
             values = [_convert(raw.getItem(i), sql_type) for i, sql_type in enumerate(types)]
@@ -134,7 +138,7 @@ def parse_lines(lines: DataFrame, columns: tuple[str, ...] = EXPORT_COLUMNS,
             return F.struct(status.alias("status"),
                             *[v.alias(n) for n, v in zip(columns, values)])
 
-        return let(F.transform(wanted, pick), from_raw)
+        return let(F.transform(F.col("places"), pick), from_raw)
 
     staged = joined.select("*", kind.alias("kind"))
     result = let(split_fields(F.col("text")), from_fields).alias("__r")

@@ -15,12 +15,23 @@ from flowlens.sources.csv_export import (DATA_FILE_PREFIX, number_lines, parse_l
 from flowlens.sources.topic import TopicSink
 
 
+#: Files that have gathered are published together up to this many bytes.
+BATCH_SIZE = 1 << 30
+
+
 def export_file_stream(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of new part files in ``folder`` with their file and split."""
+    """Lines of new part files in ``folder`` with their file and split.
+
+    A batch takes the files that have arrived since the last one, at most
+    ``max_files_per_trigger`` of them or ``BATCH_SIZE`` bytes. So a folder of very
+    many files needs few batches, and a file that arrives alone is not kept waiting.
+    """
     reader = spark.readStream.option("pathGlobFilter", f"{DATA_FILE_PREFIX}*").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_SIZE))
     return reader.text(folder).select(
         F.col("value").alias("line"), F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_name").alias("file_name"),

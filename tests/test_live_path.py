@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.features import Vocabulary
-from flowlens.plans.streams import stop_after_first_batch
+from flowlens.plans.streams import publish_export_folder, stop_after_first_batch
 from flowlens.sources.topic import TopicSink
 from flowlens.streaming.publish import ExportPublisher, export_file_stream
 from flowlens.streaming.sinks import ChangeLog, run_to_table, take_messages
@@ -97,3 +97,23 @@ def test_publishing_goes_on_after_a_stop(spark, export, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "quarantine")).collect()
     assert sorted((r.file_name, r.line_no, r.reason) for r in rejected) == [
         ("part-0.csv", 4, "field_count"), ("part-1.csv", 4, "bad_value")]
+
+
+def test_files_that_have_gathered_are_published_together(spark, export, tmp_path):
+    topic = tmp_path / "topic"
+    publisher = ExportPublisher(Vocabulary(["proto"], {"proto": ["tcp", "udp"]}), TopicSink(folder=str(topic)),
+                                str(tmp_path / "quarantine"))
+    start = lambda: publisher.start(export_file_stream(spark, str(export)), str(tmp_path / "checkpoint"))
+    start().awaitTermination()
+    (export / "part-3.csv").write_bytes(b"id,proto,dur\n8,tcp,1\n")
+    start().awaitTermination()
+    published = {p.name: sorted(r.id for r in spark.read.parquet(str(p)).collect()) for p in topic.iterdir()}
+    assert published == {"batch_id=0": [1, 1, 3, 4, 6], "batch_id=1": [8]}
+
+
+def test_publishing_a_folder_takes_one_batch(spark, export, tmp_path):
+    spark.createDataFrame([(1, "proto_tcp", "proto", "tcp")], "position int, feature string, source_column string, category string"
+                          ).write.parquet(str(tmp_path / "data" / "feature_catalog.parquet"))
+    messages = publish_export_folder(spark, str(tmp_path / "data"), str(export), str(tmp_path / "out"))
+    assert sorted(r.id for r in messages.collect()) == [1, 1, 3, 4, 6]
+    assert [p.name for p in (tmp_path / "out" / "topic").iterdir()] == ["batch_id=0"]
