@@ -7,6 +7,7 @@ from flowlens.functions.split import is_test_side, side
 from flowlens.operators.features import Vocabulary
 from flowlens.operators.metrics import (best_possible_accuracy, classification_report,
                                         confusion_counts, majority_confusion)
+from flowlens.plans.training import evaluate
 
 
 def test_vocabulary_sorts_by_code_points_with_null_last(spark):
@@ -76,3 +77,21 @@ def test_majority_confusion_ties_and_nulls(spark):
 def test_each_category_is_looked_up_once(spark):
     vocab = Vocabulary(["proto"], {"proto": ["tcp", "udp", None]})
     assert "lambda" not in str(vocab.indicator_array())
+
+
+def test_evaluation_scores_the_rows_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    def guess(proto):
+        scored.add(1)
+        return "Normal" if proto == "tcp" else "DoS"
+
+    class Guesses:
+        def score(self, rows):
+            return rows.withColumn("predicted", F.udf(guess)("proto"))
+
+    flows = spark.createDataFrame([("tcp", "Normal"), ("udp", "DoS"), ("udp", "Normal"), ("arp", None)],
+                                  "proto string, attack_cat string")
+    report = {r["class"]: r for r in evaluate(Guesses(), flows).collect()}
+    assert report["DoS"].precision == 0.5 and report["Normal"].support == 2 and report["accuracy"].support == 3
+    assert scored.value == 3
