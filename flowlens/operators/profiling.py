@@ -3,10 +3,13 @@ exact or approximate quartiles, histograms, shapes and category counts."""
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
@@ -90,7 +93,7 @@ def exact_order_statistics(df: DataFrame, requests: dict[str, list[int]],
     A distributed selection: each pass counts the values inside every open
     bracket in ``bins`` bins (with each bin's min and max) and narrows the
     bracket to the bin that holds the rank, until the bin's min equals its max.
-    The least and the largest value of a bracket never share a bin, so every
+    The least and the largest value of a bracket have bins of their own, so every
     pass narrows it. No task or driver ever holds the values of a column.
     ``bounds`` gives each column's min, max and count of non-missing values.
     """
@@ -109,66 +112,72 @@ def exact_order_statistics(df: DataFrame, requests: dict[str, list[int]],
     return {(t.column, t.rank): t.lo for t in targets}
 
 
-def _bracket_long(df, fields, brackets):
-    """Rows ``(b, v)``: each non-missing value tagged with every bracket of
-    its column that contains it."""
-    by_column: dict[str, list[int]] = {}
-    for i, (c, _, _) in enumerate(brackets):
-        by_column.setdefault(c, []).append(i)
-    if all(len(ids) == 1 for ids in by_column.values()):
-        # One bracket per column: a plain unpivot, then a range filter.
-        names = list(by_column)
-        values = df.select(*[present(fields[c]).cast("double").alias(f"c{i}")
-                             for i, c in enumerate(names)])
-        long = values.unpivot([], [f"c{i}" for i in range(len(names))], "name", "v")
-        ids = F.create_map(*[x for i, c in enumerate(names)
-                             for x in (F.lit(f"c{i}"), F.lit(by_column[c][0]))])
-        tagged = long.select(F.element_at(ids, F.col("name")).alias("b"), "v")
-        lo = F.element_at(F.array(*[F.lit(b[1]) for b in brackets]), F.col("b") + 1)
-        hi = F.element_at(F.array(*[F.lit(b[2]) for b in brackets]), F.col("b") + 1)
-        return tagged.where(F.col("v").isNotNull() & (F.col("v") >= lo) & (F.col("v") <= hi))
-    parts = []
-    for c, ids in by_column.items():
-        value = present(fields[c]).cast("double")
-        tags = [F.when((value >= F.lit(brackets[i][1])) & (value <= F.lit(brackets[i][2])),
-                       F.lit(i)) for i in ids]
-        parts.append(F.filter(F.array(*[F.struct(t.alias("b"), value.alias("v")) for t in tags]),
-                              lambda s: s["b"].isNotNull()))
-    tagged = df.select(F.explode(F.flatten(F.array(*parts))).alias("t"))
-    return tagged.select("t.b", "t.v")
-
-
-def _bracket_histograms(df, fields, brackets, bins):
-    """Per bracket and bin: count, min and max of the values.
+def _bracket_edges(lo: float, hi: float, bins: int) -> np.ndarray:
+    """Lower edges of the bins of ``[lo, hi]``. The ends have bins of their own.
 
     A bracket spanning a wide range is binned on a logarithmic scale, so a
     heavy tail does not squeeze almost every value into the first bin; narrow
-    brackets are binned linearly. The ends of a bracket go to the outer bins
-    whatever rounding does.
+    brackets are binned linearly.
     """
-    log = lambda x: math.copysign(math.log1p(abs(x)), x)
-    long = _bracket_long(df, fields, brackets)
-    wide = [b[2] - b[1] > 1e4 and log(b[2]) - log(b[1]) > 1e-6 for b in brackets]
-    scale = [(log(b[1]), log(b[2])) if w else (b[1], b[2]) for b, w in zip(brackets, wide)]
-    pick = lambda values: F.element_at(F.array(*[F.lit(v) for v in values]), F.col("b") + 1)
-    lo, hi = pick([x[0] for x in scale]), pick([x[1] for x in scale])
-    is_wide = pick(wide)
-    v = F.when(is_wide, F.signum("v") * F.log1p(F.abs("v"))).otherwise(F.col("v"))
-    width = (hi - lo) / F.lit(float(bins))
-    inner = F.least(F.greatest(F.floor((v - lo) / width), F.lit(0)), F.lit(bins - 1))
-    cell = (F.when(F.col("v") == pick([b[1] for b in brackets]), 0)
-            .when(F.col("v") == pick([b[2] for b in brackets]), bins - 1).otherwise(inner).cast("int"))
-    rows = (long.groupBy("b", cell.alias("cell"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect())
+    ends = np.nan_to_num(np.array([lo, hi]))
+    logs = np.copysign(np.log1p(np.abs(ends)), ends)
+    with np.errstate(over="ignore"):
+        if ends[1] - ends[0] > 1e4 and logs[1] - logs[0] > 1e-6:
+            inner = np.linspace(*logs, bins)
+            inner = np.copysign(np.expm1(np.abs(inner)), inner)
+        else:
+            inner = np.linspace(*ends, bins)
+    second = np.nextafter(lo, np.inf)
+    return np.concatenate([[lo], np.sort(np.clip(inner, second, hi)), [hi]])
+
+
+def _bracket_histograms(df, fields, brackets, bins):
+    """Per bracket and bin: count, min and max of the values."""
+    cells = [(fields[c], _bracket_edges(lo, hi, bins), hi) for c, lo, hi in brackets]
     hist: dict[tuple, list] = {b: [] for b in brackets}
-    for r in rows:
+    for r in count_between(df, cells).collect():
         hist[brackets[r["b"]]].append((r["cell"], r["n"], r["lo"], r["hi"]))
     for b in hist:
         hist[b].sort()
     return hist
 
 
+def count_between(df: DataFrame, cells: list[tuple[StructField, np.ndarray, float]]) -> DataFrame:
+    """``(b, cell, n, lo, hi)``: how many non-missing values of a column lie
+    between two edges, with the least and the largest of them.
+
+    Entry ``b`` of ``cells`` names a column, ascending lower edges, and the upper
+    end of the last cell, which belongs to it. Cells without values have no row.
+    Every task counts its own values, so what is shuffled depends on the number of
+    cells alone.
+    """
+    fields = list({f.name: f for f, _, _ in cells}.values())
+    place = {f.name: i for i, f in enumerate(fields)}
+    wanted = [(place[f.name], edges, top) for f, edges, top in cells]
+    values = df.select(*[present(f).cast("double").alias(f"c{i}") for i, f in enumerate(fields)])
+    counted = values.mapInArrow(partial(_count_values, wanted=wanted), "b int, cell int, n long, lo double, hi double")
+    return counted.groupBy("b", "cell").agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def _count_values(batches: Iterable[pa.RecordBatch], wanted: list[tuple[int, np.ndarray, float]]) -> Iterator[pa.RecordBatch]:
+    found = [(np.zeros(len(edges), dtype=np.int64), np.full(len(edges), np.inf), np.full(len(edges), -np.inf))
+             for _, edges, _ in wanted]
+    for batch in batches:
+        ordered = [np.sort(column.drop_null().to_numpy(zero_copy_only=False)) for column in batch.columns]
+        for (column, edges, top), (n, lo, hi) in zip(wanted, found):
+            values = ordered[column]
+            cuts = np.append(np.searchsorted(values, edges), np.searchsorted(values, top, side="right"))
+            held = np.flatnonzero(cuts[1:] > cuts[:-1])
+            n[held] += cuts[held + 1] - cuts[held]
+            lo[held] = np.minimum(lo[held], values[cuts[held]])
+            hi[held] = np.maximum(hi[held], values[cuts[held + 1] - 1])
+    for b, (n, lo, hi) in enumerate(found):
+        held = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(held), b, dtype=np.int32)), pa.array(held.astype(np.int32)), pa.array(n[held]),
+             pa.array(lo[held]), pa.array(hi[held])], names=["b", "cell", "n", "lo", "hi"])
+
+
 def describe(df: DataFrame, columns: list[str], exact: bool = True,
              accuracy: int = 10_000) -> DataFrame:
     """Summary statistics per column: count, mean, sample std, min,
@@ -254,9 +263,8 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     Bins run from each column's min to max over non-missing values; the last
     bin also holds the max, a constant column spans its value ± 0.5, and
     empty bins are listed with count 0. A column without values has no rows.
-    Two passes over one persisted projection of the columns: one aggregation
-    for the ranges, one unpivoted count whose partial aggregation keeps the
-    shuffle to bins × columns per partition. The result has bins × columns
+    Two passes over one persisted projection of the columns: one for the ranges,
+    one in which every task counts its values by bin. The result has bins × columns
     rows and is returned as a small table.
     """
     spark = df.sparkSession
@@ -264,44 +272,29 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     fields = [df.schema[c] for c in columns]
     if not fields:
         return small_frame(spark, [], schema)
-    names = [f"c{i}" for i in range(len(fields))]
-    narrow = df.select(*[present(f).cast("double").alias(n) for f, n in zip(fields, names)])
-    narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    narrow = df.select(*[col(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        row = narrow.agg(*[x for n in names for x in (F.min(n).alias(f"lo_{n}"),
-                                                      F.max(n).alias(f"hi_{n}"))]).first()
-        ranges = {}
-        for f, n in zip(fields, names):
-            lo, hi = row[f"lo_{n}"], row[f"hi_{n}"]
+        row = narrow.agg(*[x for i, f in enumerate(fields) for value in [present(f).cast("double")]
+                           for x in (F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"))]).first()
+        ranges = []
+        for i, f in enumerate(fields):
+            lo, hi = row[f"lo{i}"], row[f"hi{i}"]
             if lo is None:
                 continue
             if lo == hi:
                 lo, hi = lo - 0.5, hi + 0.5
-            ranges[n] = (f.name, lo, hi)
+            ranges.append((f, lo, hi))
         if not ranges:
             return small_frame(spark, [], schema)
-        used = list(ranges)
-        edges = F.from_json(F.lit(json.dumps(
-            {n: [lo + b * ((hi - lo) / bins) for b in range(bins)] for n, (_, lo, hi) in ranges.items()})),
-            "map<string,array<double>>")
-        own = F.element_at(edges, F.col("name"))
-        # Edges of very large values can coincide; the edges decide below.
-        low, width = own[0], F.greatest(own[1] - own[0], F.lit(5e-324))
-        long = narrow.select(*used).unpivot([], used, "name", "v").where(F.col("v").isNotNull())
-        near = F.greatest(F.least(F.floor((F.col("v") - low) / width) + 1, F.lit(bins)), F.lit(1)).cast("int")
-        # The quotient can round across an edge; the edges themselves decide.
-        cell = (F.when(F.col("v") < F.element_at(own, near), near - 1)
-                .when((near < bins) & (F.col("v") >= F.try_element_at(own, near + 1)), near + 1).otherwise(near))
-        counted = {(r["name"], r["bin"]): r["n"] for r in
-                   long.groupBy("name", cell.alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()}
+        cells = [(f, np.array([lo + b * ((hi - lo) / bins) for b in range(bins)]), hi) for f, lo, hi in ranges]
+        counted = {(r["b"], r["cell"]): r["n"] for r in count_between(narrow, cells).collect()}
     finally:
         narrow.unpersist()
     rows = []
-    for n in used:
-        name, lo, hi = ranges[n]
+    for i, (f, lo, hi) in enumerate(ranges):
         width = (hi - lo) / bins
-        for b in range(1, bins + 1):
-            rows.append((name, b, lo + (b - 1) * width, lo + b * width, counted.get((n, b), 0)))
+        for b in range(bins):
+            rows.append((f.name, b + 1, lo + b * width, lo + (b + 1) * width, counted.get((i, b), 0)))
     return small_frame(spark, rows, schema)
 
 

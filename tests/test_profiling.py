@@ -86,3 +86,13 @@ def test_histogram_counts_agree_with_the_edges(spark):
     rows = P.histograms(df, ["x"]).orderBy("bin").collect()
     for r in rows:
         assert r["count"] == sum(r.lower <= v < r.upper or (r.bin == 20 and v == 44) for v in range(45))
+
+
+def test_order_statistics_beside_infinite_values_take_few_passes(spark, monkeypatch):
+    values = [float("-inf")] + [float(i) for i in range(300)] + [float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    passes, count = [], P._bracket_histograms
+    monkeypatch.setattr(P, "_bracket_histograms", lambda *a: passes.append(1) or count(*a))
+    found = P.exact_order_statistics(df, {"x": [0, 75, 150, 301]}, {"x": (values[0], values[-1], len(values))})
+    assert [found["x", r] for r in (0, 75, 150, 301)] == [values[r] for r in (0, 75, 150, 301)]
+    assert len(passes) <= 5
