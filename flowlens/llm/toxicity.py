@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.bytescan import LOWER, U64, SliceHasher, mix, text_chunks, word_bounds
-from flowlens.llm.labelled import labelled_sample
 from flowlens.llm.language import letters
 from flowlens.llm.stored import stored
 
@@ -43,13 +42,12 @@ UNKNOWN = -4.0
 LONGEST_KNOWN = 24
 #: Longest disguised spelling whose reading is remembered, in bytes.
 REMEMBERED = 64
-#: Labelled documents used for training, at most.
-SAMPLE = 8000
+#: Words in the vocabulary, at most: the commonest of all labelled texts. The
+#: character model spells the others.
+KNOWN_WORDS = 1 << 17
 #: Words and beginnings of words are hashed into this many cells.
 CELLS = 1 << 21
 _BEGINNINGS = (4, 5, 6)
-#: Labelled texts weighed at once, to bound memory.
-_BLOCK = 500
 #: A cell starts out as if this many texts of the average kind held it.
 DOUBT = 5
 #: Cells of a text that count towards its score.
@@ -118,9 +116,9 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(texts: DataFrame) -> pa.Table:
-    """The words of a bounded sample of texts, and how often they occur."""
+    """The commonest words of all texts, and how often they occur."""
     return (texts.select("text").mapInArrow(_count_words, "word string, n long").where("word != ''")
-             .groupBy("word").agg(F.sum("n").alias("n")).toArrow())
+             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow())
 
 
 def restore(word: str, model: np.ndarray, known: Vocabulary = Vocabulary()) -> str:
@@ -288,70 +286,117 @@ def strongest(cells: np.ndarray, rows: np.ndarray, value: np.ndarray, texts: int
     return found
 
 
-def _sampled_cells(batches: Iterable[pa.RecordBatch], speller) -> Iterator[pa.RecordBatch]:
+def _text_cells(batches: Iterable[pa.RecordBatch], speller) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct cells of the texts, the number of the text of each, and all labels."""
     seen: dict[bytes, str] = {}
     for batch in batches:
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for first, data, offsets in text_chunks(batch.column("text")):
             cells, rows = _all_cells(data, offsets, speller.value, seen)
             keys = np.unique(rows * CELLS + cells)
-            ends = np.searchsorted(keys // CELLS, np.arange(len(offsets)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("label").slice(first, len(offsets) - 1),
-                 pa.array([(keys[a:b] % CELLS).astype(np.int32).tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
-                names=["label", "cells"])
+            yield keys % CELLS, keys // CELLS, toxic[first:first + len(offsets) - 1]
 
 
-def fit_toxicity(texts: list[np.ndarray], toxic: np.ndarray, speller: Speller) -> ToxicityModel:
-    """Weigh the cells of labelled texts, then their strongest values.
+def _count_cells(batches: Iterable[pa.RecordBatch], speller) -> Iterator[pa.RecordBatch]:
+    holding, bad = np.zeros(CELLS, dtype=np.int64), np.zeros(CELLS, dtype=np.int64)
+    for cells, rows, toxic in _text_cells(batches, speller):
+        np.add.at(holding, cells, 1)
+        np.add.at(bad, cells[toxic[rows]], 1)
+    used = np.flatnonzero(holding)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(holding[used]), pa.array(bad[used])], names=["cell", "holding", "bad"])
 
-    The evidence of a cell is the share of toxic texts among those that hold
-    it, drawn towards the overall share where texts are few. A text's own label
-    is left out when the second step is fitted.
-    """
-    _, one = np.unique([hash(t.tobytes()) for t in texts], return_index=True)
-    texts, toxic = [texts[i] for i in one], toxic[one]
-    share = (toxic.sum() + 0.5) / (len(toxic) + 1)
-    holding, bad = np.zeros(CELLS), np.zeros(CELLS)
-    for text, label in zip(texts, toxic):  # the cells of a text are distinct
-        holding[text] += 1
-        bad[text] += label
-
-    def logit(bad, holding):
-        rate = (bad + DOUBT * share) / (holding + DOUBT)
-        return np.maximum(np.log(rate / (1 - rate)) - math.log(share / (1 - share)), 0)
-
-    found = []
-    for at in range(0, len(texts), _BLOCK):
-        block = texts[at:at + _BLOCK]
-        cells = np.concatenate(block).astype(np.int64)
-        rows = np.repeat(np.arange(len(block)), [len(t) for t in block])
-        value = logit(bad[cells] - toxic[at + rows], holding[cells] - 1)
+
+@dataclass
+class CellCounts:
+    """How many texts and how many toxic ones hold each cell, and the overall share
+    of toxic texts."""
+
+    holding: np.ndarray
+    bad: np.ndarray
+    share: float
+
+    def evidence(self, cells=slice(None), own: np.ndarray | int = 0, texts: int = 0) -> np.ndarray:
+        """The share of toxic texts among those that hold a cell, as log-odds, drawn
+        towards the overall share where texts are few. ``texts`` of them, with the
+        label ``own``, are left out."""
+        rate = (self.bad[cells] - own + DOUBT * self.share) / (self.holding[cells] - texts + DOUBT)
+        return np.maximum(np.log(rate / (1 - rate)) - math.log(self.share / (1 - self.share)), 0)
+
+
+def _strongest_values(batches: Iterable[pa.RecordBatch], speller, counts) -> Iterator[pa.RecordBatch]:
+    for cells, rows, toxic in _text_cells(batches, speller):
+        value = counts.value.evidence(cells, toxic[rows], 1)
         strong = value > 0
-        found.append(strongest(cells[strong], rows[strong], value[strong], len(block)))
-    x = np.concatenate(found)
-    weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
-    theta = np.zeros(STRONGEST + 1)
-    wide = np.hstack([x, np.ones((len(x), 1))])
-    for _ in range(50):  # Newton steps of a logistic regression
+        x = strongest(cells[strong], rows[strong], value[strong], len(toxic))
+        yield pa.RecordBatch.from_arrays([pa.array(toxic), *[pa.array(np.ascontiguousarray(c)) for c in x.T]],
+                                         names=["toxic", *[f"x{i}" for i in range(STRONGEST)]])
+
+
+def _slopes(batches: Iterable[pa.RecordBatch], theta: np.ndarray, weights: tuple[float, float]) -> Iterator[pa.RecordBatch]:
+    """Sums for a Newton step: the slope, then the rows of the second derivative."""
+    total = np.zeros((len(theta) + 1, len(theta)))
+    for batch in batches:
+        toxic, *x = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        wide = np.column_stack([*x, np.ones(len(toxic))])
+        weight = np.where(toxic, *weights)
         chance = 1 / (1 + np.exp(-np.clip(wide @ theta, -30, 30)))
-        slope = wide.T @ (weight * (toxic - chance)) - 1e-3 * theta
-        bend = (wide * (weight * chance * (1 - chance))[:, None]).T @ wide + 1e-3 * np.eye(len(theta))
-        theta = theta + np.linalg.solve(bend, slope)
-    return ToxicityModel(speller, logit(bad, holding).astype(np.float32), theta[:-1], float(theta[-1]))
-
-
-def learn_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame, limit: int = SAMPLE) -> ToxicityModel:
-    """Fit to at most ``limit`` documents named in ``labels (doc_id, toxic)``;
-    the character model counts every text of ``corpus``. Without labelled
-    documents no text is known to be toxic, and all score near 0."""
-    chosen = stored(labelled_sample(documents, labels, "toxic", limit), "toxicity-sample")
-    speller = Speller(character_model(corpus), word_counts(chosen))
-    shared = documents.sparkSession.sparkContext.broadcast(speller)
-    sample = chosen.mapInArrow(partial(_sampled_cells, speller=shared), "label int, cells binary").toArrow()
-    if not sample.num_rows:
-        return fit_toxicity([np.zeros(0, dtype=np.int32)], np.array([False]), speller)
-    texts = [np.frombuffer(c, dtype=np.int32) for c in sample["cells"].to_pylist()]
-    return fit_toxicity(texts, sample["label"].to_numpy() == 1, speller)
+        total[0] += wide.T @ (weight * (toxic - chance))
+        total[1:] += (wide * (weight * chance * (1 - chance))[:, None]).T @ wide
+    yield pa.RecordBatch.from_arrays([pa.array([total.ravel().tolist()], pa.list_(pa.float64()))], names=["sums"])
+
+
+def _weigh(values: DataFrame, weights: tuple[float, float]) -> np.ndarray:
+    """Logistic regression of ``toxic`` on the strongest values of all texts."""
+    theta = np.zeros(STRONGEST + 1)
+    for _ in range(50):
+        parts = values.mapInArrow(partial(_slopes, theta=theta, weights=weights), "sums array<double>").collect()
+        slope, *bend = np.sum([p["sums"] for p in parts], axis=0).reshape(-1, len(theta))
+        step = np.linalg.solve(np.array(bend) + 1e-3 * np.eye(len(theta)), slope - 1e-3 * theta)
+        theta = theta + step
+        if abs(step).max() < 1e-9:
+            break
+    return theta
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``toxic`` of every different labelled text. Copies count once,
+    with the label that most of them have.
+
+    Copies are found by digest, so whole texts are shuffled once.
+    """
+    known = (labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") == 1).cast("int").alias("label"))
+             .dropDuplicates(["doc_id"]))
+    marked = documents.where("text is not null").select("doc_id", "text", F.unhex(F.md5("text")).alias("mark"))
+    chosen = (marked.select("doc_id", "mark").join(known, "doc_id").groupBy("mark")
+              .agg(F.min("doc_id").alias("doc_id"), (F.avg("label") >= 0.5).alias("toxic")))
+    return (marked.join(chosen.hint("merge"), ["doc_id", "mark"]).groupBy("doc_id", "mark")
+            .agg(F.first("text").alias("text"), F.first("toxic").alias("toxic")).select("text", "toxic"))
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, corpus: DataFrame) -> ToxicityModel:
+    """Fit to all documents named in ``labels (doc_id, toxic)``; the character model
+    counts every text of ``corpus``.
+
+    Cells are counted in all labelled texts. Then the strongest values of every text
+    are weighed, with its own label left out. Without labelled documents no text is
+    known to be toxic, and all score near 0.
+    """
+    spark = documents.sparkSession
+    known = stored(labelled_texts(documents, labels), "toxicity-labelled")
+    texts, toxic = known.agg(F.count(F.lit(1)), F.count_if("toxic")).first()
+    if not texts:
+        known, texts = spark.createDataFrame([("", False)], known.schema), 1
+    speller = Speller(character_model(corpus), word_counts(known))
+    shared = spark.sparkContext.broadcast(speller)
+    cells = (known.mapInArrow(partial(_count_cells, speller=shared), "cell long, holding long, bad long")
+             .groupBy("cell").agg(F.sum("holding").alias("holding"), F.sum("bad").alias("bad")).toArrow())
+    counts = CellCounts(np.zeros(CELLS), np.zeros(CELLS), (toxic + 0.5) / (texts + 1))
+    for name in ("holding", "bad"):
+        getattr(counts, name)[cells["cell"].to_numpy()] = cells[name].to_numpy()
+    values = stored(known.mapInArrow(partial(_strongest_values, speller=shared, counts=spark.sparkContext.broadcast(counts)),
+                                     "toxic boolean, " + ", ".join(f"x{i} double" for i in range(STRONGEST))), "toxicity-values")
+    theta = _weigh(values, (0.5 / max(1, toxic), 0.5 / max(1, texts - toxic)))
+    return ToxicityModel(speller, counts.evidence().astype(np.float32), theta[:-1], float(theta[-1]))
 
 
 def _score(batches: Iterable[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:

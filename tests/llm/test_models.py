@@ -105,3 +105,16 @@ def test_disguised_words_are_found_wherever_they_stand(spark):
     new = spark.createDataFrame(list(enumerate(hidden + plain)), "doc_id long, text string")
     got = {r.doc_id: r.score for r in score_toxicity(new, model).collect()}
     assert min(got[i] for i in range(len(hidden))) > 0.5 > max(got[i] for i in range(len(hidden), len(got)))
+
+
+def test_every_labelled_text_counts_towards_toxicity(spark):
+    # Insults made up for the test. Each stands in 3 of 24,000 texts.
+    rng = np.random.default_rng(3)
+    insults = ["".join(rng.choice(list("bdfgklmnprstvwz"), 9)) for _ in range(200)]
+    texts = [(i, f"a river and a {insults[i // 120]} w{i}" if i % 40 == 7 else f"a river and a stone w{i}", int(i % 40 == 7))
+             for i in range(24_000)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = learn_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"), df)
+    new = spark.createDataFrame([(i, f"a {word}") for i, word in enumerate([*insults, "stone"])], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_toxicity(new, model).collect()}
+    assert min(got[i] for i in range(len(insults))) > 0.5 > got[len(insults)]
