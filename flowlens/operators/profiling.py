@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,6 +35,20 @@ DESCRIBE_SCHEMA = StructType([
 ])
 
 
+@contextmanager
+def stored_columns(df: DataFrame, columns: list[str]) -> Iterator[DataFrame]:
+    """The columns alone, stored while several passes read them. A table that is
+    stored already is passed on as it is."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield df
+        return
+    narrow = df.select(*[col(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield narrow
+    finally:
+        narrow.unpersist()
+
+
 def missing_counts(df: DataFrame) -> DataFrame:
     """``(column_name, missing)`` for every column, from one pass.
 
@@ -192,12 +207,8 @@ def describe(df: DataFrame, columns: list[str], exact: bool = True,
     fields = [df.schema[c] for c in columns]
     if not fields:
         return small_frame(spark, [], DESCRIBE_SCHEMA)
-    # Every pass reads only these columns; keep them once for all passes.
-    df = df.select(*[col(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _describe(spark, df, fields, exact, accuracy)
-    finally:
-        df.unpersist()
+    with stored_columns(df, columns) as narrow:
+        return _describe(spark, narrow, fields, exact, accuracy)
 
 
 def _describe(spark, df, fields, exact, accuracy):
@@ -272,8 +283,7 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     fields = [df.schema[c] for c in columns]
     if not fields:
         return small_frame(spark, [], schema)
-    narrow = df.select(*[col(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with stored_columns(df, columns) as narrow:
         row = narrow.agg(*[x for i, f in enumerate(fields) for value in [present(f).cast("double")]
                            for x in (F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"))]).first()
         ranges = []
@@ -288,8 +298,6 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
             return small_frame(spark, [], schema)
         cells = [(f, np.array([lo + b * ((hi - lo) / bins) for b in range(bins)]), hi) for f, lo, hi in ranges]
         counted = {(r["b"], r["cell"]): r["n"] for r in count_between(narrow, cells).collect()}
-    finally:
-        narrow.unpersist()
     rows = []
     for i, (f, lo, hi) in enumerate(ranges):
         width = (hi - lo) / bins
@@ -311,9 +319,14 @@ def table_shape(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the smallest ``order_by``, all columns; a top-k
-    per partition followed by one small merge."""
-    return df.orderBy(col(order_by)).limit(n)
+    """The ``n`` rows with the smallest ``order_by`` (null first), all columns.
+
+    The ``n`` smallest keys are found from that column alone, so only rows up to
+    the last of them are put together and sorted.
+    """
+    key = col(order_by)
+    last = df.select(key.alias("key")).orderBy("key").limit(n).agg(F.max("key")).scalar()
+    return df.where(key.isNull() | (key <= last)).orderBy(key).limit(n)
 
 
 def value_distribution(df: DataFrame, column: str, table_name: str) -> DataFrame:

@@ -113,8 +113,9 @@ def profile(df: DataFrame, run_folder: str) -> DataFrame:
     20-bin histograms of every numeric column written beside it."""
     cols = numeric_columns(df.schema)
     write_table(ops.preview(df, KEY, 5), f"{run_folder}/preview")
-    write_table(ops.histograms(df, cols), f"{run_folder}/histograms")
-    return write_table(ops.describe(df, cols), f"{run_folder}/describe")
+    with ops.stored_columns(df, cols) as narrow:
+        write_table(ops.histograms(narrow, cols), f"{run_folder}/histograms")
+        return write_table(ops.describe(narrow, cols), f"{run_folder}/describe")
 
 
 def profile_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 from flowlens.operators import profiling as P
+from flowlens.plans.profiling import profile
 
 
 def test_describe_interpolates_quartiles(spark):
@@ -96,3 +97,20 @@ def test_order_statistics_beside_infinite_values_take_few_passes(spark, monkeypa
     found = P.exact_order_statistics(df, {"x": [0, 75, 150, 301]}, {"x": (values[0], values[-1], len(values))})
     assert [found["x", r] for r in (0, 75, 150, 301)] == [values[r] for r in (0, 75, 150, 301)]
     assert len(passes) <= 5
+
+
+def test_preview_sorts_no_row_beyond_the_last_one_shown(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 7) as id", "1 div greatest(10 - id, 0) as v")  # fails from id 10 on
+    assert [r.id for r in P.preview(rows, "id", 5).collect()] == [None, 0, 1, 2, 3]
+    few = spark.createDataFrame([(None,), (2,), (2,), (None,)], "id int")
+    assert [r.id for r in P.preview(few, "id", 5).collect()] == [None, None, 2, 2]
+    assert [r.id for r in P.preview(few, "id", 1).collect()] == [None]
+
+
+def test_a_profile_stores_the_columns_once(spark, tmp_path, monkeypatch):
+    df = spark.range(50).selectExpr("id", "id * 0.5D as x", "'a' as name")
+    stored, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda self, *level: stored.append(self.columns) or persist(self, *level))
+    found = {r.column_name: r.q50 for r in profile(df, str(tmp_path)).collect()}
+    assert found == {"id": 24.5, "x": 12.25}
+    assert stored == [["id", "x"]]
