@@ -101,16 +101,17 @@ def clean(t: FlowTables, run_folder: str) -> DataFrame:
     output); fill missing measurements with means over all rows; remove
     repeated rows; filter three-sigma outliers column by column; add
     frequency indexes of proto, service and state over the final rows.
-    The de-duplicated table is written once, so the per-column outlier
-    passes re-read a narrow Parquet projection instead of recomputing the
-    shuffle.
+    Only rows that share a digest with another one are shuffled to find the
+    repeated ones. The de-duplicated table is written once, so the per-column
+    outlier passes re-read a narrow Parquet projection.
     """
     df = read_flows(t.spark, t.path("train_flows"))
     require_flow_schema({"train_flows": df})
     meas = measurements(df)
     write_table(missing_count_table(df), f"{run_folder}/missing_counts")
     filled = ops.impute_mean(df, meas)
-    unique = write_table(ops.drop_duplicate_rows(filled), f"{run_folder}/deduplicated")
+    repeated = write_table(ops.repeated_digests(filled), f"{run_folder}/repeated_digests")
+    unique = write_table(ops.drop_duplicate_rows(filled, repeated), f"{run_folder}/deduplicated")
     kept, _ = ops.filter_outliers_sequential(unique, meas)
     indexed = ops.add_frequency_indexes(kept, list(CATEGORICAL))
     return write_table(indexed, f"{run_folder}/cleaned")

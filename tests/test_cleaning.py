@@ -25,6 +25,18 @@ def test_drop_duplicates_matches_nan_and_signed_zero(spark):
     assert C.drop_duplicate_rows(df).count() == 3
 
 
+def test_only_rows_that_may_be_repeated_are_shuffled(spark, scratch):
+    rows = [(i, float(i), None) for i in range(50)] + [(7, 7.0, None)] * 3
+    rows += [(-1, 0.0, "a"), (-1, -0.0, "a"), (-2, float("nan"), "b"), (-2, float("nan"), "b"), (-3, None, "c"), (-3, None, "d")]
+    df = spark.createDataFrame(rows, "k int, x double, t string")
+    C.repeated_digests(df).write.parquet(f"{scratch}/repeated")
+    repeated = spark.read.parquet(f"{scratch}/repeated")
+    assert repeated.count() == 3
+    found = C.drop_duplicate_rows(df, repeated)
+    assert sorted((r.k, r.t or "") for r in found.collect()) == sorted(
+        [(i, "") for i in range(50)] + [(-1, "a"), (-2, "b"), (-3, "c"), (-3, "d")])
+
+
 def _pairs(spark):
     rows = [(1000, 1000), (1, 50)] + [(0, 0)] * 9 + [(1, 1)] * 9
     return spark.createDataFrame(rows, "a int, b int")
