@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +75,26 @@ def _moment_aggs(fields):
     return aggs
 
 
+# More columns than this in one aggregation make code too long to be compiled well.
+COLUMNS_TOGETHER = 4
+
+
+def column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
+    """``count``, ``mean``, ``std``, ``min`` and ``max`` of the non-missing values of
+    each column. Columns are summed up a few at a time, all in one job, so ``df``
+    should be stored by column."""
+    parts = [column_summaries(df, columns[i:i + COLUMNS_TOGETHER]) for i in range(0, len(columns), COLUMNS_TOGETHER)]
+    rows = reduce(DataFrame.unionByName, parts).collect() if parts else []
+    return {r["column_name"]: {k: r[k] for k in ("count", "mean", "std", "min", "max")} for r in rows}
+
+
+def column_summaries(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, count, mean, std, min, max)`` from one aggregation."""
+    stacked = ", ".join(f"'{_sql_str(c)}', n{i}, mean{i}, sd{i}, min{i}, max{i}" for i, c in enumerate(columns))
+    return df.agg(*_moment_aggs([df.schema[c] for c in columns])).selectExpr(
+        f"stack({len(columns)}, {stacked}) as (column_name, count, mean, std, min, max)")
+
+
 def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column_name, n, mean, sd)`` over non-missing values, one pass.
 
@@ -194,35 +214,30 @@ def _count_values(batches: Iterable[pa.RecordBatch], wanted: list[tuple[int, np.
 
 
 def describe(df: DataFrame, columns: list[str], exact: bool = True,
-             accuracy: int = 10_000) -> DataFrame:
+             accuracy: int = 10_000, stats: dict[str, dict] | None = None) -> DataFrame:
     """Summary statistics per column: count, mean, sample std, min,
     quartiles and max, all over non-missing values.
 
     Exact quartiles interpolate linearly between the order statistics at
     position ``p·(count-1)``, found by a distributed selection. Approximate
     quartiles use ``percentile_approx`` with the given accuracy, whose rank
-    error is at most ``count/accuracy``.
+    error is at most ``count/accuracy``. ``stats`` may hold the ``column_stats`` of
+    the same rows, if they are known.
     """
     spark = df.sparkSession
     fields = [df.schema[c] for c in columns]
     if not fields:
         return small_frame(spark, [], DESCRIBE_SCHEMA)
     with stored_columns(df, columns) as narrow:
-        return _describe(spark, narrow, fields, exact, accuracy)
+        return _describe(spark, narrow, fields, exact, accuracy, stats or column_stats(narrow, columns))
 
 
-def _describe(spark, df, fields, exact, accuracy):
-    aggs = _moment_aggs(fields)
+def _describe(spark, df, fields, exact, accuracy, stats):
+    stats = {name: dict(found) for name, found in stats.items()}
     if not exact:
+        row = df.agg(*[F.percentile_approx(present(f).cast("double"), list(QUARTILES), accuracy).alias(f"q{i}")
+                       for i, f in enumerate(fields)]).first()
         for i, f in enumerate(fields):
-            aggs.append(F.percentile_approx(present(f).cast("double"), list(QUARTILES),
-                                            accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
-    stats = {}
-    for i, f in enumerate(fields):
-        stats[f.name] = dict(count=row[f"n{i}"], mean=row[f"mean{i}"], std=row[f"sd{i}"],
-                             min=row[f"min{i}"], max=row[f"max{i}"])
-        if not exact:
             q = row[f"q{i}"]
             stats[f.name]["quartiles"] = list(q) if q is not None else [None, None, None]
     if exact:
@@ -268,7 +283,8 @@ def _f(value):
 HISTOGRAM_BINS = 20
 
 
-def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS,
+               stats: dict[str, dict] | None = None) -> DataFrame:
     """Equal-width histograms: ``(column_name, bin, lower, upper, count)``.
 
     Bins run from each column's min to max over non-missing values; the last
@@ -276,7 +292,8 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     empty bins are listed with count 0. A column without values has no rows.
     Two passes over one persisted projection of the columns: one for the ranges,
     one in which every task counts its values by bin. The result has bins × columns
-    rows and is returned as a small table.
+    rows and is returned as a small table. ``stats`` may hold the ``column_stats`` of
+    the same rows, which spares the first pass.
     """
     spark = df.sparkSession
     schema = "column_name string, bin int, lower double, upper double, count bigint"
@@ -284,11 +301,13 @@ def histograms(df: DataFrame, columns: list[str], bins: int = HISTOGRAM_BINS) ->
     if not fields:
         return small_frame(spark, [], schema)
     with stored_columns(df, columns) as narrow:
-        row = narrow.agg(*[x for i, f in enumerate(fields) for value in [present(f).cast("double")]
-                           for x in (F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"))]).first()
+        if stats is None:
+            row = narrow.agg(*[x for i, f in enumerate(fields) for value in [present(f).cast("double")]
+                               for x in (F.min(value).alias(f"lo{i}"), F.max(value).alias(f"hi{i}"))]).first()
+            stats = {f.name: {"min": row[f"lo{i}"], "max": row[f"hi{i}"]} for i, f in enumerate(fields)}
         ranges = []
-        for i, f in enumerate(fields):
-            lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        for f in fields:
+            lo, hi = stats[f.name]["min"], stats[f.name]["max"]
             if lo is None:
                 continue
             if lo == hi:

@@ -114,8 +114,9 @@ def profile(df: DataFrame, run_folder: str) -> DataFrame:
     cols = numeric_columns(df.schema)
     write_table(ops.preview(df, KEY, 5), f"{run_folder}/preview")
     with ops.stored_columns(df, cols) as narrow:
-        write_table(ops.histograms(narrow, cols), f"{run_folder}/histograms")
-        return write_table(ops.describe(narrow, cols), f"{run_folder}/describe")
+        stats = ops.column_stats(narrow, cols)
+        write_table(ops.histograms(narrow, cols, stats=stats), f"{run_folder}/histograms")
+        return write_table(ops.describe(narrow, cols, stats=stats), f"{run_folder}/describe")
 
 
 def profile_training_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,3 +114,13 @@ def test_a_profile_stores_the_columns_once(spark, tmp_path, monkeypatch):
     found = {r.column_name: r.q50 for r in profile(df, str(tmp_path)).collect()}
     assert found == {"id": 24.5, "x": 12.25}
     assert stored == [["id", "x"]]
+
+
+def test_known_column_stats_serve_histograms_and_summaries(spark):
+    names = [f"c{i}" for i in range(6)]
+    df = spark.createDataFrame([(1.0, 2.0, None, float("nan"), 5.0, 6.0), (3.0, 2.0, None, 4.0, 7.0, 1.0)],
+                               ", ".join(f"{n} double" for n in names))
+    stats = P.column_stats(df, names)
+    assert (stats["c0"]["mean"], stats["c3"]["count"], stats["c2"]["max"], stats["c5"]["min"]) == (2.0, 1, None, 1.0)
+    assert P.histograms(df, names, stats=stats).collect() == P.histograms(df, names).collect()
+    assert P.describe(df, names, stats=stats).collect() == P.describe(df, names).collect()
