@@ -93,6 +93,16 @@ def test_frequency_index_orders_by_count_then_code_points(spark):
     assert [r.v_index for r in indexed] == [3.0, 2.0, 1.0, 0.0, 0.0, 4.0]
 
 
+def test_rows_are_not_shuffled_to_meet_few_ranks(spark):
+    rows = [("x", "b"), ("x", None), (None, "b"), ("x", "b"), ("", "a")]
+    indexed = C.add_frequency_indexes(spark.createDataFrame(rows, "v string, w string"), ["v", "w"])
+    assert [tuple(r) for r in indexed.collect()] == [
+        ("x", "b", 0.0, 0.0), ("x", None, 0.0, 2.0), (None, "b", 2.0, 0.0), ("x", "b", 0.0, 0.0), ("", "a", 1.0, 1.0)]
+    plan = indexed._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert C.add_frequency_indexes(spark.createDataFrame([], "v string"), ["v"]).isEmpty()
+
+
 def test_normalize_strings_is_idempotent(spark):
     # Untidy service names made up for the test.
     df = spark.createDataFrame([(" DNS ",), ("Http \r\n",), ("\tftp",), ("SSH",), ("a b",), ("  ",),
