describe_numeric: sum up all columns in one pass

Symptom: The statistics of the numeric columns were worked out by seven aggregations at once, and several of them read the same flows before the shared copy was in memory.
Evidence: With 1.2 million flows (0.08 GB) the run read 1,801,267 rows, in seven stages of the same kind; with 120,000 flows it read 360,121.
Fix: One aggregation by column name replaces the seven. Each task sums up its own values, so only one row per column and task is shuffled.
Effect: at 1 GB of input CPU 385 -> 274 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 14.64 -> 3.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1172 -> 968 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 74.83 -> 21.57 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 352 -> 281 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 14.54 -> 3.57 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -75,24 +75,25 @@ def _moment_aggs(fields):
     return aggs
 
 
-# More columns than this in one aggregation make code too long to be compiled well.
-COLUMNS_TOGETHER = 4
-
-
 def column_stats(df: DataFrame, columns: list[str]) -> dict[str, dict]:
     """``count``, ``mean``, ``std``, ``min`` and ``max`` of the non-missing values of
-    each column. Columns are summed up a few at a time, all in one job, so ``df``
-    should be stored by column."""
-    parts = [column_summaries(df, columns[i:i + COLUMNS_TOGETHER]) for i in range(0, len(columns), COLUMNS_TOGETHER)]
-    rows = reduce(DataFrame.unionByName, parts).collect() if parts else []
-    return {r["column_name"]: {k: r[k] for k in ("count", "mean", "std", "min", "max")} for r in rows}
+    each column, from one pass over ``df``."""
+    found = {r["column_name"]: r for r in column_summaries(df, columns).collect()} if columns else {}
+    nothing = {"count": 0, "mean": None, "std": None, "min": None, "max": None}
+    return {c: {k: found[c][k] for k in nothing} if c in found else dict(nothing) for c in columns}
 
 
 def column_summaries(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column_name, count, mean, std, min, max)`` from one aggregation."""
-    stacked = ", ".join(f"'{_sql_str(c)}', n{i}, mean{i}, sd{i}, min{i}, max{i}" for i, c in enumerate(columns))
-    return df.agg(*_moment_aggs([df.schema[c] for c in columns])).selectExpr(
-        f"stack({len(columns)}, {stacked}) as (column_name, count, mean, std, min, max)")
+    """``(column_name, count, mean, std, min, max)`` of a table with rows.
+
+    Each value becomes a row of its own, so one short aggregation serves any number
+    of columns. Every task sums up its own values before the shuffle.
+    """
+    value = F.col("value")
+    values = df.select(*[present(df.schema[c]).cast("double").alias(c) for c in columns])
+    return values.unpivot([], [col(c) for c in columns], "column_name", "value").groupBy("column_name").agg(
+        F.count(value).alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"), F.max(value).alias("max"))
 
 
 def column_moments(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -124,3 +124,22 @@ def test_known_column_stats_serve_histograms_and_summaries(spark):
     assert (stats["c0"]["mean"], stats["c3"]["count"], stats["c2"]["max"], stats["c5"]["min"]) == (2.0, 1, None, 1.0)
     assert P.histograms(df, names, stats=stats).collect() == P.histograms(df, names).collect()
     assert P.describe(df, names, stats=stats).collect() == P.describe(df, names).collect()
+
+
+def test_column_stats_read_the_table_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    names = ["a.b", "it's", *[f"c{i}" for i in range(8)]]
+    rows = spark.range(40, numPartitions=4).mapInArrow(counted, "id long")
+    df = rows.selectExpr("if(id < 30, id, null) as `a.b`", "-0.5D * id as `it's`", *[f"id as c{i}" for i in range(8)])
+    stats = P.column_stats(df, names)
+    assert seen.value == 40 and list(stats) == names
+    assert stats["a.b"] == {"count": 30, "mean": 14.5, "std": 77.5 ** 0.5, "min": 0.0, "max": 29.0}
+    assert (stats["it's"]["min"], stats["c7"]["max"]) == (-19.5, 39.0)
+    assert P.column_stats(df.limit(0), names)["c1"] == {"count": 0, "mean": None, "std": None, "min": None, "max": None}
+    assert P.column_stats(df, []) == {}
