op1_ngram_jaccard_join: drop texts outside all pairs before the shuffle

Symptom: The join of near duplicates shuffled 7 times as much as it read.
Evidence: Over 0.51 GB it shuffled 3634 MB. Of these, 1689 MB were all texts of the corpus, shuffled three times to pick out the few that are in a pair to compare.
Fix: Texts are first sorted out where they are read, by a hash of their id. That table has at most about a million rows at any corpus size, so it can be broadcast. The exact ids are still joined afterwards.
Effect: at 0.6 GB of input CPU 564 -> 510 s, shuffle 4.30 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 4.14 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 374 -> 374 MB; at 6 GB of input CPU 8797 -> 8743 s, shuffle 67.89 -> 47.40 GB, spill 0.00 -> 0.00 GB, read 41.86 -> 41.81 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 421 -> 417 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -29,7 +29,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.bytescan import (LOWER, U64, SliceHasher, mix, ngram_hashes, ranges, signed,
@@ -44,6 +44,9 @@ GROUPS = 256
 HIGHEST = 65535
 #: Cells of the table of n-gram frequencies. It has this size for any corpus.
 CELLS = 1 << 20
+#: Hash values of document ids by which texts are sorted out before a shuffle. This
+#: bounds the table that is broadcast, whatever the size of the corpus.
+DOC_CELLS = 1 << 20
 #: Points in a leaf of the R-tree, and pairs of points compared at once.
 LEAF = 16
 PAIRS = 50_000
@@ -244,11 +247,21 @@ def _tree_join(batches: Iterable[pa.RecordBatch], percent: int, every: bool) ->
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
 
+def _doc_cell(column: str) -> Column:
+    return F.xxhash64(column).bitwiseAND(F.lit(DOC_CELLS - 1))
+
+
 def _check(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare the whole n-gram sets of ``pairs (a, b)``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
-        nodes.select("node", "high", "low", "least_doc"), "node")
-    texts = documents.join(needed.select(F.col("least_doc").alias("doc")).distinct(), "doc", "left_semi")
+    """Compare the whole n-gram sets of ``pairs (a, b)``.
+
+    Most texts are in no pair. They are dropped by a hash of their id where they are
+    read, so only the others are shuffled to meet the exact ids.
+    """
+    needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+        nodes.select("node", "high", "low", "least_doc"), "node"), "paired-nodes")
+    cells = needed.select(_doc_cell("least_doc").alias("cell")).distinct()
+    texts = (documents.join(F.broadcast(cells), _doc_cell("doc") == F.col("cell"), "left_semi")
+             .join(needed.select(F.col("least_doc").alias("doc")).distinct(), "doc", "left_semi"))
     sets = (texts.select("text").mapInArrow(partial(_hashed_sets, words=words), "high long, low long, grams binary")
             .join(needed, ["high", "low"]).dropDuplicates(["node"]).select("node", "grams"))
     sets = stored(sets, "ngram-sets")

@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from flowlens.llm import similar
 from flowlens.llm.graph import components
 from flowlens.llm.similar import keep_one_of_each, similar_documents
 
@@ -69,3 +70,27 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 1 for i in range(1, 41)}, **{i: 100 for i in range(100, 160)}}
+
+
+def test_texts_outside_all_pairs_are_dropped_before_the_shuffle(spark, monkeypatch):
+    # Texts made up for the test: two near copies, texts of their own, and odd rows.
+    words = [f"w{i}" for i in range(60)]
+    rows = [(9, " ".join(words)), (4, " ".join([*words[:-1], "x"])), (None, None), (3, ""), (3, "a b c d e")]
+    rows += [(i, " ".join(f"{i}-{w}" for w in words)) for i in range(20, 60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    plans, store = [], similar.stored
+
+    def noted(df, name):
+        if name == "ngram-sets":
+            plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(similar, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = {r.doc_id: r.component_id for r in similar_documents(documents).where("n_shingles > 1").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {9: 4, 4: 4} | {i: i for i in range(20, 60)}
+    assert all(re.search("BroadcastHashJoin .*LeftSemi", p) for p in plans) and plans
